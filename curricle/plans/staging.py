@@ -21,9 +21,8 @@ from . import responses as R
 
 def _latest_poll_rows(df: DataFrame) -> DataFrame:
     """Rows whose poll date (date of fetched_at) is the table's latest poll date."""
-    dated = df.withColumn("_poll", R.poll_date())
-    last = df.agg(F.max(R.poll_date()).alias("_poll"))
-    return dated.join(last, "_poll", "inner").drop("_poll")
+    last = df.agg(F.max(R.poll_date())).scalar()
+    return df.where(R.poll_date() == last)
 
 
 # ------------------------------------------------------------------ plan list

@@ -1,0 +1,65 @@
+"""Incremental plan detail history from a stream of landed responses.
+
+Each micro-batch (1) stages its usable responses under (bucket, batch_id)
+partitions -- a replay of the same batch rewrites the same partitions -- and
+(2) recomputes the change history of every plan in the buckets it touched
+from all staged responses of those buckets, replacing just those history
+partitions. A late response is therefore placed by fetch time, and the
+history always equals the batch computation over everything landed so far.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..plans.staging import build_plan_detail_history
+from ..session import scratch_path
+from ..sources.landing import landing_stream_path, stream_landing
+from .common import DEFAULT_BUCKETS, bucket_of, overwrite_partitions, touched_buckets
+
+HISTORY_COLUMNS = ["plan_id", "update_ts", "isu_id", "status", "labor", "dir_list"]
+
+
+def plan_load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staged_path: str, history_path: str,
+                    n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Process one micro-batch of landed plan_details rows."""
+    staged = (batch.where(F.col("plan_id").isNotNull())
+                   .withColumn("bucket", bucket_of("plan_id", n_buckets))
+                   .withColumn("batch_id", F.lit(batch_id)))
+    buckets = touched_buckets(staged)
+    if not buckets:
+        return
+    overwrite_partitions(staged, staged_path, ["bucket", "batch_id"])
+    rows = spark.read.parquet(staged_path).where(F.col("bucket").isin(buckets)).drop("batch_id")
+    # History is recomputed from raw rows; replayed rows are exact repeats and
+    # never count as changes.
+    history = build_plan_detail_history(rows.drop("bucket")).withColumn("bucket", bucket_of("plan_id", n_buckets))
+    overwrite_partitions(history, history_path, ["bucket"])
+
+
+def start_plan_load(spark: SparkSession, source_path: str, history_path: str, checkpoint_path: str,
+                    staged_path: str | None = None, n_buckets: int = DEFAULT_BUCKETS,
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the stream; returns the StreamingQuery."""
+    staged_path = staged_path or history_path.rstrip("/") + "_staged"
+    stream = stream_landing(spark, source_path, "plan_details", max_files_per_trigger)
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, i: plan_load_batch(spark, df, i, staged_path, history_path, n_buckets))
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+
+
+def incremental_plan_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Run the incremental plan history load over a landing folder to the end
+    of the available data and return the stored history."""
+    work = scratch_path(spark, "incremental_plan_load")
+    q = start_plan_load(spark, landing_stream_path(spark, landing_dir, "plan_details"), f"{work}/history",
+                        f"{work}/checkpoint")
+    q.awaitTermination()
+    return read_history(spark, f"{work}/history")

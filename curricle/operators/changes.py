@@ -20,30 +20,36 @@ def keep_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     loading the input in several batches in order gives the same rows as one.
 
     ``bucket`` (for example the poll date) splits a key's sequence so that a
-    key holding a large share of all rows is compared in many tasks: rows are
-    compared with their predecessor inside (key, bucket), and the first row of
-    each bucket with the last row of the key's previous bucket, taken from a
-    small per-(key, bucket) summary that is aggregated map-side.
+    key holding a large share of all rows is compared in many tasks. One
+    window over (key, bucket) gives every row its in-bucket predecessor and
+    its bucket's last value. Rows with a predecessor are decided at once; the
+    first row of each bucket -- one row per key and bucket -- is compared with
+    the previous bucket's last value in a second window over the key, whose
+    groups are bounded by the number of buckets, not by the key's row count.
+    Both branches read the same shuffle of the input.
     """
     keys, order, tracked = list(keys), list(order), list(tracked)
     t = F.struct(*[F.col(c) for c in tracked])
+
+    def changed(prev: str):
+        return F.col(prev).isNull() | ~F.col("_t").eqNullSafe(F.col(prev))
+
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         marked = df.withColumn("_t", t).withColumn("_prev", F.lag("_t").over(w))
-        return (marked.where(F.col("_prev").isNull() | ~F.col("_t").eqNullSafe(F.col("_prev")))
-                      .drop("_t", "_prev"))
+        return marked.where(changed("_prev")).drop("_t", "_prev")
 
-    x = df.withColumn("_b", bucket).withColumn("_t", t)
     w_in = Window.partitionBy(*keys, "_b").orderBy(*order)
-    x = x.withColumn("_prev", F.lag("_t").over(w_in))
-    last = (x.groupBy(*keys, "_b")
-             .agg(F.max(F.struct(*[F.col(c) for c in order], F.col("_t").alias("_t"))).alias("_last")))
-    carry = (last.withColumn("_carry", F.lag(F.col("_last._t")).over(Window.partitionBy(*keys).orderBy("_b")))
-                 .select(*keys, "_b", "_carry"))
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return (x.join(carry, keys + ["_b"], "left")
-             .where(prev.isNull() | ~F.col("_t").eqNullSafe(prev))
-             .drop("_b", "_t", "_prev", "_carry"))
+    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    x = (df.withColumn("_b", bucket).withColumn("_t", t)
+           .withColumn("_prev", F.lag("_t").over(w_in))
+           .withColumn("_last_t", F.last("_t").over(w_all)))
+    inside = x.where(F.col("_prev").isNotNull() & changed("_prev"))
+    heads = (x.where(F.col("_prev").isNull())
+              .withColumn("_carry", F.lag("_last_t").over(Window.partitionBy(*keys).orderBy("_b")))
+              .where(changed("_carry")))
+    helper = ["_b", "_t", "_prev", "_last_t"]
+    return inside.drop(*helper).unionByName(heads.drop(*helper, "_carry"))
 
 
 def first_occurrences(df: DataFrame, keys: Sequence[str], content: Sequence[str], ts: str,

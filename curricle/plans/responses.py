@@ -21,7 +21,14 @@ def landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
 
 
 def _parsed(df: DataFrame, text: str = "body") -> DataFrame:
-    return df.withColumn("_v", J.parse(text)).withColumn("_obj", J.is_object(text, "_v"))
+    """Adds the parsed document ``_v`` and the object flag ``_obj``.
+
+    The document is produced by a one-row generator: predicates on generator
+    output are not pushed below it, so each text is parsed exactly once even
+    when later filters and projections read the parsed value many times.
+    """
+    once = df.select("*", F.inline(F.array(F.struct(J.parse(text).alias("_v")))))
+    return once.withColumn("_obj", J.is_object(text, "_v"))
 
 
 def poll_date(col: str = "fetched_at") -> Column:
@@ -173,7 +180,7 @@ def unit_program_editors(units: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- by-year listings
 
 def year_programs_typed(years: DataFrame) -> DataFrame:
-    p = years.withColumn("_v", J.parse("program"))
+    p = _parsed(years, "program")
     return p.select(
         "fetched_at", "landed_at", "plan_id", "isu_plan_id", "plan_title", "academic_year",
         "program_id", "program",

@@ -11,9 +11,21 @@ def landing_path(landing_dir: str, table: str) -> str:
     return f"{landing_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Read one landing table with its declared schema (no inference)."""
-    return spark.read.schema(LANDING_SCHEMAS[table]).parquet(landing_path(landing_dir, table))
+def read_landing(spark: SparkSession, landing_dir: str, table: str, spread: bool = True) -> DataFrame:
+    """Read one landing table with its declared schema (no inference).
+
+    JSON parsing is CPU-bound. A large table scans as many splits and is
+    parsed in parallel as it is; a small one (a few row groups) would be
+    parsed by a few tasks, so when the scan has fewer splits than the
+    session's default parallelism its rows are first spread round-robin over
+    that many partitions.
+    """
+    df = spark.read.schema(LANDING_SCHEMAS[table]).parquet(landing_path(landing_dir, table))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_landing(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -603,3 +603,422 @@ def prerequisite_chain_depth(d):
     for v in nodes:
         out.append((v, depth(v), len(preds[v])))
     return out
+
+
+# ------------------------------------------------------------------ more staging and dimensions
+
+def stg_unit_disciplines(d):
+    rows = load(d, "unit_programs")
+    last = max(r["fetched_at"].date() for r in rows)
+    recs = []
+    for r in rows:
+        o = obj(r["program"])
+        if r["fetched_at"].date() == last and o is not None and as_int(o.get("id")) is not None:
+            recs.append(dict(r, o=o))
+    best = latest(recs, lambda r: (r["faculty_id"], as_int(r["o"]["id"])), lambda r: (r["fetched_at"], r["program"]))
+    out = []
+    for (fid, did), r in best.items():
+        eds = r["o"].get("editors")
+        out.append((fid, r["faculty_title"], did, text(r["o"].get("discipline_code")), text(r["o"].get("title")),
+                    len(eds) if isinstance(eds, list) else None))
+    return out
+
+
+def stg_year_disciplines(d, year="2022/2023"):
+    out = []
+    for r in load(d, "year_programs"):
+        if r["academic_year"] != year:
+            continue
+        o = obj(r["program"]) or {}
+        has = r["program_id"] is not None
+        out.append((r["plan_id"], r["isu_plan_id"], r["plan_title"], year, r["program_id"],
+                    digits(o.get("discipline_code")) if has else None, integral(o.get("credits")) if has else None,
+                    r["fetched_at"]))
+    return out
+
+
+NESTED = ("prerequisites", "outcomes", "discipline_sections", "bibliographic_reference",
+          "certification_evaluation_tools")
+
+
+def stg_discipline_details(d):
+    out = []
+    for did, r in latest_disciplines(d).items():
+        o = r["o"]
+        su = o.get("structural_unit") if isinstance(o.get("structural_unit"), dict) else {}
+        out.append((did, text(o.get("discipline_code")), text(o.get("title")), text(o.get("description")),
+                    text(o.get("expertise_status")), as_int(su.get("id")), text(su.get("title")))
+                   + tuple(J(o.get(k)) for k in NESTED) + (r["fetched_at"],))
+    return out
+
+
+def dim_plans(d):
+    units = dim_units(d)
+    by_title = {}
+    for fid, t in units:
+        by_title[t] = min(by_title.get(t, fid), fid)
+    out = []
+    for k, r in plan_description_elements(d).items():
+        e = r["e"]
+        period = integral(e.get("training_period"))
+        out.append((k, text(e.get("direction_code")), as_int(e.get("edu_program_id")), text(e.get("edu_program_name")),
+                    digits(e.get("selection_year")), by_title.get(e.get("faculty_name")),
+                    {2: 1, 4: 2, 5: 3}.get(period)))
+    return out
+
+
+def discipline_status_intervals(d):
+    h = defaultdict(list)
+    for r in core_discipline_history(d):
+        h[(r[0], r[1])].append(r)
+    out = []
+    for k, rs in h.items():
+        rs.sort(key=lambda r: r[2])
+        for i, r in enumerate(rs):
+            nxt = rs[i + 1][2] if i + 1 < len(rs) else None
+            out.append((k[0], k[1], r[2], nxt, nxt is None, r[6]))
+    return out
+
+
+def plans_as_of(d, at=datetime(2024, 1, 1)):
+    return [(r[0], r[4], r[5], r[1]) for r in plan_version_intervals(d)
+            if r[1] <= at and (r[2] is None or at < r[2])]
+
+
+# ------------------------------------------------------------------ marts
+
+def _cur_discs(d):
+    return {r[0]: r for r in core_current_disciplines(d)}
+
+
+def _unit_title(d):
+    return dict(dim_units(d))
+
+
+def _editor_counts(d):
+    c = Counter(did for did, _ in core_discipline_editor_links(d))
+    return c
+
+
+def mart_plan_statuses(d):
+    plans = current_plans(d)
+    discs = _cur_discs(d)
+    groups = defaultdict(lambda: (set(), set()))
+    for pid, did in core_plan_discipline_links(d):
+        if pid not in plans or did not in discs:
+            continue
+        p, c = plans[pid], discs[did]
+        k = (p["title"], p["year"], p["unit"], p["qualification"], pid, STATUS_LABELS[c[4]])
+        codes, ann = groups[k]
+        if c[1] is not None:
+            codes.add(c[1])
+        if c[3] is not None:
+            ann.add(did)
+    return [k + (len(v[0]), len(v[1])) for k, v in groups.items()]
+
+
+def mart_discipline_statuses(d):
+    units, eds = _unit_title(d), _editor_counts(d)
+    return [(c[0], c[1], c[2], STATUS_LABELS[c[4]], units.get(c[5]) if c[5] is not None else None,
+             1 if c[3] is not None else 0, eds.get(c[0], 0)) for c in core_current_disciplines(d)]
+
+
+def mart_office_report(d, year=2022, prefix="https://example.org/disciplines/"):
+    plans = {k: r for k, r in current_plans(d).items() if r["year"] == year}
+    discs, units, eds = _cur_discs(d), _unit_title(d), _editor_counts(d)
+    markup = {m[0]: m for m in core_markup(d)}
+    links = defaultdict(list)
+    for pid, did in core_plan_discipline_links(d):
+        links[pid].append(did)
+    out = []
+    for pid, p in plans.items():
+        if not links.get(pid):
+            out.append((pid, p["title"], None, None, None, None, None, None, None, None, 0, None))
+            continue
+        for did in links[pid]:
+            c = discs.get(did)
+            m = markup.get(did)
+            out.append((pid, p["title"], did, c[1] if c else None, c[2] if c else None,
+                        units.get(c[5]) if c and c[5] is not None else None,
+                        STATUS_LABELS[c[4]] if c else None, (1 if c[3] is not None else 0) if c else None,
+                        m[4] if m else None, m[5] if m else None, eds.get(did, 0), prefix + str(did)))
+    return out
+
+
+def mart_evaluation_tools(d):
+    def ok(p):
+        q, y = p["qualification"], p["year"]
+        return (q == "bachelor" and y is not None and y > 2018) or (q == "master" and y is not None and y > 2020) \
+            or q == "specialist"
+    plans = {k: r for k, r in current_plans(d).items() if ok(r)}
+    discs, units = _cur_discs(d), _unit_title(d)
+    tools = defaultdict(list)
+    for t in stg_evaluation_tools(d):
+        tools[t[3]].append(t)
+    out = []
+    for pid, did in core_plan_discipline_links(d):
+        if pid not in plans:
+            continue
+        p, c = plans[pid], discs.get(did)
+        for t in tools.get(did, []):
+            out.append((pid, p["title"], p["qualification"], p["year"], p["unit"], did, c[1] if c else None,
+                        c[2] if c else None, units.get(c[5]) if c and c[5] is not None else None,
+                        STATUS_LABELS[c[4]] if c else None, t[1], t[0]))
+    return out
+
+
+def mart_disciplines_by_year(d, year="2022/2023"):
+    rows = [r for r in load(d, "year_programs") if r["academic_year"] == year]
+    newest = {}
+    for r in rows:
+        newest[r["plan_id"]] = max(newest.get(r["plan_id"], r["fetched_at"]), r["fetched_at"])
+    listing = [r for r in rows if r["fetched_at"] == newest[r["plan_id"]]]
+    head = {}
+    for r in listing:
+        isu, title = head.get(r["plan_id"], (None, None))
+        if r["isu_plan_id"] is not None:
+            isu = r["isu_plan_id"] if isu is None else max(isu, r["isu_plan_id"])
+        if r["plan_title"] is not None:
+            title = r["plan_title"] if title is None else max(title, r["plan_title"])
+        head[r["plan_id"]] = (isu, title)
+    detail = {r[0]: r for r in stg_discipline_details(d)}
+    pairs = {(r["plan_id"], r["program_id"]) for r in listing if r["program_id"] is not None}
+    out = []
+    for pid, did in pairs:
+        if did not in detail:
+            continue
+        x = detail[did]
+        st = x[4] if x[4] in STATUS_LABELS else "WK"
+        out.append((head[pid][0], head[pid][1], did, x[1], x[2], x[3], x[6], x[7], x[9], x[10], x[8], x[11],
+                    STATUS_LABELS[st]))
+    return out
+
+
+def evaluation_tool_coverage(d):
+    tools = Counter()
+    for t in stg_evaluation_tools(d):
+        tools[(t[3], t[1])] += 1
+    out = []
+    for did in _cur_discs(d):
+        mine = [(k[1], n) for k, n in tools.items() if k[0] == did]
+        out.extend((did, tt, n) for tt, n in mine) if mine else out.append((did, None, 0))
+    return out
+
+
+def editor_workload(d):
+    discs = _cur_discs(d)
+    eds = {e[0]: e for e in dim_editors(d)}
+    per = defaultdict(set)
+    for did, eid in core_discipline_editor_links(d):
+        per[eid].add(did)
+    return [(eid, eds[eid][3] if eid in eds else None, len(ds), sum(1 for x in ds if discs[x][4] == "AC"))
+            for eid, ds in per.items()]
+
+
+def faculty_status_counts(d):
+    units = _unit_title(d)
+    g = defaultdict(lambda: [0, 0])
+    for c in core_current_disciplines(d):
+        k = (c[5], c[4])
+        g[k][0] += 1
+        g[k][1] += c[3] is not None
+    return [(k[0], k[1], units.get(k[0]) if k[0] is not None else None, v[0], v[1]) for k, v in g.items()]
+
+
+def plans_without_disciplines(d):
+    out = []
+    for pid, r in current_records(d).items():
+        lst = r["o"].get("wp_in_academic_plan")
+        if not isinstance(lst, list):
+            out.append((pid, "null", r["fetched_at"]))
+        elif not lst:
+            out.append((pid, "empty", r["fetched_at"]))
+        elif not any(isinstance(e, dict) and as_int(e.get("id")) is not None for e in lst):
+            out.append((pid, "no_ids", r["fetched_at"]))
+    return out
+
+
+def disciplines_without_markup(d):
+    out = []
+    for m in core_markup(d):
+        mp, mo = not m[4], not m[5]
+        if mp or mo:
+            out.append((m[0], m[1], mp, mo))
+    return out
+
+
+def top_shared_disciplines(d, k=20):
+    c = Counter(did for _, did in core_plan_discipline_links(d))
+    ranked = sorted(c.items(), key=lambda x: (-x[1], x[0]))[:k]
+    return [(i + 1, did, n) for i, (did, n) in enumerate(ranked)]
+
+
+def kpi_plan_changes(d):
+    h = defaultdict(list)
+    for r in core_plan_history(d):
+        h[r[0]].append(r)
+    out = []
+    for pid, rs in h.items():
+        rs.sort(key=lambda r: r[1])
+        for a, b in zip(rs, rs[1:]):
+            out.append((pid, b[1], a[3], b[3], a[4], b[4]))
+    return out
+
+
+def plan_status_transitions(d):
+    c = Counter()
+    for pid, ts, old, new, _, _ in kpi_plan_changes(d):
+        if old != new:
+            c[(ts.date().replace(day=1), old, new)] += 1
+    return [k + (n,) for k, n in c.items()]
+
+
+def wrong_workload_plans(d):
+    return [(k, r["year"], r["qualification"], r["labor"], 240 if r["qualification"] == "bachelor" else 120)
+            for k, r in current_plans(d).items() if _wrong(r)]
+
+
+def markup_completeness_trend(d):
+    dates = sorted({r["fetched_at"].date() for r in load(d, "discipline_details")})
+    usable = usable_disciplines(d)
+    out = []
+    for day in dates:
+        end = datetime.combine(day, datetime.min.time()) + timedelta(days=1)
+        state = latest([r for r in usable if r["fetched_at"] < end], lambda r: r["discipline_id"],
+                       lambda r: (r["fetched_at"], r["body"]))
+        n = len(state)
+        full = sum(1 for r in state.values()
+                   if isinstance(r["o"].get("prerequisites"), list) and r["o"]["prerequisites"]
+                   and isinstance(r["o"].get("outcomes"), list) and r["o"]["outcomes"])
+        out.append((day, n, full, full / n if n else None))
+    return out
+
+
+def kpi_missing_markup(d, year=2023):
+    plans = {k for k, r in current_plans(d).items() if r["year"] == year}
+    markup = {m[0]: m for m in core_markup(d)}
+    codes = set()
+    for pid, did in core_plan_discipline_links(d):
+        m = markup.get(did)
+        if pid in plans and m and m[1] is not None and (m[2] == J([]) or m[3] == J([])):
+            codes.add(m[1])
+    return [(len(codes),)]
+
+
+# ------------------------------------------------------------------ quality reports
+
+def duplicate_key_report(d):
+    g = defaultdict(list)
+    keyed = {"plan_details": "plan_id", "discipline_details": "discipline_id"}
+    for t in ("plan_pages", "plan_details", "discipline_details", "tool_pages"):
+        for r in load(d, t):
+            v = parse(r["body"])
+            if t in keyed:
+                if v is None and (r["body"] is None or r["body"].strip() != "null"):
+                    continue
+                k, content = r[keyed[t]], (r["http_status"], jtext(v))
+            else:
+                if not isinstance(v, dict):
+                    continue
+                k, content = as_int(v.get("id")), jtext(v)
+            if k is not None:
+                g[(t, r["fetched_at"].date(), k)].append(content)
+    return [k + (len(v), len(set(v))) for k, v in g.items() if len(v) > 1]
+
+
+def orphan_references(d):
+    known = {r["discipline_id"] for r in usable_disciplines(d)}
+    c = Counter()
+    for r in load(d, "plan_pages"):
+        o = obj(r["body"])
+        if o is None:
+            continue
+        for did in {as_int(e.get("id")) for e in _elements(o.get("wp_in_academic_plan"))} - {None}:
+            c[("plan_pages", did)] += 1
+    for r in load(d, "year_programs"):
+        if r["program_id"] is not None:
+            c[("year_programs", r["program_id"])] += 1
+    for r in load(d, "tool_pages"):
+        o = obj(r["body"])
+        if o is not None and as_int(o.get("id")) is not None and as_int(o.get("wp_id")) is not None:
+            c[("tool_pages", as_int(o.get("wp_id")))] += 1
+    return [k + (n,) for k, n in c.items() if k[1] not in known]
+
+
+def editor_conflicts(d):
+    tuples = defaultdict(set)
+    docs = [obj(r["program"]) for r in load(d, "unit_programs")]
+    docs += [r["o"] for r in usable_disciplines(d)]
+    for o in docs:
+        if o is None:
+            continue
+        for e in _elements(o.get("editors")):
+            eid = as_int(e.get("id"))
+            if eid is not None:
+                tuples[eid].add(tuple(text(e.get(f)) for f in EDITOR_FIELDS))
+    return [(eid, len(ts), sorted({t[3] for t in ts if t[3] is not None})) for eid, ts in tuples.items()
+            if len(ts) > 1]
+
+
+def discipline_code_conflicts(d):
+    g = defaultdict(set)
+    for c in core_current_disciplines(d):
+        if c[1] is not None:
+            g[c[1]].add(c[0])
+    return [(k, len(v), sorted(v)) for k, v in g.items() if len(v) > 1]
+
+
+def direction_title_changes(d):
+    g = defaultdict(list)
+    for r in load(d, "plan_pages"):
+        o = obj(r["body"])
+        if o is None:
+            continue
+        for e in _elements(o.get("academic_plan_in_field_of_study")):
+            k = (as_int(e.get("id")), as_int(e.get("year")))
+            if None not in k:
+                g[k].append((r["fetched_at"], text(e.get("title"))))
+    out = []
+    for k, occ in g.items():
+        titles = {t for _, t in occ}
+        if len(titles) > 1:
+            first = max(occ, key=lambda x: (-x[0].timestamp(),) + nkey(x[1]))
+            last = max(occ, key=lambda x: (x[0],) + nkey(x[1]))
+            out.append(k + (len(titles), first[1], last[1]))
+    return out
+
+
+def plan_cross_system_check(d):
+    descs = {r[0]: r for r in stg_plan_descriptions(d)}
+    out = []
+    for pid, p in current_plans(d).items():
+        if p["isu_id"] is None:
+            continue
+        x = descs.get(p["isu_id"])
+
+        def eq(a, b):
+            return None if x is None or a is None or b is None else a == b
+        out.append((pid, p["isu_id"], x is not None, eq(p["year"], x[6] if x else None),
+                    eq(p["period"], x[5] if x else None), eq(p["title"], x[3] if x else None)))
+    return out
+
+
+def discipline_status_durations(d):
+    end = max(r["fetched_at"] for r in load(d, "plan_pages"))
+    g = defaultdict(float)
+    for did, _, vf, vt, _, status in discipline_status_intervals(d):
+        g[(did, status)] += ((vt or end) - vf).total_seconds() / 86400.0
+    return [k + (v,) for k, v in g.items()]
+
+
+def plan_discipline_changes(d):
+    h = defaultdict(list)
+    for pid, ts, _, disc in stg_plan_disciplines(d):
+        ids = {as_int(e.get("id")) for e in _elements(json.loads(disc.t) if disc.t else None)} - {None}
+        h[pid].append((ts, ids))
+    out = []
+    for pid, vs in h.items():
+        vs.sort(key=lambda v: v[0])
+        for (_, old), (ts, new) in zip(vs, vs[1:]):
+            out += [(pid, ts, x, "added") for x in new - old] + [(pid, ts, x, "removed") for x in old - new]
+    return out

@@ -45,3 +45,48 @@ CASES = [
 def test_matches_brute_force(spark, data_root, dataset, name, job, json_cols):
     d = f"{data_root}/{dataset}"
     assert_same(job(spark, d), getattr(brute, name)(d), json_cols)
+
+
+MORE = [
+    ("stg_unit_disciplines", staging.stg_unit_disciplines, ()),
+    ("stg_year_disciplines", staging.stg_year_disciplines, ()),
+    ("stg_discipline_details", staging.stg_discipline_details,
+     ("prerequisites", "outcomes", "discipline_sections", "bibliographic_reference",
+      "certification_evaluation_tools")),
+    ("dim_plans", core.dim_plans, ()),
+    ("discipline_status_intervals", core.discipline_status_intervals, ()),
+    ("plans_as_of", core.plans_as_of, ()),
+    ("mart_plan_statuses", marts.mart_plan_statuses, ()),
+    ("mart_discipline_statuses", marts.mart_discipline_statuses, ()),
+    ("mart_office_report", marts.mart_office_report, ()),
+    ("mart_evaluation_tools", marts.mart_evaluation_tools, ()),
+    ("mart_disciplines_by_year", marts.mart_disciplines_by_year,
+     ("prerequisites", "discipline_sections", "bibliographic_reference", "outcomes",
+      "certification_evaluation_tools")),
+    ("evaluation_tool_coverage", marts.evaluation_tool_coverage, ()),
+    ("editor_workload", marts.editor_workload, ()),
+    ("faculty_status_counts", marts.faculty_status_counts, ()),
+    ("plans_without_disciplines", marts.plans_without_disciplines, ()),
+    ("disciplines_without_markup", marts.disciplines_without_markup, ()),
+    ("top_shared_disciplines", marts.top_shared_disciplines, ()),
+    ("kpi_plan_changes", kpis.kpi_plan_changes, ()),
+    ("plan_status_transitions", kpis.plan_status_transitions, ()),
+    ("wrong_workload_plans", kpis.wrong_workload_plans, ()),
+    ("markup_completeness_trend", kpis.markup_completeness_trend, ()),
+    ("kpi_missing_markup", kpis.kpi_missing_markup, ()),
+    ("duplicate_key_report", monitoring.duplicate_key_report, ()),
+    ("orphan_references", monitoring.orphan_references, ()),
+    ("editor_conflicts", monitoring.editor_conflicts, ()),
+    ("discipline_code_conflicts", monitoring.discipline_code_conflicts, ()),
+    ("direction_title_changes", monitoring.direction_title_changes, ()),
+    ("plan_cross_system_check", monitoring.plan_cross_system_check, ()),
+    ("discipline_status_durations", analysis.discipline_status_durations, ()),
+    ("plan_discipline_changes", analysis.plan_discipline_changes, ()),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,json_cols", MORE, ids=[c[0] for c in MORE])
+def test_reports_match_brute_force(spark, data_root, dataset, name, job, json_cols):
+    d = f"{data_root}/{dataset}"
+    assert_same(job(spark, d), getattr(brute, name)(d), json_cols)

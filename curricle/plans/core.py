@@ -17,7 +17,11 @@ from . import staging as S
 # ------------------------------------------------------------------ plans
 
 def build_plan_history(details: DataFrame) -> DataFrame:
-    usable = R.plan_details_usable(details)
+    return plan_history(R.plan_details_usable(details))
+
+
+def plan_history(usable: DataFrame) -> DataFrame:
+    """Plan history from typed usable plan detail responses."""
     kept = keep_changes(usable, ["plan_id"], ["fetched_at", "body"], ["status", "labor"], bucket=R.poll_date())
     return kept.select("plan_id", F.col("fetched_at").alias("update_ts"), "isu_id", "status", "labor",
                        "year", "qualification")
@@ -51,7 +55,12 @@ def plans_as_of(spark: SparkSession, landing_dir: str, at: str = "2024-01-01 00:
 def discipline_entries(pages: DataFrame) -> DataFrame:
     """Discipline-in-direction entries: each plan's latest record per poll date,
     every discipline paired with every direction of that record."""
-    records = R.plan_records(pages).withColumn("poll_date", R.poll_date())
+    return entries_from(R.plan_records(pages))
+
+
+def entries_from(records: DataFrame) -> DataFrame:
+    """``discipline_entries`` from parsed plan list records."""
+    records = records.withColumn("poll_date", R.poll_date())
     daily = latest_per_key(records, ["plan_id", "poll_date"], ["fetched_at", "body"], ["dir_list", "disc_list"])
     discs = daily.select("plan_id", "poll_date", "fetched_at", "dir_list", R.discipline_elements())
     pairs = discs.select("plan_id", "poll_date", "fetched_at", *R.discipline_fields(), R.direction_elements())
@@ -61,7 +70,12 @@ def discipline_entries(pages: DataFrame) -> DataFrame:
 
 
 def build_discipline_history(pages: DataFrame) -> DataFrame:
-    entries = discipline_entries(pages)
+    return discipline_history(R.plan_records(pages))
+
+
+def discipline_history(records: DataFrame) -> DataFrame:
+    """Discipline-in-direction history from parsed plan list records."""
+    entries = entries_from(records)
     keys = ["discipline_id", "direction_id"]
     # One entry per key and poll date: greatest (status, description), nulls lowest.
     per_day = latest_per_key(entries, keys + ["poll_date"], ["status", "description"],
@@ -92,7 +106,11 @@ def discipline_status_intervals(spark: SparkSession, landing_dir: str) -> DataFr
 
 
 def build_scd0_disciplines(pages: DataFrame) -> DataFrame:
-    e = discipline_entries(pages).withColumn("_neg_ts", -F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    return scd0_from(R.plan_records(pages))
+
+
+def scd0_from(records: DataFrame) -> DataFrame:
+    e = entries_from(records).withColumn("_neg_ts", -F.unix_micros(F.col("fetched_at").cast("timestamp")))
     first = latest_per_key(e, ["discipline_id", "direction_id"], ["_neg_ts", "status", "title"], ["fetched_at"])
     return first.select("discipline_id", "direction_id", F.col("fetched_at").alias("first_seen"),
                         "status", "title")
@@ -108,11 +126,20 @@ def scd0_discipline_first_seen(spark: SparkSession, landing_dir: str) -> DataFra
 
 def current_plan_records(pages: DataFrame) -> DataFrame:
     """Each plan's current plan list record (greatest fetched_at, ties by body)."""
-    return latest_per_key(R.plan_records(pages), ["plan_id"], ["fetched_at", "body"], ["dir_list", "disc_list"])
+    return current_records_from(R.plan_records(pages))
+
+
+def current_records_from(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, ["plan_id"], ["fetched_at", "body"], ["dir_list", "disc_list"])
 
 
 def build_plan_discipline_links(pages: DataFrame) -> DataFrame:
-    cur = current_plan_records(pages)
+    return links_from(R.plan_records(pages))
+
+
+def links_from(records: DataFrame) -> DataFrame:
+    """Current plan-discipline bridge from parsed plan list records."""
+    cur = current_records_from(records)
     return (cur.select("plan_id", R.discipline_elements())
                .select("plan_id", J.get("_e", "$.id", "bigint").alias("discipline_id"))
                .where(F.col("discipline_id").isNotNull()).distinct())
@@ -145,7 +172,11 @@ def discipline_direction_zip(spark: SparkSession, landing_dir: str) -> DataFrame
 # ------------------------------------------------------------------ current disciplines
 
 def build_current_disciplines(details: DataFrame) -> DataFrame:
-    latest = R.latest_disciplines(details)
+    return current_disciplines_from(R.latest_disciplines(details))
+
+
+def current_disciplines_from(latest: DataFrame) -> DataFrame:
+    """Current discipline table from each discipline's latest typed response."""
     return latest.select(
         F.col("discipline_id").alias("wp_id"),
         J.digits_to_long("discipline_code_text").alias("discipline_code"),
@@ -160,7 +191,11 @@ def core_current_disciplines(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def build_discipline_editor_links(details: DataFrame) -> DataFrame:
-    latest = R.latest_disciplines(details).select("discipline_id", "editors")
+    return editor_links_from(R.latest_disciplines(details))
+
+
+def editor_links_from(latest: DataFrame) -> DataFrame:
+    latest = latest.select("discipline_id", "editors")
     return (latest.select("discipline_id", F.explode(J.elements(J.parse("editors"), "$")).alias("_ed"))
                   .select("discipline_id", J.get("_ed", "$.id", "bigint").alias("editor_id"))
                   .where(F.col("editor_id").isNotNull()).distinct())
@@ -172,7 +207,10 @@ def core_discipline_editor_links(spark: SparkSession, landing_dir: str) -> DataF
 
 
 def build_markup(details: DataFrame) -> DataFrame:
-    latest = R.latest_disciplines(details)
+    return markup_from(R.latest_disciplines(details))
+
+
+def markup_from(latest: DataFrame) -> DataFrame:
     return latest.select(
         "discipline_id", J.digits_to_long("discipline_code_text").alias("discipline_code"),
         "prerequisites", "outcomes",
@@ -213,13 +251,20 @@ def dim_editors(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def direction_occurrences(pages: DataFrame) -> DataFrame:
     """Every direction element of every plan list record that parses."""
-    parsed = R.plan_pages_parsed(pages)
+    return direction_occurrences_from(R.plan_pages_parsed(pages))
+
+
+def direction_occurrences_from(parsed: DataFrame) -> DataFrame:
     return (parsed.select("fetched_at", R.direction_elements())
                   .select("fetched_at", *R.direction_fields()))
 
 
 def build_dim_directions(pages: DataFrame) -> DataFrame:
-    occ = direction_occurrences(pages).where(F.col("direction_id").isNotNull()
+    return dim_directions_from(R.plan_pages_parsed(pages))
+
+
+def dim_directions_from(parsed: DataFrame) -> DataFrame:
+    occ = direction_occurrences_from(parsed).where(F.col("direction_id").isNotNull()
                                              & F.col("selection_year").isNotNull())
     best = latest_per_key(occ, ["direction_id", "selection_year"], ["fetched_at", "direction_title",
                                                                     "direction_isu_id"], [])
@@ -234,8 +279,12 @@ def dim_directions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def build_dim_plans(descs: DataFrame, units: DataFrame) -> DataFrame:
-    plans = S.latest_plan_descriptions(descs)
-    titles = (build_dim_units(units).groupBy("unit_title").agg(F.min("faculty_id").alias("unit_id")))
+    return dim_plans_from(S.latest_plan_descriptions(descs), build_dim_units(units))
+
+
+def dim_plans_from(plans: DataFrame, units_dim: DataFrame) -> DataFrame:
+    """Plan dimension from the latest second-system elements and the faculty dimension."""
+    titles = units_dim.groupBy("unit_title").agg(F.min("faculty_id").alias("unit_id"))
     return (plans.join(titles, plans.faculty_name == titles.unit_title, "left")
                  .select("isu_plan_id", "direction_code", "edu_program_id", "edu_program_name",
                          "selection_year", "unit_id",

@@ -24,7 +24,11 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 # ------------------------------------------------------------------ plan KPIs
 
 def build_approved_plans(details: DataFrame, year: int) -> DataFrame:
-    plans = R.current_plans(details).where(F.col("year") == F.lit(year))
+    return approved_plans_from(R.current_plans(details), year)
+
+
+def approved_plans_from(current_plans: DataFrame, year: int) -> DataFrame:
+    plans = current_plans.where(F.col("year") == F.lit(year))
     agg = plans.agg(F.count(F.lit(1)).alias("total"),
                     F.count_if(F.col("status") == F.lit(C.APPROVED_PLAN_STATUS)).alias("approved"))
     return agg.select(F.col("total").cast("bigint"), F.col("approved").cast("bigint"),
@@ -37,7 +41,11 @@ def kpi_approved_plans(spark: SparkSession, landing_dir: str, year: int = 2023)
 
 
 def build_wrong_workload(details: DataFrame, year: int) -> DataFrame:
-    plans = R.current_plans(details).where(F.col("year") == F.lit(year))
+    return wrong_workload_from(R.current_plans(details), year)
+
+
+def wrong_workload_from(current_plans: DataFrame, year: int) -> DataFrame:
+    plans = current_plans.where(F.col("year") == F.lit(year))
     agg = plans.agg(F.count(F.lit(1)).alias("total"),
                     F.count_if(C.wrong_workload("qualification", "labor")).alias("incorrect"))
     return agg.select(F.col("total").cast("bigint"), F.col("incorrect").cast("bigint"),
@@ -51,7 +59,11 @@ def kpi_wrong_workload(spark: SparkSession, landing_dir: str, year: int = 2023)
 
 
 def build_wrong_workload_plans(details: DataFrame) -> DataFrame:
-    plans = R.current_plans(details).where(C.wrong_workload("qualification", "labor"))
+    return wrong_workload_plans_from(R.current_plans(details))
+
+
+def wrong_workload_plans_from(current_plans: DataFrame) -> DataFrame:
+    plans = current_plans.where(C.wrong_workload("qualification", "labor"))
     return plans.select("plan_id", "year", "qualification", "labor",
                         C.expected_workload("qualification").alias("expected"))
 
@@ -62,7 +74,12 @@ def wrong_workload_plans(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def build_plan_changes(details: DataFrame) -> DataFrame:
-    h = K.build_plan_history(details).select("plan_id", "update_ts", "status", "labor")
+    return plan_changes_from(K.build_plan_history(details))
+
+
+def plan_changes_from(history: DataFrame) -> DataFrame:
+    """Consecutive version pairs of a stored plan history."""
+    h = history.select("plan_id", "update_ts", "status", "labor")
     w = Window.partitionBy("plan_id").orderBy("update_ts")
     x = (h.withColumn("_n", F.row_number().over(w))
           .withColumn("old_status", F.lag("status").over(w))
@@ -90,8 +107,7 @@ def plan_status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ discipline trends
 
-def _listed_disciplines(pages: DataFrame) -> DataFrame:
-    parsed = R.plan_pages_parsed(pages)
+def _listed_disciplines(parsed: DataFrame) -> DataFrame:
     return (parsed.select("fetched_at", R.discipline_elements())
                   .select("fetched_at", *R.discipline_fields())
                   .where(F.col("discipline_id").isNotNull())
@@ -103,7 +119,12 @@ def _report_days(df: DataFrame) -> DataFrame:
 
 
 def build_annotation_trend(pages: DataFrame) -> DataFrame:
-    e = _listed_disciplines(pages)
+    return annotation_trend_from(R.plan_pages_parsed(pages), pages)
+
+
+def annotation_trend_from(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """From parsed plan list records; report dates are the poll dates of ``pages``."""
+    e = _listed_disciplines(parsed)
     daily = latest_per_key(e, ["discipline_id", "day"], ["fetched_at", "description"], [])
     states = daily.select("discipline_id", "day",
                           F.col("description").isNotNull().cast("int").alias("filled"))
@@ -118,7 +139,11 @@ def kpi_annotation_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def build_approval_trend(pages: DataFrame) -> DataFrame:
-    e = _listed_disciplines(pages)
+    return approval_trend_from(R.plan_pages_parsed(pages), pages)
+
+
+def approval_trend_from(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    e = _listed_disciplines(parsed)
     daily = latest_per_key(e, ["discipline_id", "day"], ["fetched_at", "status"], [])
     states = daily.select("discipline_id", "day",
                           F.coalesce(F.col("status") == F.lit(C.APPROVED_DISCIPLINE_STATUS), F.lit(False))
@@ -152,9 +177,13 @@ def markup_completeness_trend(spark: SparkSession, landing_dir: str) -> DataFram
 # ------------------------------------------------------------------ markup KPI
 
 def build_missing_markup(details: DataFrame, pages: DataFrame, disc_details: DataFrame, year: int) -> DataFrame:
-    plans = R.current_plans(details).where(F.col("year") == F.lit(year)).select("plan_id")
-    links = K.build_plan_discipline_links(pages).join(plans, "plan_id", "left_semi")
-    markup = K.build_markup(disc_details)
+    return missing_markup_from(R.current_plans(details), K.build_plan_discipline_links(pages),
+                               K.build_markup(disc_details), year)
+
+
+def missing_markup_from(current_plans: DataFrame, links: DataFrame, markup: DataFrame, year: int) -> DataFrame:
+    plans = current_plans.where(F.col("year") == F.lit(year)).select("plan_id")
+    links = links.join(plans, "plan_id", "left_semi")
     hit = (links.join(markup, "discipline_id")
                 .where((F.col("prerequisites") == F.lit("[]")) | (F.col("outcomes") == F.lit("[]"))))
     return hit.agg(F.count_distinct("discipline_code").cast("bigint").alias("n_codes"))
@@ -179,16 +208,21 @@ def build_sliced(details: DataFrame, pages: DataFrame, disc_details: DataFrame,
     Slices: programme_year, discipline_faculty, level, programme_faculty,
     academic_year. Each entity counts once per slice value.
     """
-    plans = R.current_plans(details).select(
+    return sliced_from(R.current_plans(details), K.build_current_disciplines(disc_details),
+                       K.build_dim_units(units), K.build_plan_discipline_links(pages), years)
+
+
+def sliced_from(current_plans: DataFrame, current_discs: DataFrame, units_dim: DataFrame, links: DataFrame,
+                years: DataFrame) -> DataFrame:
+    """``build_sliced`` over core tables and the landed by-year rows."""
+    plans = current_plans.select(
         "plan_id", "year", "qualification", "title", "structural_unit",
         (F.col("status") == F.lit(C.APPROVED_PLAN_STATUS)).alias("approved"),
         C.wrong_workload("qualification", "labor").alias("wrong"))
-    discs = K.build_current_disciplines(disc_details).select(
+    discs = current_discs.select(
         F.col("wp_id").alias("discipline_id"), "unit_id",
         F.col("wp_description").isNotNull().alias("annotated"),
         (F.col("wp_status") == F.lit(C.APPROVED_DISCIPLINE_STATUS)).alias("approved_d"))
-    units_dim = K.build_dim_units(units)
-    links = K.build_plan_discipline_links(pages)
     year_links = (years.where(F.col("program_id").isNotNull())
                        .select("plan_id", "academic_year", F.col("program_id").alias("discipline_id"))
                        .distinct())

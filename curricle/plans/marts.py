@@ -20,17 +20,17 @@ from . import staging as S
 DEFAULT_LINK_PREFIX = "https://example.org/disciplines/"
 
 
-def _unit_titles(units: DataFrame) -> DataFrame:
-    return K.build_dim_units(units).select(F.col("faculty_id").alias("_unit_id"), "unit_title")
+def _editor_counts(editor_links: DataFrame) -> DataFrame:
+    return (editor_links.groupBy("discipline_id")
+             .agg(F.count_distinct("editor_id").alias("number_of_editors")))
 
 
-def _editor_counts(disc_details: DataFrame) -> DataFrame:
-    return (K.build_discipline_editor_links(disc_details).groupBy("discipline_id")
-             .agg(F.count_distinct("editor_id").alias("number_of_editors")))
+def _titles(units_dim: DataFrame) -> DataFrame:
+    return units_dim.select(F.col("faculty_id").alias("_unit_id"), "unit_title")
 
 
-def _plan_heads(details: DataFrame) -> DataFrame:
-    return R.current_plans(details).select(
+def _plan_heads(current_plans: DataFrame) -> DataFrame:
+    return current_plans.select(
         F.col("plan_id").alias("up_id"), F.col("title").alias("edu_program_name"),
         F.col("year").alias("selection_year"), F.col("qualification").alias("level_name"),
         F.col("structural_unit"))
@@ -39,9 +39,14 @@ def _plan_heads(details: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ plan statuses
 
 def build_plan_statuses(details: DataFrame, pages: DataFrame, disc_details: DataFrame) -> DataFrame:
-    plans = _plan_heads(details)
-    links = K.build_plan_discipline_links(pages).withColumnRenamed("plan_id", "up_id")
-    discs = K.build_current_disciplines(disc_details).withColumnRenamed("wp_id", "discipline_id")
+    return plan_statuses_from(R.current_plans(details), K.build_plan_discipline_links(pages),
+                              K.build_current_disciplines(disc_details))
+
+
+def plan_statuses_from(current_plans: DataFrame, links: DataFrame, current_discs: DataFrame) -> DataFrame:
+    plans = _plan_heads(current_plans)
+    links = links.withColumnRenamed("plan_id", "up_id")
+    discs = current_discs.withColumnRenamed("wp_id", "discipline_id")
     rows = (links.join(discs, "discipline_id").join(plans, "up_id")
                  .withColumn("state_name", C.status_label("wp_status")))
     return (rows.groupBy("edu_program_name", "selection_year", F.col("structural_unit").alias("unit_title"),
@@ -62,9 +67,14 @@ def mart_plan_statuses(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ discipline statuses
 
 def build_discipline_statuses(disc_details: DataFrame, units: DataFrame) -> DataFrame:
-    discs = K.build_current_disciplines(disc_details)
-    titles = _unit_titles(units)
-    eds = _editor_counts(disc_details)
+    latest = R.latest_disciplines(disc_details)
+    return discipline_statuses_from(K.current_disciplines_from(latest), K.build_dim_units(units),
+                                    K.editor_links_from(latest))
+
+
+def discipline_statuses_from(discs: DataFrame, units_dim: DataFrame, editor_links: DataFrame) -> DataFrame:
+    titles = _titles(units_dim)
+    eds = _editor_counts(editor_links)
     out = (discs.join(titles, discs.unit_id == titles._unit_id, "left")
                 .join(eds, discs.wp_id == eds.discipline_id, "left"))
     return out.select(
@@ -83,13 +93,20 @@ def mart_discipline_statuses(spark: SparkSession, landing_dir: str) -> DataFrame
 
 def build_office_report(details: DataFrame, pages: DataFrame, disc_details: DataFrame, units: DataFrame,
                         year: int, link_prefix: str) -> DataFrame:
-    plans = _plan_heads(details).where(F.col("selection_year") == F.lit(year)).select("up_id", "edu_program_name")
-    links = K.build_plan_discipline_links(pages).withColumnRenamed("plan_id", "up_id")
-    discs = K.build_current_disciplines(disc_details)
-    markup = K.build_markup(disc_details).select(F.col("discipline_id").alias("_m_id"), "prerequisites_cnt",
-                                                 "outcomes_cnt")
-    titles = _unit_titles(units)
-    eds = _editor_counts(disc_details).withColumnRenamed("discipline_id", "_e_id")
+    latest = R.latest_disciplines(disc_details)
+    return office_report_from(R.current_plans(details), K.build_plan_discipline_links(pages),
+                              K.current_disciplines_from(latest), K.markup_from(latest),
+                              K.build_dim_units(units), K.editor_links_from(latest), year, link_prefix)
+
+
+def office_report_from(current_plans: DataFrame, links: DataFrame, discs: DataFrame, markup: DataFrame,
+                       units_dim: DataFrame, editor_links: DataFrame, year: int, link_prefix: str) -> DataFrame:
+    plans = (_plan_heads(current_plans).where(F.col("selection_year") == F.lit(year))
+             .select("up_id", "edu_program_name"))
+    links = links.withColumnRenamed("plan_id", "up_id")
+    markup = markup.select(F.col("discipline_id").alias("_m_id"), "prerequisites_cnt", "outcomes_cnt")
+    titles = _titles(units_dim)
+    eds = _editor_counts(editor_links).withColumnRenamed("discipline_id", "_e_id")
     rows = (plans.join(links, "up_id", "left")
                  .join(discs, F.col("discipline_id") == discs.wp_id, "left")
                  .join(titles, discs.unit_id == titles._unit_id, "left")
@@ -125,11 +142,17 @@ def eligible_plan(level: str = "level_name", year: str = "selection_year"):
 
 def build_evaluation_tools_mart(details: DataFrame, pages: DataFrame, disc_details: DataFrame,
                                 tools: DataFrame, units: DataFrame) -> DataFrame:
-    plans = _plan_heads(details).where(eligible_plan())
-    links = K.build_plan_discipline_links(pages).withColumnRenamed("plan_id", "up_id")
-    tl = S.build_evaluation_tools(tools).select("tool_id", "tool_type", "discipline_id")
-    discs = K.build_current_disciplines(disc_details)
-    titles = _unit_titles(units)
+    return evaluation_tools_mart_from(R.current_plans(details), K.build_plan_discipline_links(pages),
+                                      S.build_evaluation_tools(tools), K.build_current_disciplines(disc_details),
+                                      K.build_dim_units(units))
+
+
+def evaluation_tools_mart_from(current_plans: DataFrame, links: DataFrame, tools: DataFrame, discs: DataFrame,
+                               units_dim: DataFrame) -> DataFrame:
+    plans = _plan_heads(current_plans).where(eligible_plan())
+    links = links.withColumnRenamed("plan_id", "up_id")
+    tl = tools.select("tool_id", "tool_type", "discipline_id")
+    titles = _titles(units_dim)
     rows = (plans.join(links, "up_id").join(tl, "discipline_id")
                  .join(discs, F.col("discipline_id") == discs.wp_id, "left")
                  .join(titles, discs.unit_id == titles._unit_id, "left"))
@@ -151,13 +174,17 @@ def mart_evaluation_tools(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ disciplines by year
 
 def build_disciplines_by_year(years: DataFrame, disc_details: DataFrame, academic_year: str) -> DataFrame:
+    return disciplines_by_year_from(years, S.build_discipline_details(disc_details), academic_year)
+
+
+def disciplines_by_year_from(years: DataFrame, detail: DataFrame, academic_year: str) -> DataFrame:
+    """The by-year mart from landed by-year rows and the staging discipline table."""
     rows = years.where(F.col("academic_year") == F.lit(academic_year))
     listing = rows_at_latest(rows, ["plan_id"], "fetched_at")
     pairs = (listing.groupBy("plan_id").agg(F.max("isu_plan_id").alias("isu_plan_id"),
                                             F.max("plan_title").alias("op_title"))
                     .join(listing.where(F.col("program_id").isNotNull())
                                  .select("plan_id", "program_id").distinct(), "plan_id"))
-    detail = S.build_discipline_details(disc_details)
     out = pairs.join(detail, pairs.program_id == detail.discipline_id)
     return out.select(
         "isu_plan_id", "op_title", "discipline_id", "discipline_code", F.col("title").alias("disc_title"),
@@ -177,8 +204,12 @@ def mart_disciplines_by_year(spark: SparkSession, landing_dir: str, academic_yea
 # ------------------------------------------------------------------ smaller reports
 
 def build_tool_coverage(tools: DataFrame, disc_details: DataFrame) -> DataFrame:
-    discs = K.build_current_disciplines(disc_details).select(F.col("wp_id").alias("discipline_id"))
-    tl = S.build_evaluation_tools(tools).select("discipline_id", "tool_type", "tool_id")
+    return tool_coverage_from(S.build_evaluation_tools(tools), K.build_current_disciplines(disc_details))
+
+
+def tool_coverage_from(tools: DataFrame, current_discs: DataFrame) -> DataFrame:
+    discs = current_discs.select(F.col("wp_id").alias("discipline_id"))
+    tl = tools.select("discipline_id", "tool_type", "tool_id")
     return (discs.join(tl, "discipline_id", "left").groupBy("discipline_id", "tool_type")
                  .agg(F.count("tool_id").cast("bigint").alias("n_tools")))
 
@@ -190,9 +221,14 @@ def evaluation_tool_coverage(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def build_editor_workload(disc_details: DataFrame, units: DataFrame) -> DataFrame:
-    links = K.build_discipline_editor_links(disc_details)
-    discs = K.build_current_disciplines(disc_details).select(F.col("wp_id").alias("discipline_id"), "wp_status")
-    eds = K.build_dim_editors(units).select("editor_id", "last_name")
+    latest = R.latest_disciplines(disc_details)
+    return editor_workload_from(K.editor_links_from(latest), K.current_disciplines_from(latest),
+                                K.build_dim_editors(units))
+
+
+def editor_workload_from(links: DataFrame, current_discs: DataFrame, editors_dim: DataFrame) -> DataFrame:
+    discs = current_discs.select(F.col("wp_id").alias("discipline_id"), "wp_status")
+    eds = editors_dim.select("editor_id", "last_name")
     per = (links.join(discs, "discipline_id", "left").groupBy("editor_id")
                 .agg(F.count_distinct("discipline_id").alias("n_disciplines"),
                      F.count_distinct(F.when(F.col("wp_status") == F.lit(C.APPROVED_DISCIPLINE_STATUS),
@@ -208,8 +244,11 @@ def editor_workload(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def build_faculty_status_counts(disc_details: DataFrame, units: DataFrame) -> DataFrame:
-    discs = K.build_current_disciplines(disc_details)
-    titles = _unit_titles(units)
+    return faculty_status_counts_from(K.build_current_disciplines(disc_details), K.build_dim_units(units))
+
+
+def faculty_status_counts_from(discs: DataFrame, units_dim: DataFrame) -> DataFrame:
+    titles = _titles(units_dim)
     return (discs.join(titles, discs.unit_id == titles._unit_id, "left")
                  .groupBy("unit_id", "wp_status", "unit_title")
                  .agg(F.count(F.lit(1)).cast("bigint").alias("n"),

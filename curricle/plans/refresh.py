@@ -1,23 +1,23 @@
 """One day's chain, in dependency order, written to a warehouse folder.
 
-1. land: landed responses are read with declared schemas; unusable rows go to
-   the quarantine table, usable rows continue.
+1. land: unusable responses go to the quarantine table. Each landing table's
+   JSON is parsed once into a typed table of usable responses (stored, so
+   lineage is cut and no later step parses JSON again).
 2. stage: histories append only new versions (a rerun appends nothing);
    snapshot tables are replaced as a whole; second-system plans are upserted.
 3. core and dimensions: histories append new versions; current tables,
    bridges and dimensions are replaced after a duplicate-key check.
-4. marts and KPIs are replaced.
+4. marts and KPIs are computed from the stored core tables and replaced.
 
 The result lists every table written with its row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.codes import dim_levels, dim_states
 from ..operators.tables import append, append_new, duplicate_keys, refresh, table_exists, upsert
 from ..session import scratch_path
 from . import analysis as A
@@ -28,116 +28,124 @@ from . import monitoring as Q
 from . import responses as R
 from . import staging as S
 
+LANDING = ("plan_pages", "plan_details", "discipline_details", "unit_programs", "year_programs", "tool_pages",
+           "plan_descriptions")
+
 
 class DuplicateKeyError(ValueError):
     pass
 
 
 def _checked(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Fail before writing when a table that must be unique on ``keys`` is not."""
     dups = duplicate_keys(df, keys)
     if not dups.isEmpty():
         raise DuplicateKeyError(f"{name}: duplicate keys {keys}, e.g. {dups.limit(5).collect()}")
     return df
 
 
-def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
-    """Run the chain and return (layer, table, mode, rows) for every table written."""
-    L = {t: R.landing(spark, landing_dir, t) for t in
-         ("plan_pages", "plan_details", "discipline_details", "unit_programs", "year_programs", "tool_pages",
-          "plan_descriptions")}
-    log: list[tuple[str, str, str, int]] = []
+class Warehouse:
+    """Writes tables under ``root/<layer>/<name>`` and logs what was written."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.log: list[tuple[str, str, str, int]] = []
 
-    def path(layer: str, name: str) -> str:
-        return f"{warehouse.rstrip('/')}/{layer}/{name}"
+    def path(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"
 
-    def replace(layer: str, name: str, df: DataFrame) -> None:
-        refresh(df, path(layer, name))
-        log.append((layer, name, "replace", spark.read.parquet(path(layer, name)).count()))
+    def replace(self, layer: str, name: str, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """Replace a table and return it read back from storage."""
+        if keys:
+            df = _checked(df, keys, name)
+        refresh(df, self.path(layer, name))
+        stored = self.spark.read.parquet(self.path(layer, name))
+        self.log.append((layer, name, "replace", stored.count()))
+        return stored
 
-    def add_new(layer: str, name: str, df: DataFrame, keys: list[str]) -> None:
-        n = append_new(spark, df, path(layer, name), keys)
-        log.append((layer, name, "append_new", n))
+    def add_new(self, layer: str, name: str, df: DataFrame, keys: list[str]) -> None:
+        self.log.append((layer, name, "append_new", append_new(self.spark, df, self.path(layer, name), keys)))
 
-    # 1. land
-    replace("landing", "quarantine", Q.response_quarantine(spark, landing_dir))
+    def add_all(self, layer: str, name: str, df: DataFrame) -> None:
+        append(df, self.path(layer, name))
+        self.log.append((layer, name, "append", df.count()))
+
+
+def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
+    """Run the chain and return (layer, table_name, mode, rows) for every table written."""
+    W = Warehouse(spark, warehouse)
+    L = {t: R.landing(spark, landing_dir, t) for t in LANDING}
+
+    # 1. land: quarantine, then parse each landing table once into typed usable rows
+    W.replace("landing", "quarantine", Q.response_quarantine(spark, landing_dir))
+    details = W.replace("typed", "plan_details", R.plan_details_usable(L["plan_details"]))
+    disc_usable = W.replace("typed", "discipline_details",
+                            R.discipline_details_usable(L["discipline_details"], with_nested=True))
+    pages = W.replace("typed", "plan_pages", R.plan_pages_parsed(L["plan_pages"]))
+    records = pages.where(F.col("plan_id").isNotNull())
+    elements = W.replace("typed", "plan_descriptions", R.plan_description_elements(L["plan_descriptions"]))
 
     # 2. stage
-    add_new("stg", "plan_disciplines", S.build_plan_list_history(L["plan_pages"]), ["plan_id", "update_ts"])
-    add_new("stg", "plan_details", S.build_plan_detail_history(L["plan_details"]), ["plan_id", "update_ts"])
-    add_new("stg", "discipline_markup", S.build_markup_history(L["discipline_details"]),
-            ["discipline_id", "update_ts"])
-    add_new("stg", "year_disciplines_history",
-            S.build_year_listing_history(L["year_programs"], "2023/2024"),
-            ["plan_id", "academic_year", "first_seen"])
-    year_rows = S.build_year_disciplines(L["year_programs"], "2022/2023")
-    append(year_rows, path("stg", "year_disciplines"))
-    log.append(("stg", "year_disciplines", "append", year_rows.count()))
-    replace("stg", "unit_disciplines", S.build_unit_disciplines(L["unit_programs"]))
-    replace("stg", "discipline_details", S.build_discipline_details(L["discipline_details"]))
-    tools = S.build_evaluation_tools(L["tool_pages"])
-    replace("stg", "evaluation_tools", _checked(tools, ["tool_id"], "evaluation_tools"))
-    descs = S.build_plan_descriptions(L["plan_descriptions"])
-    desc_path = path("stg", "plan_descriptions")
+    W.add_new("stg", "plan_disciplines", S.plan_list_history(records), ["plan_id", "update_ts"])
+    W.add_new("stg", "plan_details", S.plan_detail_history(details), ["plan_id", "update_ts"])
+    W.add_new("stg", "discipline_markup", S.markup_history(disc_usable), ["discipline_id", "update_ts"])
+    W.add_new("stg", "year_disciplines_history", S.build_year_listing_history(L["year_programs"], "2023/2024"),
+              ["plan_id", "academic_year", "first_seen"])
+    W.add_all("stg", "year_disciplines", S.build_year_disciplines(L["year_programs"], "2022/2023"))
+    W.replace("stg", "unit_disciplines", S.build_unit_disciplines(L["unit_programs"]),
+              ["faculty_id", "discipline_id"])
+    latest_disc = W.replace("typed", "latest_disciplines", R.latest_disciplines_from(disc_usable))
+    disc_detail = W.replace("stg", "discipline_details", S.discipline_details_from(latest_disc), ["discipline_id"])
+    tools = W.replace("stg", "evaluation_tools", S.build_evaluation_tools(L["tool_pages"]), ["tool_id"])
+    descs = S.plan_descriptions_from(S.latest_descriptions_from(elements))
+    desc_path = W.path("stg", "plan_descriptions")
     if table_exists(spark, desc_path):
-        # Parquet cannot be rewritten while read: merge into a new version, then swap in.
+        # Parquet cannot be rewritten while it is read: merge into a new folder first.
         merged = upsert(spark.read.parquet(desc_path), descs, ["isu_plan_id"], ["update_ts"])
         tmp = scratch_path(spark, "plan_descriptions_merge")
         refresh(merged, tmp)
         descs = spark.read.parquet(tmp)
-    replace("stg", "plan_descriptions", descs)
-    blocks_src = L["plan_descriptions"]
-    replace("stg", "plan_blocks", S.build_plan_blocks(blocks_src))
+    W.replace("stg", "plan_descriptions", descs, ["isu_plan_id"])
+    W.replace("stg", "plan_blocks", S.plan_blocks_from(S.latest_descriptions_from(elements)))
 
     # 3. core and dimensions
-    add_new("dds", "plan_history", K.build_plan_history(L["plan_details"]), ["plan_id", "update_ts"])
-    add_new("dds", "discipline_history", K.build_discipline_history(L["plan_pages"]),
-            ["discipline_id", "direction_id", "update_ts"])
-    add_new("dds", "discipline_first_seen", K.build_scd0_disciplines(L["plan_pages"]),
-            ["discipline_id", "direction_id"])
-    dims: list[tuple[str, Callable[[], DataFrame], list[str]]] = [
-        ("units", lambda: K.build_dim_units(L["unit_programs"]), ["faculty_id"]),
-        ("editors", lambda: K.build_dim_editors(L["unit_programs"]), ["editor_id"]),
-        ("directions", lambda: K.build_dim_directions(L["plan_pages"]), ["direction_id", "selection_year"]),
-        ("plans", lambda: K.build_dim_plans(L["plan_descriptions"], L["unit_programs"]), ["isu_plan_id"]),
-        ("current_disciplines", lambda: K.build_current_disciplines(L["discipline_details"]), ["wp_id"]),
-        ("markup", lambda: K.build_markup(L["discipline_details"]), ["discipline_id"]),
-        ("plan_discipline_links", lambda: K.build_plan_discipline_links(L["plan_pages"]),
-         ["plan_id", "discipline_id"]),
-        ("discipline_editor_links", lambda: K.build_discipline_editor_links(L["discipline_details"]),
-         ["discipline_id", "editor_id"]),
-    ]
-    for name, build, keys in dims:
-        replace("dds", name, _checked(build(), keys, name))
-    replace("dds", "states", _states(spark))
-
-    # 4. marts and KPIs
-    marts = {
-        "plan_statuses": lambda: M.build_plan_statuses(L["plan_details"], L["plan_pages"], L["discipline_details"]),
-        "discipline_statuses": lambda: M.build_discipline_statuses(L["discipline_details"], L["unit_programs"]),
-        "evaluation_tools": lambda: M.build_evaluation_tools_mart(L["plan_details"], L["plan_pages"],
-                                                                  L["discipline_details"], L["tool_pages"],
-                                                                  L["unit_programs"]),
-        "disciplines_by_year": lambda: M.build_disciplines_by_year(L["year_programs"], L["discipline_details"],
-                                                                   "2022/2023"),
-        "kpi_approved_plans": lambda: P.build_approved_plans(L["plan_details"], 2023),
-        "kpi_wrong_workload": lambda: P.build_wrong_workload(L["plan_details"], 2023),
-        "kpi_annotation_trend": lambda: P.build_annotation_trend(L["plan_pages"]),
-        "kpi_approval_trend": lambda: P.build_approval_trend(L["plan_pages"]),
-        "kpi_missing_markup": lambda: P.build_missing_markup(L["plan_details"], L["plan_pages"],
-                                                             L["discipline_details"], 2023),
-        "kpi_sliced": lambda: P.build_sliced(L["plan_details"], L["plan_pages"], L["discipline_details"],
-                                             L["year_programs"], L["unit_programs"]),
-        "academic_year_load": lambda: A.build_academic_year_load(L["year_programs"]),
-    }
-    for name, build in marts.items():
-        replace("cdm", name, build())
-
-    return spark.createDataFrame(log, "layer string, table_name string, mode string, rows bigint")
-
-
-def _states(spark: SparkSession) -> DataFrame:
-    from ..functions.codes import dim_states
-    return dim_states(spark)
+    W.add_new("dds", "plan_history", K.plan_history(details), ["plan_id", "update_ts"])
+    W.add_new("dds", "discipline_history", K.discipline_history(records),
+              ["discipline_id", "direction_id", "update_ts"])
+    W.add_new("dds", "discipline_first_seen", K.scd0_from(records), ["discipline_id", "direction_id"])
+    units = W.replace("dds", "units", K.build_dim_units(L["unit_programs"]), ["faculty_id"])
+    editors = W.replace("dds", "editors", K.build_dim_editors(L["unit_programs"]), ["editor_id"])
+    W.replace("dds", "directions", K.dim_directions_from(pages), ["direction_id", "selection_year"])
+    W.replace("dds", "plans", K.dim_plans_from(S.latest_descriptions_from(elements), units), ["isu_plan_id"])
+    W.replace("dds", "states", dim_states(spark), ["code"])
+    W.replace("dds", "levels", dim_levels(spark), ["level_id"])
+    plans = W.replace("dds", "current_plans", R.current_plans_from(details), ["plan_id"])
+    discs = W.replace("dds", "current_disciplines", K.current_disciplines_from(latest_disc), ["wp_id"])
+    markup = W.replace("dds", "markup", K.markup_from(latest_disc), ["discipline_id"])
+    links = W.replace("dds", "plan_discipline_links", K.links_from(records), ["plan_id", "discipline_id"])
+    ed_links = W.replace("dds", "discipline_editor_links", K.editor_links_from(latest_disc),
+                         ["discipline_id", "editor_id"])
+
+    # 4. marts and KPIs, from stored core tables
+    W.replace("cdm", "plan_statuses", M.plan_statuses_from(plans, links, discs))
+    W.replace("cdm", "discipline_statuses", M.discipline_statuses_from(discs, units, ed_links))
+    W.replace("cdm", "office_report", M.office_report_from(plans, links, discs, markup, units, ed_links, 2022,
+                                                           M.DEFAULT_LINK_PREFIX))
+    W.replace("cdm", "evaluation_tools", M.evaluation_tools_mart_from(plans, links, tools, discs, units))
+    W.replace("cdm", "disciplines_by_year", M.disciplines_by_year_from(L["year_programs"], disc_detail,
+                                                                       "2022/2023"))
+    W.replace("cdm", "editor_workload", M.editor_workload_from(ed_links, discs, editors))
+    W.replace("cdm", "faculty_status_counts", M.faculty_status_counts_from(discs, units))
+    W.replace("cdm", "tool_coverage", M.tool_coverage_from(tools, discs))
+    W.replace("cdm", "kpi_approved_plans", P.approved_plans_from(plans, 2023))
+    W.replace("cdm", "kpi_wrong_workload", P.wrong_workload_from(plans, 2023))
+    W.replace("cdm", "kpi_missing_markup", P.missing_markup_from(plans, links, markup, 2023))
+    W.replace("cdm", "kpi_annotation_trend", P.annotation_trend_from(pages, L["plan_pages"]))
+    W.replace("cdm", "kpi_approval_trend", P.approval_trend_from(pages, L["plan_pages"]))
+    W.replace("cdm", "kpi_sliced", P.sliced_from(plans, discs, units, links, L["year_programs"]))
+    W.replace("cdm", "academic_year_load", A.build_academic_year_load(L["year_programs"]))
+
+    return spark.createDataFrame(W.log, "layer string, table_name string, mode string, rows bigint")
 
 
 def daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:

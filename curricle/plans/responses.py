@@ -107,9 +107,13 @@ def plan_details_usable(details: DataFrame) -> DataFrame:
 def current_plans(details: DataFrame) -> DataFrame:
     """Per requested plan_id, the usable response with the greatest fetched_at
     (ties: greatest body text)."""
+    return current_plans_from(plan_details_usable(details))
+
+
+def current_plans_from(usable: DataFrame) -> DataFrame:
+    """``current_plans`` over already typed usable plan detail responses."""
     from ..operators.latest import latest_per_key
-    u = plan_details_usable(details).drop("landed_at")
-    return latest_per_key(u, ["plan_id"], ["fetched_at", "body"]).drop("body")
+    return latest_per_key(usable.drop("landed_at"), ["plan_id"], ["fetched_at", "body"]).drop("body")
 
 
 # ---------------------------------------------------------------- discipline detail
@@ -140,9 +144,13 @@ def discipline_details_usable(details: DataFrame, with_nested: bool = True) -> D
 
 def latest_disciplines(details: DataFrame, with_nested: bool = False) -> DataFrame:
     """Per requested discipline_id, its latest usable response (ties: body text)."""
+    return latest_disciplines_from(discipline_details_usable(details, with_nested))
+
+
+def latest_disciplines_from(usable: DataFrame) -> DataFrame:
+    """``latest_disciplines`` over already typed usable discipline responses."""
     from ..operators.latest import latest_per_key
-    u = discipline_details_usable(details, with_nested)
-    return latest_per_key(u, ["discipline_id"], ["fetched_at", "body"]).drop("body")
+    return latest_per_key(usable, ["discipline_id"], ["fetched_at", "body"]).drop("body")
 
 
 def editor_fields(e: str = "_ed") -> list[Column]:

@@ -28,7 +28,11 @@ def _latest_poll_rows(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ plan list
 
 def build_plan_list_history(pages: DataFrame) -> DataFrame:
-    records = R.plan_records(pages)
+    return plan_list_history(R.plan_records(pages))
+
+
+def plan_list_history(records: DataFrame) -> DataFrame:
+    """Plan list history from parsed plan list records (``responses.plan_records``)."""
     kept = keep_changes(records, ["plan_id"], ["fetched_at", "body"], ["dir_list", "disc_list"],
                         bucket=R.poll_date())
     return kept.select("plan_id", F.col("fetched_at").alias("update_ts"), "dir_list", "disc_list")
@@ -61,7 +65,11 @@ def stg_unit_disciplines(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ plan detail
 
 def build_plan_detail_history(details: DataFrame) -> DataFrame:
-    usable = R.plan_details_usable(details)
+    return plan_detail_history(R.plan_details_usable(details))
+
+
+def plan_detail_history(usable: DataFrame) -> DataFrame:
+    """Plan detail history from typed usable responses (``responses.plan_details_usable``)."""
     kept = keep_changes(usable, ["plan_id"], ["fetched_at", "body"], ["status", "labor", "dir_list"],
                         bucket=R.poll_date())
     return kept.select("plan_id", F.col("fetched_at").alias("update_ts"), "isu_id", "status", "labor",
@@ -77,7 +85,11 @@ def stg_plan_details(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ markup
 
 def build_markup_history(details: DataFrame) -> DataFrame:
-    usable = R.discipline_details_usable(details, with_nested=False)
+    return markup_history(R.discipline_details_usable(details, with_nested=False))
+
+
+def markup_history(usable: DataFrame) -> DataFrame:
+    """Markup history from typed usable discipline responses."""
     kept = keep_changes(usable, ["discipline_id"], ["fetched_at", "body"], ["prerequisites", "outcomes"],
                         bucket=R.poll_date())
     return kept.select("discipline_id", F.col("fetched_at").alias("update_ts"),
@@ -136,7 +148,11 @@ def stg_year_disciplines_history(spark: SparkSession, landing_dir: str, academic
 # ------------------------------------------------------------------ discipline detail
 
 def build_discipline_details(details: DataFrame) -> DataFrame:
-    latest = R.latest_disciplines(details, with_nested=True)
+    return discipline_details_from(R.latest_disciplines(details, with_nested=True))
+
+
+def discipline_details_from(latest: DataFrame) -> DataFrame:
+    """The staging discipline table from each discipline's latest typed response."""
     return latest.select(
         "discipline_id", F.col("discipline_code_text").alias("discipline_code"), "title", "description",
         "expertise_status", "unit_id", "unit_title", "prerequisites", "outcomes", "discipline_sections",
@@ -168,12 +184,20 @@ def stg_evaluation_tools(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ second system
 
 def latest_plan_descriptions(descs: DataFrame) -> DataFrame:
-    e = R.plan_description_elements(descs)
-    return latest_per_key(e, ["isu_plan_id"], ["fetched_at", "body"]).drop("body")
+    return latest_descriptions_from(R.plan_description_elements(descs))
+
+
+def latest_descriptions_from(elements: DataFrame) -> DataFrame:
+    """Latest usable element per second-system plan id, from typed elements."""
+    return latest_per_key(elements, ["isu_plan_id"], ["fetched_at", "body"]).drop("body")
 
 
 def build_plan_descriptions(descs: DataFrame) -> DataFrame:
-    return latest_plan_descriptions(descs).select(
+    return plan_descriptions_from(latest_plan_descriptions(descs))
+
+
+def plan_descriptions_from(latest: DataFrame) -> DataFrame:
+    return latest.select(
         "isu_plan_id", "direction_code", "edu_program_id", "edu_program_name", "faculty_name",
         "training_period", "selection_year", F.col("fetched_at").alias("update_ts"))
 
@@ -185,7 +209,11 @@ def stg_plan_descriptions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def build_plan_blocks(descs: DataFrame) -> DataFrame:
-    latest = latest_plan_descriptions(descs).select("isu_plan_id", "disciplines_blocks")
+    return plan_blocks_from(latest_plan_descriptions(descs))
+
+
+def plan_blocks_from(latest: DataFrame) -> DataFrame:
+    latest = latest.select("isu_plan_id", "disciplines_blocks")
     blocks = latest.select("isu_plan_id", F.posexplode(J.elements(J.parse("disciplines_blocks"), "$"))
                            .alias("_bpos", "_b"))
     modules = blocks.select("isu_plan_id", (F.col("_bpos") + 1).alias("block_no"),

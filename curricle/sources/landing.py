@@ -22,8 +22,12 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, spread: bool
     """
     df = spark.read.schema(LANDING_SCHEMAS[table]).parquet(landing_path(landing_dir, table))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 

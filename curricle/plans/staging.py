@@ -176,6 +176,23 @@ def build_evaluation_tools(tools: DataFrame) -> DataFrame:
                          "semester")
 
 
+TOOL_FIELDS = ["tool_type", "name", "discipline_id", "min_points", "max_points", "semester"]
+
+
+def tool_history(records: DataFrame) -> DataFrame:
+    """Tool change history from parsed tool records (``responses.tool_records``)."""
+    kept = keep_changes(records, ["tool_id"], ["fetched_at", "body"], TOOL_FIELDS, bucket=R.poll_date())
+    return kept.select("tool_id", F.col("fetched_at").alias("update_ts"), *TOOL_FIELDS)
+
+
+def stg_evaluation_tool_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Change history of evaluation tools across listings: a tool's row is
+    stored when its type, name, discipline, points or semester changed since
+    its previous listing. Repeated listings in one poll add nothing; a tool
+    missing from a poll keeps its last version."""
+    return tool_history(R.tool_records(R.landing(spark, landing_dir, "tool_pages")))
+
+
 def stg_evaluation_tools(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Evaluation tools of the latest paged listing, one row per tool id."""
     return build_evaluation_tools(R.landing(spark, landing_dir, "tool_pages"))

@@ -1022,3 +1022,15 @@ def plan_discipline_changes(d):
         for (_, old), (ts, new) in zip(vs, vs[1:]):
             out += [(pid, ts, x, "added") for x in new - old] + [(pid, ts, x, "removed") for x in old - new]
     return out
+
+
+def stg_evaluation_tool_history(d):
+    recs = []
+    for r in load(d, "tool_pages"):
+        o = obj(r["body"])
+        if o is not None and as_int(o.get("id")) is not None:
+            recs.append(dict(r, o=o, k=as_int(o["id"]),
+                             t=(text(o.get("type")), text(o.get("name")), as_int(o.get("wp_id")),
+                                integral(o.get("min")), integral(o.get("max")), integral(o.get("semester")))))
+    kept = changes(recs, lambda r: r["k"], lambda r: (r["fetched_at"], r["body"]), lambda r: r["t"])
+    return [(r["k"], r["fetched_at"]) + r["t"] for r in kept]

@@ -82,6 +82,7 @@ MORE = [
     ("plan_cross_system_check", monitoring.plan_cross_system_check, ()),
     ("discipline_status_durations", analysis.discipline_status_durations, ()),
     ("plan_discipline_changes", analysis.plan_discipline_changes, ()),
+    ("stg_evaluation_tool_history", staging.stg_evaluation_tool_history, ()),
 ]
 
 

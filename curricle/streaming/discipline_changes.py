@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import responses as R
-from ..plans.core import build_discipline_history
+from ..plans.core import discipline_history
 from ..session import scratch_path
 from ..sources.landing import landing_stream_path, stream_landing
 from .common import DEFAULT_BUCKETS, bucket_of, overwrite_partitions, touched_buckets
@@ -31,20 +31,29 @@ def _discipline_ids(records: DataFrame) -> DataFrame:
 
 def discipline_changes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staged_path: str,
                              history_path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    staged = batch.withColumn("batch_id", F.lit(batch_id)).withColumn("poll_date", R.poll_date())
-    if staged.isEmpty():
-        return
-    overwrite_partitions(staged, staged_path, ["poll_date", "batch_id"])
-    all_rows = spark.read.parquet(staged_path)
-    new_records = R.plan_records(batch).withColumn("poll_date", R.poll_date())
-    same_day = (R.plan_records(all_rows.drop("batch_id").drop("poll_date")).withColumn("poll_date", R.poll_date())
-                .join(new_records.select("plan_id", "poll_date").distinct(), ["plan_id", "poll_date"], "left_semi"))
+    """Process one micro-batch of landed plan list rows.
+
+    Records are parsed once and staged typed by poll date; the recompute reads
+    typed records and only re-reads their list texts.
+    """
+    records = (R.plan_records(batch).withColumn("poll_date", R.poll_date())
+               .withColumn("batch_id", F.lit(batch_id))).persist()
+    try:
+        if records.isEmpty():
+            return
+        overwrite_partitions(records, staged_path, ["poll_date", "batch_id"])
+    finally:
+        records.unpersist()
+    staged = spark.read.parquet(staged_path)
+    new_records = staged.where(F.col("batch_id") == batch_id)
+    same_day = staged.join(new_records.select("plan_id", "poll_date").distinct(), ["plan_id", "poll_date"],
+                           "left_semi")
     affected = (_discipline_ids(new_records).unionByName(_discipline_ids(same_day))
                 .select(bucket_of("discipline_id", n_buckets).alias("bucket")))
     buckets = touched_buckets(affected)
     if not buckets:
         return
-    history = (build_discipline_history(all_rows.drop("batch_id", "poll_date"))
+    history = (discipline_history(staged.drop("batch_id", "poll_date"))
                .withColumn("bucket", bucket_of("discipline_id", n_buckets))
                .where(F.col("bucket").isin(buckets)))
     overwrite_partitions(history, history_path, ["bucket"])

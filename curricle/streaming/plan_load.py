@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.staging import build_plan_detail_history
+from ..plans import responses as R
+from ..plans.staging import plan_detail_history
 from ..session import scratch_path
 from ..sources.landing import landing_stream_path, stream_landing
 from .common import DEFAULT_BUCKETS, bucket_of, overwrite_partitions, touched_buckets
@@ -23,18 +24,24 @@ HISTORY_COLUMNS = ["plan_id", "update_ts", "isu_id", "status", "labor", "dir_lis
 
 def plan_load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staged_path: str, history_path: str,
                     n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Process one micro-batch of landed plan_details rows."""
-    staged = (batch.where(F.col("plan_id").isNotNull())
-                   .withColumn("bucket", bucket_of("plan_id", n_buckets))
-                   .withColumn("batch_id", F.lit(batch_id)))
-    buckets = touched_buckets(staged)
-    if not buckets:
-        return
-    overwrite_partitions(staged, staged_path, ["bucket", "batch_id"])
-    rows = spark.read.parquet(staged_path).where(F.col("bucket").isin(buckets)).drop("batch_id")
-    # History is recomputed from raw rows; replayed rows are exact repeats and
-    # never count as changes.
-    history = build_plan_detail_history(rows.drop("bucket")).withColumn("bucket", bucket_of("plan_id", n_buckets))
+    """Process one micro-batch of landed plan_details rows.
+
+    Usable responses are parsed once here and staged typed; recomputing a
+    bucket reads typed rows and parses no JSON.
+    """
+    staged = (R.plan_details_usable(batch)
+              .withColumn("bucket", bucket_of("plan_id", n_buckets))
+              .withColumn("batch_id", F.lit(batch_id))).persist()
+    try:
+        buckets = touched_buckets(staged)
+        if not buckets:
+            return
+        overwrite_partitions(staged, staged_path, ["bucket", "batch_id"])
+    finally:
+        staged.unpersist()
+    rows = spark.read.parquet(staged_path).where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+    # Replayed rows are exact repeats and never count as changes.
+    history = plan_detail_history(rows).withColumn("bucket", bucket_of("plan_id", n_buckets))
     overwrite_partitions(history, history_path, ["bucket"])
 
 

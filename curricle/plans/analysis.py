@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..functions import times as T
 from ..operators.latest import latest_per_key, rows_at_latest
 from ..session import checkpoint_root
 from . import core as K
@@ -127,8 +128,8 @@ def build_status_durations(pages: DataFrame) -> DataFrame:
     iv = K.build_discipline_intervals(pages)
     last_poll = pages.agg(F.max("fetched_at")).scalar()
     j = iv.withColumn("_end", last_poll)
-    days = (F.unix_micros(F.coalesce(F.col("valid_to"), F.col("_end")).cast("timestamp"))
-            - F.unix_micros(F.col("valid_from").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    days = T.micros_between("valid_from", F.coalesce(F.col("valid_to"), F.col("_end"))) / F.lit(
+        float(T.MICROS_PER_DAY))
     return j.groupBy("discipline_id", "status").agg(F.sum(days).alias("days"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..functions import json as J
+from ..functions import times as T
 from ..operators.changes import keep_changes
 from ..operators.intervals import as_of, validity_intervals
 from ..operators.latest import latest_per_key
@@ -110,7 +111,7 @@ def build_scd0_disciplines(pages: DataFrame) -> DataFrame:
 
 
 def scd0_from(records: DataFrame) -> DataFrame:
-    e = entries_from(records).withColumn("_neg_ts", -F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    e = entries_from(records).withColumn("_neg_ts", -T.micros_since_epoch("fetched_at"))
     first = latest_per_key(e, ["discipline_id", "direction_id"], ["_neg_ts", "status", "title"], ["fetched_at"])
     return first.select("discipline_id", "direction_id", F.col("fetched_at").alias("first_seen"),
                         "status", "title")

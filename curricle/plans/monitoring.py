@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..functions import times as T
 from ..schemas import KEYED_TABLES, LANDING_TABLES, PAGED_TABLES
 from . import core as K
 from . import responses as R
 from . import staging as S
 
-HOUR_MICROS = 3_600_000_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -46,12 +46,11 @@ def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landing table and poll date: rows, rows landing more than an hour
     after their fetch, and the largest delay in hours."""
     rows = _union([_times(spark, landing_dir, t) for t in LANDING_TABLES])
-    delay = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-             - F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    delay = T.micros_between("fetched_at", "landed_at")
     return (rows.groupBy("source", R.poll_date().alias("poll_date"))
                 .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                     F.count_if(delay > F.lit(HOUR_MICROS)).cast("bigint").alias("late"),
-                     (F.max(delay) / F.lit(float(HOUR_MICROS))).alias("max_delay_hours")))
+                     F.count_if(delay > F.lit(T.MICROS_PER_HOUR)).cast("bigint").alias("late"),
+                     (F.max(delay) / F.lit(float(T.MICROS_PER_HOUR))).alias("max_delay_hours")))
 
 
 def _paged_ids(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
@@ -187,7 +186,7 @@ def direction_title_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Directions whose title changed for the same intake year."""
     occ = (K.direction_occurrences(R.landing(spark, landing_dir, "plan_pages"))
             .where(F.col("direction_id").isNotNull() & F.col("selection_year").isNotNull()))
-    neg = -F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    neg = -T.micros_since_epoch("fetched_at")
     agg = occ.groupBy("direction_id", "selection_year").agg(
         (F.count_distinct("direction_title") + F.max(F.col("direction_title").isNull().cast("int")))
         .cast("bigint").alias("n_titles"),

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import times as T
 from ..operators.latest import latest_per_key
 from ..session import scratch_path
 from ..sources.landing import landing_stream_path, stream_landing
@@ -28,13 +29,14 @@ def health_counts(streams: dict[str, DataFrame], lateness: str = LATENESS) -> Da
     """Streaming aggregate of requests and failures per source and fetch hour."""
     rows = reduce(lambda a, b: a.unionByName(b), [
         df.select(F.lit(name).alias("source"), "fetched_at", "http_status") for name, df in streams.items()])
-    # Watermarks need TIMESTAMP; with the session in UTC the wall time is unchanged.
-    rows = rows.withColumn("_t", F.col("fetched_at").cast("timestamp"))
+    # Watermarks and windows need TIMESTAMP: the UTC wall time becomes its
+    # exact instant, so hour windows are UTC hours whatever the session zone.
+    rows = rows.withColumn("_t", T.to_instant("fetched_at"))
     return (rows.withWatermark("_t", lateness)
                 .groupBy("source", F.window("_t", "1 hour").alias("w"))
                 .agg(F.count(F.lit(1)).alias("requests"),
                      F.count_if(F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("failures"))
-                .select("source", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                .select("source", T.from_instant(F.col("w.start")).alias("window_start"),
                         "requests", "failures"))
 
 

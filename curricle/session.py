@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall time (landing times are UTC without
-# zone), adaptive execution for runtime join choice, partition coalescing and
-# skew splitting, and Arrow for the few pandas steps.
+# Settings the jobs are tuned for: adaptive execution for runtime join choice,
+# partition coalescing and skew splitting; 64 MB scan splits because parsing
+# JSON bodies is CPU-bound; Arrow for the few pandas steps. (Results do not
+# depend on the session time zone; UTC only makes displayed instants match.)
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -72,8 +73,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, run-unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_paths_exist(path: str) -> bool:
-    """True when ``path`` is a local path that exists (used only for checks)."""
-    return os.path.exists(path.replace("file://", ""))

@@ -172,3 +172,16 @@ def test_level_ids_and_workload_rule(spark):
                                "q string, l int, p int")
     got = [tuple(r) for r in df.select(C.wrong_workload("q", "l"), C.level_id_for_period("p")).collect()]
     assert got == [(False, 2), (True, 2), (False, 1), (False, 1), (False, 3), (False, None)]
+
+
+def test_states_on_dates_end_of_day_rule(spark):
+    from datetime import date
+    from curricle.operators.intervals import states_on_dates
+    h = spark.createDataFrame([(1, ts(0), "A"), (1, ts(5), "B"), (1, ts(48), "C"), (2, ts(30), "X")],
+                              "k bigint, update_ts timestamp_ntz, s string")
+    iv = validity_intervals(h, ["k"], "update_ts")
+    days = spark.createDataFrame([(date(2024, 1, 1),), (date(2024, 1, 2),), (date(2024, 1, 3),),
+                                  (date(2024, 1, 5),)], "report_date date")
+    got = sorted((r.k, str(r.report_date), r.s) for r in states_on_dates(iv, ["k"], days).collect())
+    assert got == [(1, "2024-01-01", "B"), (1, "2024-01-02", "B"), (1, "2024-01-03", "C"), (1, "2024-01-05", "C"),
+                   (2, "2024-01-02", "X"), (2, "2024-01-03", "X"), (2, "2024-01-05", "X")]

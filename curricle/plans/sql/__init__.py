@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from importlib import resources
 
-FRAGMENTS = ("current_plans", "current_plan_records", "core_plan_discipline_links", "core_current_disciplines",
-             "dim_units")
+FRAGMENTS = ("current_usable_plan_details", "current_plans", "current_plan_records", "current_latest_disciplines",
+             "core_plan_history", "kpi_plan_changes", "core_plan_discipline_links", "core_current_disciplines",
+             "core_discipline_editor_links", "dim_units", "dim_editors", "stg_evaluation_tools")
 
 
 def _raw(name: str) -> str:

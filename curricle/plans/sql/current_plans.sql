@@ -1,14 +1,5 @@
--- (shared) current usable plan detail per plan: status 200, object body, greatest fetched_at then body.
-SELECT plan_id, fetched_at, body,
-       json_extract_string(body, '$.on_check') AS status,
-       CASE WHEN TRY_CAST(trim(json_extract_string(body, '$.laboriousness')) AS DECIMAL(38, 9))
-                 = floor(TRY_CAST(trim(json_extract_string(body, '$.laboriousness')) AS DECIMAL(38, 9)))
-            THEN TRY_CAST(TRY_CAST(trim(json_extract_string(body, '$.laboriousness')) AS DECIMAL(38, 9)) AS INTEGER)
-       END AS labor,
-       TRY_CAST(json_extract_string(body, '$.academic_plan_in_field_of_study[0].year') AS INTEGER) AS year,
-       json_extract_string(body, '$.academic_plan_in_field_of_study[0].qualification') AS qualification
-FROM (
+-- (shared) current usable plan detail per plan: greatest fetched_at, then greatest body.
+SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY fetched_at DESC, body DESC) AS rn
-    FROM plan_details
-    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    FROM ({current_usable_plan_details})
 ) WHERE rn = 1

@@ -733,14 +733,14 @@ def mart_office_report(d, year=2022, prefix="https://example.org/disciplines/"):
     out = []
     for pid, p in plans.items():
         if not links.get(pid):
-            out.append((pid, p["title"], None, None, None, None, None, None, None, None, 0, None))
+            out.append((pid, p["title"], None, None, None, None, None, 0, None, None, 0, None))
             continue
         for did in links[pid]:
             c = discs.get(did)
             m = markup.get(did)
             out.append((pid, p["title"], did, c[1] if c else None, c[2] if c else None,
                         units.get(c[5]) if c and c[5] is not None else None,
-                        STATUS_LABELS[c[4]] if c else None, (1 if c[3] is not None else 0) if c else None,
+                        STATUS_LABELS[c[4]] if c else None, 1 if c and c[3] is not None else 0,
                         m[4] if m else None, m[5] if m else None, eds.get(did, 0), prefix + str(did)))
     return out
 

@@ -44,6 +44,37 @@ def _checked(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df
 
 
+# Declared text limits of the dimensions (characters): faculty titles 100;
+# editor names, login and email 50; staff number 6.
+DIMENSION_LIMITS = {
+    "units": {"unit_title": 100},
+    "editors": {"username": 50, "first_name": 50, "last_name": 50, "email": 50, "isu_number": 6},
+}
+
+
+def conformance_report(units: DataFrame, editors: DataFrame) -> DataFrame:
+    """Dimension rows breaking a declared type or text limit, with the reason.
+
+    Rows are reported, not dropped, so downstream counts do not change.
+    """
+    from pyspark.sql import types as T
+    from ..operators.tables import conform
+    checks = [
+        ("units", units, "faculty_id", T.StructType([T.StructField("faculty_id", T.LongType()),
+                                                     T.StructField("unit_title", T.StringType())])),
+        ("editors", editors, "editor_id", T.StructType([T.StructField(c, T.LongType() if c == "editor_id"
+                                                                      else T.StringType())
+                                                        for c in ["editor_id", "username", "first_name",
+                                                                  "last_name", "email", "isu_number"]])),
+    ]
+    frames = []
+    for name, df, key, schema in checks:
+        _, rejected = conform(df, schema, DIMENSION_LIMITS[name])
+        frames.append(rejected.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_id"),
+                                      "reason"))
+    return frames[0].unionByName(frames[1])
+
+
 class Warehouse:
     """Writes tables under ``root/<layer>/<name>`` and logs what was written."""
 
@@ -115,6 +146,7 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) ->
     W.add_new("dds", "discipline_first_seen", K.scd0_from(records), ["discipline_id", "direction_id"])
     units = W.replace("dds", "units", K.build_dim_units(L["unit_programs"]), ["faculty_id"])
     editors = W.replace("dds", "editors", K.build_dim_editors(L["unit_programs"]), ["editor_id"])
+    W.replace("dds", "conformance", conformance_report(units, editors))
     W.replace("dds", "directions", K.dim_directions_from(pages), ["direction_id", "selection_year"])
     W.replace("dds", "plans", K.dim_plans_from(S.latest_descriptions_from(elements), units), ["isu_plan_id"])
     W.replace("dds", "states", dim_states(spark), ["code"])

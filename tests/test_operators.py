@@ -185,3 +185,13 @@ def test_states_on_dates_end_of_day_rule(spark):
     got = sorted((r.k, str(r.report_date), r.s) for r in states_on_dates(iv, ["k"], days).collect())
     assert got == [(1, "2024-01-01", "B"), (1, "2024-01-02", "B"), (1, "2024-01-03", "C"), (1, "2024-01-05", "C"),
                    (2, "2024-01-02", "X"), (2, "2024-01-03", "X"), (2, "2024-01-05", "X")]
+
+
+def test_conformance_report_flags_long_text(spark):
+    from curricle.plans.refresh import conformance_report
+    units = spark.createDataFrame([(1, "x" * 101), (2, "ok")], "faculty_id bigint, unit_title string")
+    editors = spark.createDataFrame([(7, "u", "f", "l", "e", "1234567"), (8, "u", "f", "l", None, None)],
+                                    "editor_id bigint, username string, first_name string, last_name string, "
+                                    "email string, isu_number string")
+    got = sorted(tuple(r) for r in conformance_report(units, editors).collect())
+    assert got == [("editors", 7, "length:isu_number"), ("units", 1, "length:unit_title")]

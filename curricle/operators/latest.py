@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,10 +48,9 @@ def rows_at_latest(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based rank.
 
-    ``orderBy().limit()`` becomes TakeOrderedAndProject: each task keeps only
-    its own top k, so no task or the driver ever holds more than k rows per task.
+    ``orderBy().limit()`` plans as TakeOrderedAndProject: every task keeps only
+    its own first k rows, so the final merge sees at most k rows per task. The
+    rank is then numbered over those k rows.
     """
     ranked = df.orderBy(*order).limit(k)
-    w_order = [o for o in order]
-    from pyspark.sql import Window
-    return ranked.withColumn(rank_col, F.row_number().over(Window.orderBy(*w_order)).cast("int"))
+    return ranked.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,9 +55,13 @@ def append_new(spark: SparkSession, candidates: DataFrame, path: str, keys: Sequ
         fresh = candidates.join(stored, keys, "left_anti")
     else:
         fresh = candidates
-    n = fresh.count()
-    if n:
-        append(fresh, path, partition_by)
+    fresh = fresh.persist()
+    try:
+        n = fresh.count()
+        if n:
+            append(fresh, path, partition_by)
+    finally:
+        fresh.unpersist()
     return n
 
 

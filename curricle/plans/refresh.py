@@ -98,8 +98,12 @@ class Warehouse:
         self.log.append((layer, name, "append_new", append_new(self.spark, df, self.path(layer, name), keys)))
 
     def add_all(self, layer: str, name: str, df: DataFrame) -> None:
-        append(df, self.path(layer, name))
-        self.log.append((layer, name, "append", df.count()))
+        df = df.persist()
+        try:
+            append(df, self.path(layer, name))
+            self.log.append((layer, name, "append", df.count()))
+        finally:
+            df.unpersist()
 
 
 def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:

@@ -126,8 +126,14 @@ def scd0_discipline_first_seen(spark: SparkSession, landing_dir: str) -> DataFra
 # ------------------------------------------------------------------ current plan listings
 
 def current_plan_records(pages: DataFrame) -> DataFrame:
-    """Each plan's current plan list record (greatest fetched_at, ties by body)."""
-    return current_records_from(R.plan_records(pages))
+    """Each plan's current plan list record (greatest fetched_at, ties by body).
+
+    The winner is chosen on (plan, fetch time, body); list texts are then
+    taken from the winners only.
+    """
+    ids = R.plan_records(pages).select("plan_id", "fetched_at", "body")
+    winners = latest_per_key(ids, ["plan_id"], ["fetched_at", "body"], [])
+    return R.with_plan_lists(winners)
 
 
 def current_records_from(records: DataFrame) -> DataFrame:
@@ -135,12 +141,15 @@ def current_records_from(records: DataFrame) -> DataFrame:
 
 
 def build_plan_discipline_links(pages: DataFrame) -> DataFrame:
-    return links_from(R.plan_records(pages))
+    return _links(current_plan_records(pages))
 
 
 def links_from(records: DataFrame) -> DataFrame:
     """Current plan-discipline bridge from parsed plan list records."""
-    cur = current_records_from(records)
+    return _links(current_records_from(records))
+
+
+def _links(cur: DataFrame) -> DataFrame:
     return (cur.select("plan_id", R.discipline_elements())
                .select("plan_id", J.get("_e", "$.id", "bigint").alias("discipline_id"))
                .where(F.col("discipline_id").isNotNull()).distinct())

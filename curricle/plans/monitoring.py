@@ -81,29 +81,36 @@ def page_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
         ((F.col("pages_seen") == expected) & (F.col("distinct_ids") == F.col("reported"))).alias("complete"))
 
 
-def _keyed_content(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    df = R.landing(spark, landing_dir, table).withColumn("_v", J.parse("body"))
+def _repeated_key_rows(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """(source, poll_date, key_id, content) for rows whose key repeats on a
+    poll date. Keys are counted first -- keyed feeds need no JSON for that --
+    and only rows of repeated keys are canonicalised for comparison."""
+    df = R.landing(spark, landing_dir, table)
     if table in KEYED_TABLES:
-        key = F.col(KEYED_TABLES[table])
-        content = F.to_json(F.struct(F.col("http_status").alias("s"), J.canonical("_v").alias("b")))
-        ok = F.col("_v").isNotNull()
+        keyed = df.select(R.poll_date().alias("poll_date"), F.col(KEYED_TABLES[table]).alias("key_id"),
+                          "http_status", "body")
     else:
-        key = J.get("_v", "$.id", "bigint")
-        content = J.canonical("_v")
-        ok = J.is_object("body", "_v")
-    return (df.where(ok).select(F.lit(table).alias("source"), R.poll_date().alias("poll_date"),
-                                key.alias("key_id"), content.alias("_c"))
-              .where(F.col("key_id").isNotNull()))
+        keyed = (df.select(R.poll_date().alias("poll_date"), "body")
+                   .withColumn("_v", J.parse("body"))
+                   .where(J.is_object("body", "_v"))
+                   .select("poll_date", J.get("_v", "$.id", "bigint").alias("key_id"),
+                           F.lit(None).cast("int").alias("http_status"), "body"))
+    keyed = keyed.where(F.col("key_id").isNotNull())
+    repeated = (keyed.groupBy("poll_date", "key_id").agg(F.count(F.lit(1)).alias("_n"))
+                     .where(F.col("_n") > 1).select("poll_date", "key_id"))
+    rows = keyed.join(repeated, ["poll_date", "key_id"], "left_semi").withColumn("_v", J.parse("body"))
+    if table in KEYED_TABLES:
+        rows = rows.where(F.col("_v").isNotNull())
+    content = F.to_json(F.struct(F.col("http_status").alias("s"), J.canonical("_v").alias("b")))
+    return rows.select(F.lit(table).alias("source"), "poll_date", "key_id", content.alias("_c"))
 
 
 def duplicate_key_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Keys seen on more than one row of a feed on one poll date, with the
     number of distinct contents (parsed JSON, plus status for keyed feeds)."""
-    rows = _union([_keyed_content(spark, landing_dir, t) for t in
+    rows = _union([_repeated_key_rows(spark, landing_dir, t) for t in
                    ("plan_pages", "plan_details", "discipline_details", "tool_pages")])
-    # Contents are compared exactly; rows are first reduced to distinct
-    # (key, content) pairs map-side, so a key repeated many times ships once per content.
-    per_content = (rows.groupBy("source", "poll_date", "key_id", "_c").agg(F.count(F.lit(1)).alias("_n")))
+    per_content = rows.groupBy("source", "poll_date", "key_id", "_c").agg(F.count(F.lit(1)).alias("_n"))
     return (per_content.groupBy("source", "poll_date", "key_id")
                        .agg(F.sum("_n").cast("bigint").alias("n_rows"),
                             F.count(F.lit(1)).cast("bigint").alias("n_variants"))

@@ -48,6 +48,14 @@ def plan_pages_parsed(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_plan_lists(df: DataFrame) -> DataFrame:
+    """Adds the direction and discipline lists of a plan list ``body`` as canonical JSON text."""
+    return (_parsed(df)
+            .withColumn("dir_list", J.text_at("_v", "$.academic_plan_in_field_of_study"))
+            .withColumn("disc_list", J.text_at("_v", "$.wp_in_academic_plan"))
+            .drop("_v", "_obj"))
+
+
 def plan_records(pages: DataFrame) -> DataFrame:
     """Parsed plan list records with a non-null plan id."""
     return plan_pages_parsed(pages).where(F.col("plan_id").isNotNull())
@@ -121,6 +129,10 @@ def current_plans_from(usable: DataFrame) -> DataFrame:
 def discipline_details_usable(details: DataFrame, with_nested: bool = True) -> DataFrame:
     """discipline_details responses with status 200 and an object body, typed."""
     p = _parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+    return _discipline_typed(p, with_nested)
+
+
+def _discipline_typed(p: DataFrame, with_nested: bool) -> DataFrame:
     cols = [
         "discipline_id", "fetched_at", "body",
         J.scalar_text("_v", "$.discipline_code").alias("discipline_code_text"),
@@ -143,8 +155,16 @@ def discipline_details_usable(details: DataFrame, with_nested: bool = True) -> D
 
 
 def latest_disciplines(details: DataFrame, with_nested: bool = False) -> DataFrame:
-    """Per requested discipline_id, its latest usable response (ties: body text)."""
-    return latest_disciplines_from(discipline_details_usable(details, with_nested))
+    """Per requested discipline_id, its latest usable response (ties: body text).
+
+    The winner is chosen on (fetch time, body) alone; typed fields and nested
+    JSON texts are then extracted from the winners only.
+    """
+    from ..operators.latest import latest_per_key
+    ok = (_parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+          .select("discipline_id", "fetched_at", "body"))
+    winners = latest_per_key(ok, ["discipline_id"], ["fetched_at", "body"], [])
+    return _discipline_typed(_parsed(winners), with_nested).drop("body")
 
 
 def latest_disciplines_from(usable: DataFrame) -> DataFrame:

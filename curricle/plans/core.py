@@ -61,8 +61,19 @@ def discipline_entries(pages: DataFrame) -> DataFrame:
 
 def entries_from(records: DataFrame) -> DataFrame:
     """``discipline_entries`` from parsed plan list records."""
+    return pairs_from_winners(daily_winners(records))
+
+
+def daily_winners(records: DataFrame) -> DataFrame:
+    """Each plan's winning record per poll date (greatest fetched_at, then body):
+    plan_id, poll_date, fetched_at and the two list texts."""
     records = records.withColumn("poll_date", R.poll_date())
-    daily = latest_per_key(records, ["plan_id", "poll_date"], ["fetched_at", "body"], ["dir_list", "disc_list"])
+    return latest_per_key(records, ["plan_id", "poll_date"], ["fetched_at", "body"],
+                          ["dir_list", "disc_list"]).drop("body")
+
+
+def pairs_from_winners(daily: DataFrame) -> DataFrame:
+    """Every discipline of a winning record paired with every direction of it."""
     discs = daily.select("plan_id", "poll_date", "fetched_at", "dir_list", R.discipline_elements())
     pairs = discs.select("plan_id", "poll_date", "fetched_at", *R.discipline_fields(), R.direction_elements())
     return (pairs.select("plan_id", "poll_date", "fetched_at", "discipline_id", "discipline_code_text", "title",
@@ -76,7 +87,12 @@ def build_discipline_history(pages: DataFrame) -> DataFrame:
 
 def discipline_history(records: DataFrame) -> DataFrame:
     """Discipline-in-direction history from parsed plan list records."""
-    entries = entries_from(records)
+    return history_from_winners(daily_winners(records))
+
+
+def history_from_winners(daily: DataFrame) -> DataFrame:
+    """Discipline-in-direction history from each plan's winning record per poll date."""
+    entries = pairs_from_winners(daily)
     keys = ["discipline_id", "direction_id"]
     # One entry per key and poll date: greatest (status, description), nulls lowest.
     per_day = latest_per_key(entries, keys + ["poll_date"], ["status", "description"],

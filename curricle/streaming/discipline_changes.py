@@ -1,11 +1,18 @@
 """Discipline status and description changes from the streamed plan list.
 
-Each micro-batch stages its landed plan list rows (idempotent per batch id),
-finds the discipline buckets it can affect -- disciplines of its records and
-of older records of the same plan and poll date that it may supersede -- and
-recomputes the history of those buckets from all staged records, replacing
-only those output partitions. Late rows are placed by fetch time and no
-version is stored twice.
+State kept between micro-batches, all under the job's staging folder:
+
+- ``records``: every parsed plan list record, partitioned by plan bucket and
+  micro-batch id (a replayed batch rewrites its own partitions);
+- ``winners``: each plan's winning record per poll date, without bodies,
+  partitioned by plan bucket.
+
+A micro-batch stages its records, recomputes the winners of the plan buckets
+it touched from their staged records only, and marks the discipline buckets
+of the old and new winners of the (plan, poll date) pairs it touched. The
+history of those discipline buckets is rebuilt from the compact winners table
+and replaces just those output partitions. Late rows are placed by fetch
+time, and no version is stored twice.
 """
 
 from __future__ import annotations
@@ -14,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import responses as R
-from ..plans.core import discipline_history
+from ..operators.tables import table_exists
+from ..plans.core import daily_winners, history_from_winners
 from ..session import scratch_path
 from ..sources.landing import landing_stream_path, stream_landing
 from .common import DEFAULT_BUCKETS, bucket_of, overwrite_partitions, touched_buckets
@@ -23,39 +31,44 @@ HISTORY_COLUMNS = ["discipline_id", "direction_id", "update_ts", "direction_isu_
                    "status", "description"]
 
 
-def _discipline_ids(records: DataFrame) -> DataFrame:
-    return (records.select(R.discipline_elements())
-                   .select(F.try_variant_get("_e", "$.id", "bigint").alias("discipline_id"))
-                   .where(F.col("discipline_id").isNotNull()))
+def _discipline_buckets(winners: DataFrame, n_buckets: int) -> DataFrame:
+    return (winners.select(R.discipline_elements())
+                   .select(bucket_of(F.try_variant_get("_e", "$.id", "bigint"), n_buckets).alias("bucket"))
+                   .where(F.col("bucket").isNotNull()))
 
 
 def discipline_changes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staged_path: str,
                              history_path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Process one micro-batch of landed plan list rows.
-
-    Records are parsed once and staged typed by poll date; the recompute reads
-    typed records and only re-reads their list texts.
-    """
-    records = (R.plan_records(batch).withColumn("poll_date", R.poll_date())
+    """Process one micro-batch of landed plan list rows."""
+    records_path, winners_path = f"{staged_path}/records", f"{staged_path}/winners"
+    records = (R.plan_records(batch)
+               .withColumn("plan_bucket", bucket_of("plan_id", n_buckets))
                .withColumn("batch_id", F.lit(batch_id))).persist()
     try:
-        if records.isEmpty():
+        plan_buckets = touched_buckets(records, "plan_bucket")
+        if not plan_buckets:
             return
-        overwrite_partitions(records, staged_path, ["poll_date", "batch_id"])
+        overwrite_partitions(records, records_path, ["plan_bucket", "batch_id"])
+        touched = records.select("plan_id", R.poll_date().alias("poll_date")).distinct()
+        staged = (spark.read.parquet(records_path).where(F.col("plan_bucket").isin(plan_buckets))
+                  .drop("plan_bucket", "batch_id"))
+        new_winners = daily_winners(staged).withColumn("plan_bucket", bucket_of("plan_id", n_buckets))
+        marks = _discipline_buckets(new_winners.join(touched, ["plan_id", "poll_date"], "left_semi"), n_buckets)
+        if table_exists(spark, winners_path):
+            old = (spark.read.parquet(winners_path).where(F.col("plan_bucket").isin(plan_buckets))
+                   .join(touched, ["plan_id", "poll_date"], "left_semi"))
+            marks = marks.unionByName(_discipline_buckets(old, n_buckets))
+        # Buckets are collected before the winners are rewritten.
+        disc_buckets = touched_buckets(marks)
+        overwrite_partitions(new_winners, winners_path, ["plan_bucket"])
     finally:
         records.unpersist()
-    staged = spark.read.parquet(staged_path)
-    new_records = staged.where(F.col("batch_id") == batch_id)
-    same_day = staged.join(new_records.select("plan_id", "poll_date").distinct(), ["plan_id", "poll_date"],
-                           "left_semi")
-    affected = (_discipline_ids(new_records).unionByName(_discipline_ids(same_day))
-                .select(bucket_of("discipline_id", n_buckets).alias("bucket")))
-    buckets = touched_buckets(affected)
-    if not buckets:
+    if not disc_buckets:
         return
-    history = (discipline_history(staged.drop("batch_id", "poll_date"))
+    winners = spark.read.parquet(winners_path).drop("plan_bucket")
+    history = (history_from_winners(winners)
                .withColumn("bucket", bucket_of("discipline_id", n_buckets))
-               .where(F.col("bucket").isin(buckets)))
+               .where(F.col("bucket").isin(disc_buckets)))
     overwrite_partitions(history, history_path, ["bucket"])
 
 

@@ -163,3 +163,32 @@ def plan_discipline_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Disciplines added to or removed from each plan between consecutive
     stored plan list versions."""
     return build_plan_discipline_changes(R.landing(spark, landing_dir, "plan_pages"))
+
+
+def _item_ids(text_col: str):
+    arr = F.transform(J.elements(J.parse(text_col), "$"), lambda e: F.try_variant_get(e, "$.id", "bigint"))
+    return F.coalesce(F.array_distinct(F.filter(arr, lambda x: x.isNotNull())), F.array().cast("array<bigint>"))
+
+
+def build_markup_item_changes(details: DataFrame) -> DataFrame:
+    h = S.build_markup_history(details).select("discipline_id", "update_ts", "prerequisites", "outcomes")
+    w = Window.partitionBy("discipline_id").orderBy("update_ts")
+    x = (h.select("discipline_id", "update_ts", _item_ids("prerequisites").alias("_p"),
+                  _item_ids("outcomes").alias("_o"))
+          .withColumn("_pp", F.lag("_p").over(w)).withColumn("_po", F.lag("_o").over(w))
+          .where(F.col("_pp").isNotNull()))
+    parts = []
+    for name, new, old in (("prerequisites", "_p", "_pp"), ("outcomes", "_o", "_po")):
+        for change, a, b in (("added", new, old), ("removed", old, new)):
+            parts.append(x.select("discipline_id", F.col("update_ts").alias("changed_at"), F.lit(name).alias("list"),
+                                  F.explode(F.array_except(a, b)).alias("item_id"), F.lit(change).alias("change")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def markup_item_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Prerequisite and outcome items added to or removed from each
+    discipline's markup between consecutive stored markup versions."""
+    return build_markup_item_changes(R.landing(spark, landing_dir, "discipline_details"))

@@ -216,3 +216,17 @@ def plan_cross_system_check(spark: SparkSession, landing_dir: str) -> DataFrame:
                     (F.col("year") == F.col("_year")).alias("year_equal"),
                     (F.col("training_period") == F.col("_period")).alias("period_equal"),
                     (F.col("title") == F.col("_title")).alias("title_equal"))
+
+
+def faculty_title_variants(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed spelling of each faculty's title with its row count and
+    share, and whether the faculty dimension chose it (the most frequent
+    spelling, ties to the smallest)."""
+    units = R.landing(spark, landing_dir, "unit_programs")
+    counts = units.groupBy("faculty_id", "faculty_title").agg(F.count(F.lit(1)).alias("n_rows"))
+    chosen = K.build_dim_units(units)
+    w_total = counts.groupBy("faculty_id").agg(F.sum("n_rows").alias("_total"))
+    return (counts.join(w_total, "faculty_id").join(chosen, "faculty_id")
+                  .select("faculty_id", "faculty_title", F.col("n_rows").cast("bigint"),
+                          (F.col("n_rows") / F.col("_total")).cast("double").alias("share"),
+                          (F.col("faculty_title") == F.col("unit_title")).alias("chosen")))

@@ -1034,3 +1034,30 @@ def stg_evaluation_tool_history(d):
                                 integral(o.get("min")), integral(o.get("max")), integral(o.get("semester")))))
     kept = changes(recs, lambda r: r["k"], lambda r: (r["fetched_at"], r["body"]), lambda r: r["t"])
     return [(r["k"], r["fetched_at"]) + r["t"] for r in kept]
+
+
+def _item_set(j):
+    return {as_int(e.get("id")) for e in _elements(json.loads(j.t) if j.t else None)} - {None}
+
+
+def markup_item_changes(d):
+    h = defaultdict(list)
+    for did, ts, _, _, pre, out in stg_discipline_markup(d):
+        h[did].append((ts, _item_set(pre), _item_set(out)))
+    rows = []
+    for did, vs in h.items():
+        vs.sort(key=lambda v: v[0])
+        for (_, op, oo), (ts, np_, no) in zip(vs, vs[1:]):
+            for name, new, old in (("prerequisites", np_, op), ("outcomes", no, oo)):
+                rows += [(did, ts, name, x, "added") for x in new - old]
+                rows += [(did, ts, name, x, "removed") for x in old - new]
+    return rows
+
+
+def faculty_title_variants(d):
+    c = Counter((r["faculty_id"], r["faculty_title"]) for r in load(d, "unit_programs"))
+    total = Counter()
+    for (fid, _), n in c.items():
+        total[fid] += n
+    chosen = dict(dim_units(d))
+    return [(fid, t, n, n / total[fid], t == chosen[fid]) for (fid, t), n in c.items()]

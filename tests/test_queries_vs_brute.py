@@ -83,6 +83,8 @@ MORE = [
     ("discipline_status_durations", analysis.discipline_status_durations, ()),
     ("plan_discipline_changes", analysis.plan_discipline_changes, ()),
     ("stg_evaluation_tool_history", staging.stg_evaluation_tool_history, ()),
+    ("markup_item_changes", analysis.markup_item_changes, ()),
+    ("faculty_title_variants", monitoring.faculty_title_variants, ()),
 ]
 
 

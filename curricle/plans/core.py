@@ -18,10 +18,10 @@ from . import staging as S
 # ------------------------------------------------------------------ plans
 
 def build_plan_history(details: DataFrame) -> DataFrame:
-    return plan_history(R.plan_details_usable(details))
+    return plan_history_from(R.plan_details_usable(details))
 
 
-def plan_history(usable: DataFrame) -> DataFrame:
+def plan_history_from(usable: DataFrame) -> DataFrame:
     """Plan history from typed usable plan detail responses."""
     kept = keep_changes(usable, ["plan_id"], ["fetched_at", "body"], ["status", "labor"], bucket=R.poll_date())
     return kept.select("plan_id", F.col("fetched_at").alias("update_ts"), "isu_id", "status", "labor",
@@ -82,10 +82,10 @@ def pairs_from_winners(daily: DataFrame) -> DataFrame:
 
 
 def build_discipline_history(pages: DataFrame) -> DataFrame:
-    return discipline_history(R.plan_records(pages))
+    return discipline_history_from(R.plan_records(pages))
 
 
-def discipline_history(records: DataFrame) -> DataFrame:
+def discipline_history_from(records: DataFrame) -> DataFrame:
     """Discipline-in-direction history from parsed plan list records."""
     return history_from_winners(daily_winners(records))
 

@@ -121,9 +121,9 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) ->
     elements = W.replace("typed", "plan_descriptions", R.plan_description_elements(L["plan_descriptions"]))
 
     # 2. stage
-    W.add_new("stg", "plan_disciplines", S.plan_list_history(records), ["plan_id", "update_ts"])
-    W.add_new("stg", "plan_details", S.plan_detail_history(details), ["plan_id", "update_ts"])
-    W.add_new("stg", "discipline_markup", S.markup_history(disc_usable), ["discipline_id", "update_ts"])
+    W.add_new("stg", "plan_disciplines", S.plan_list_history_from(records), ["plan_id", "update_ts"])
+    W.add_new("stg", "plan_details", S.plan_detail_history_from(details), ["plan_id", "update_ts"])
+    W.add_new("stg", "discipline_markup", S.markup_history_from(disc_usable), ["discipline_id", "update_ts"])
     W.add_new("stg", "year_disciplines_history", S.build_year_listing_history(L["year_programs"], "2023/2024"),
               ["plan_id", "academic_year", "first_seen"])
     W.add_all("stg", "year_disciplines", S.build_year_disciplines(L["year_programs"], "2022/2023"))
@@ -144,8 +144,8 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) ->
     W.replace("stg", "plan_blocks", S.plan_blocks_from(S.latest_descriptions_from(elements)))
 
     # 3. core and dimensions
-    W.add_new("dds", "plan_history", K.plan_history(details), ["plan_id", "update_ts"])
-    W.add_new("dds", "discipline_history", K.discipline_history(records),
+    W.add_new("dds", "plan_history", K.plan_history_from(details), ["plan_id", "update_ts"])
+    W.add_new("dds", "discipline_history", K.discipline_history_from(records),
               ["discipline_id", "direction_id", "update_ts"])
     W.add_new("dds", "discipline_first_seen", K.scd0_from(records), ["discipline_id", "direction_id"])
     units = W.replace("dds", "units", K.build_dim_units(L["unit_programs"]), ["faculty_id"])

@@ -28,10 +28,10 @@ def _latest_poll_rows(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ plan list
 
 def build_plan_list_history(pages: DataFrame) -> DataFrame:
-    return plan_list_history(R.plan_records(pages))
+    return plan_list_history_from(R.plan_records(pages))
 
 
-def plan_list_history(records: DataFrame) -> DataFrame:
+def plan_list_history_from(records: DataFrame) -> DataFrame:
     """Plan list history from parsed plan list records (``responses.plan_records``)."""
     kept = keep_changes(records, ["plan_id"], ["fetched_at", "body"], ["dir_list", "disc_list"],
                         bucket=R.poll_date())
@@ -65,10 +65,10 @@ def stg_unit_disciplines(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ plan detail
 
 def build_plan_detail_history(details: DataFrame) -> DataFrame:
-    return plan_detail_history(R.plan_details_usable(details))
+    return plan_detail_history_from(R.plan_details_usable(details))
 
 
-def plan_detail_history(usable: DataFrame) -> DataFrame:
+def plan_detail_history_from(usable: DataFrame) -> DataFrame:
     """Plan detail history from typed usable responses (``responses.plan_details_usable``)."""
     kept = keep_changes(usable, ["plan_id"], ["fetched_at", "body"], ["status", "labor", "dir_list"],
                         bucket=R.poll_date())
@@ -85,10 +85,10 @@ def stg_plan_details(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ markup
 
 def build_markup_history(details: DataFrame) -> DataFrame:
-    return markup_history(R.discipline_details_usable(details, with_nested=False))
+    return markup_history_from(R.discipline_details_usable(details, with_nested=False))
 
 
-def markup_history(usable: DataFrame) -> DataFrame:
+def markup_history_from(usable: DataFrame) -> DataFrame:
     """Markup history from typed usable discipline responses."""
     kept = keep_changes(usable, ["discipline_id"], ["fetched_at", "body"], ["prerequisites", "outcomes"],
                         bucket=R.poll_date())
@@ -179,7 +179,7 @@ def build_evaluation_tools(tools: DataFrame) -> DataFrame:
 TOOL_FIELDS = ["tool_type", "name", "discipline_id", "min_points", "max_points", "semester"]
 
 
-def tool_history(records: DataFrame) -> DataFrame:
+def tool_history_from(records: DataFrame) -> DataFrame:
     """Tool change history from parsed tool records (``responses.tool_records``)."""
     kept = keep_changes(records, ["tool_id"], ["fetched_at", "body"], TOOL_FIELDS, bucket=R.poll_date())
     return kept.select("tool_id", F.col("fetched_at").alias("update_ts"), *TOOL_FIELDS)
@@ -190,7 +190,7 @@ def stg_evaluation_tool_history(spark: SparkSession, landing_dir: str) -> DataFr
     stored when its type, name, discipline, points or semester changed since
     its previous listing. Repeated listings in one poll add nothing; a tool
     missing from a poll keeps its last version."""
-    return tool_history(R.tool_records(R.landing(spark, landing_dir, "tool_pages")))
+    return tool_history_from(R.tool_records(R.landing(spark, landing_dir, "tool_pages")))
 
 
 def stg_evaluation_tools(spark: SparkSession, landing_dir: str) -> DataFrame:

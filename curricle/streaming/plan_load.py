@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import responses as R
-from ..plans.staging import plan_detail_history
+from ..plans.staging import plan_detail_history_from
 from ..session import scratch_path
 from ..sources.landing import landing_stream_path, stream_landing
 from .common import DEFAULT_BUCKETS, bucket_of, overwrite_partitions, touched_buckets
@@ -41,7 +41,7 @@ def plan_load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staged
         staged.unpersist()
     rows = spark.read.parquet(staged_path).where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
     # Replayed rows are exact repeats and never count as changes.
-    history = plan_detail_history(rows).withColumn("bucket", bucket_of("plan_id", n_buckets))
+    history = plan_detail_history_from(rows).withColumn("bucket", bucket_of("plan_id", n_buckets))
     overwrite_partitions(history, history_path, ["bucket"])
 
 

@@ -230,3 +230,30 @@ def faculty_title_variants(spark: SparkSession, landing_dir: str) -> DataFrame:
                   .select("faculty_id", "faculty_title", F.col("n_rows").cast("bigint"),
                           (F.col("n_rows") / F.col("_total")).cast("double").alias("share"),
                           (F.col("faculty_title") == F.col("unit_title")).alias("chosen")))
+
+
+def build_discipline_cross_check(pages: DataFrame, details: DataFrame, descs: DataFrame) -> DataFrame:
+    plans = R.current_plans(details).where(F.col("isu_id").isNotNull()).select("plan_id", "isu_id")
+    listed = K.build_plan_discipline_links(pages).withColumn("_in_list", F.lit(True))
+    blocks = (S.build_plan_blocks(descs).where(F.col("discipline_id").isNotNull())
+              .select(F.col("isu_plan_id").alias("isu_id"), "discipline_id").distinct()
+              .join(plans, "isu_id").select("plan_id", "discipline_id").withColumn("_in_blocks", F.lit(True)))
+    both = listed.join(blocks, ["plan_id", "discipline_id"], "full_outer")
+    per = both.groupBy("plan_id").agg(
+        F.count_if(F.col("_in_list")).alias("n_listed"), F.count_if(F.col("_in_blocks")).alias("n_in_blocks"),
+        F.count_if(F.col("_in_list") & F.col("_in_blocks")).alias("n_both"))
+    out = plans.join(per, "plan_id", "left").fillna(0, ["n_listed", "n_in_blocks", "n_both"])
+    union = F.col("n_listed") + F.col("n_in_blocks") - F.col("n_both")
+    return out.select("plan_id", F.col("isu_id").alias("isu_plan_id"),
+                      F.col("n_listed").cast("bigint"), F.col("n_in_blocks").cast("bigint"),
+                      F.col("n_both").cast("bigint"),
+                      F.try_divide(F.col("n_both").cast("double"), union.cast("double")).alias("jaccard"))
+
+
+def discipline_cross_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per current plan with a second-system id: disciplines in its current plan
+    list, in its second-system discipline blocks, in both, and their Jaccard
+    similarity (null when both are empty)."""
+    return build_discipline_cross_check(R.landing(spark, landing_dir, "plan_pages"),
+                                        R.landing(spark, landing_dir, "plan_details"),
+                                        R.landing(spark, landing_dir, "plan_descriptions"))

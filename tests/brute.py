@@ -1061,3 +1061,20 @@ def faculty_title_variants(d):
         total[fid] += n
     chosen = dict(dim_units(d))
     return [(fid, t, n, n / total[fid], t == chosen[fid]) for (fid, t), n in c.items()]
+
+
+def discipline_cross_check(d):
+    plans = {k: r["isu_id"] for k, r in current_plans(d).items() if r["isu_id"] is not None}
+    listed = defaultdict(set)
+    for pid, did in core_plan_discipline_links(d):
+        listed[pid].add(did)
+    blocks = defaultdict(set)
+    for isu, *_rest in stg_plan_blocks(d):
+        if _rest[4] is not None:
+            blocks[isu].add(_rest[4])
+    out = []
+    for pid, isu in plans.items():
+        a, b = listed.get(pid, set()), blocks.get(isu, set())
+        u = len(a | b)
+        out.append((pid, isu, len(a), len(b), len(a & b), len(a & b) / u if u else None))
+    return out

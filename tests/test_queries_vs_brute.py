@@ -85,6 +85,7 @@ MORE = [
     ("stg_evaluation_tool_history", staging.stg_evaluation_tool_history, ()),
     ("markup_item_changes", analysis.markup_item_changes, ()),
     ("faculty_title_variants", monitoring.faculty_title_variants, ()),
+    ("discipline_cross_check", monitoring.discipline_cross_check, ()),
 ]
 
 

@@ -167,3 +167,40 @@ def test_plan_without_disciplines_in_office_report(spark, land):
     )
     rows = marts.mart_office_report(spark, d, year=2022).collect()
     assert [(r.up_id, r.discipline_id, r.number_of_editors, r.link) for r in rows] == [(1, None, 0, None)]
+
+
+def test_quarantine_reasons_in_order(spark, land):
+    from curricle.plans import monitoring
+    d = land(plan_details=[detail_row(0, 1, plan_detail(1, "in_work", 240)),
+                           detail_row(0, 2, '{"detail":"Not found."}', status=404),
+                           detail_row(0, 3, None, status=500),
+                           detail_row(0, 4, None, status=200),
+                           detail_row(0, 5, '{"id": 5, "on_check": "in_wo'),
+                           detail_row(0, 6, '["not", "an", "object"]'),
+                           detail_row(0, 7, '{"on_check": "in_work"}')],
+             plan_pages=[page_row(0, "<html>bad gateway</html>")],
+             discipline_details=[detail_row(0, 9, discipline_body(9, None))],
+             tool_pages=[(at(0), at(0, 1), 1, 1, json.dumps({"id": 1, "type": "exam", "wp_id": 9}))],
+             plan_descriptions=[(at(0), at(0, 1), 11, 200, '{"result": []}'),
+                                (at(0), at(0, 1), 12, 401, '{"detail": "expired"}')])
+    got = sorted((r.source, r.key_id, r.reason) for r in monitoring.response_quarantine(spark, d).collect())
+    assert got == [("plan_descriptions", 11, "no_key"), ("plan_descriptions", 12, "http_error"),
+                   ("plan_details", 2, "http_error"), ("plan_details", 3, "http_error"),
+                   ("plan_details", 4, "null_body"), ("plan_details", 5, "bad_json"),
+                   ("plan_details", 6, "bad_json"), ("plan_details", 7, "no_key"),
+                   ("plan_pages", None, "bad_json")]
+
+
+def test_duplicate_contents_compare_parsed_json_and_status(spark, land):
+    from curricle.plans import monitoring
+    a = '{"id": 1, "on_check": "in_work", "laboriousness": 240}'
+    b = '{"laboriousness":240,"on_check":"in_work","id":1}'
+    d = land(plan_details=[detail_row(0, 1, a), detail_row(0, 1, a), detail_row(0, 1, b),
+                           detail_row(0, 2, a), detail_row(0, 2, a, status=502),
+                           detail_row(0, 3, a), detail_row(0, 3, "<html>")],
+             plan_pages=[page_row(0, listing(5, [], [])), page_row(0, listing(5, [], []))],
+             discipline_details=[detail_row(0, 9, discipline_body(9, None))],
+             tool_pages=[(at(0), at(0, 1), 1, 1, json.dumps({"id": 1}))])
+    got = sorted((r.source, r.key_id, r.n_rows, r.n_variants)
+                 for r in monitoring.duplicate_key_report(spark, d).collect())
+    assert got == [("plan_details", 1, 3, 1), ("plan_details", 2, 2, 2), ("plan_pages", 5, 2, 1)]

@@ -25,8 +25,9 @@ def jobs() -> dict:
         for name, fn in vars(mod).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "landing_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "landing_dir"] and all(
+                    p.default is not inspect.Parameter.empty for p in params[2:]):
                 out[name] = fn
     return out
 

@@ -78,3 +78,19 @@ def test_landed_rows_read_back_with_declared_schema(spark, tmp_dir):
                               Recorded(responses)), tmp_dir, "plan_details")
     back = read_landing(spark, tmp_dir, "plan_details").collect()
     assert [(r.plan_id, r.http_status) for r in back] == [(7, 200)]
+
+
+def test_paged_data_source_reads_every_page(spark, tmp_dir):
+    from curricle.sources.paged_source import PagedApiDataSource
+    records = [{"id": i, "wp_in_academic_plan": []} for i in range(1, 36)]
+    path = f"{tmp_dir}/responses.json"
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump({url: list(v) for url, v in _paged(records).items()}, f)
+    spark.dataSource.register(PagedApiDataSource)
+    df = (spark.read.format("paged_api").option("endpoint", "https://api.test/plans")
+          .option("pages_per_partition", "2").option("transport", "tests.recorded_api:recorded_transport")
+          .option("recorded_file", path).load())
+    rows = df.collect()
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted(json.loads(r.body)["id"] for r in rows) == list(range(1, 36))
+    assert {r.page_no for r in rows} == {1, 2, 3, 4}

@@ -77,3 +77,20 @@ def test_daily_refresh_rerun_appends_nothing(spark, data_root, tmp_dir):
     stored = spark.read.parquet(f"{tmp_dir}/dds/plan_history")
     assert stored.count() == core.core_plan_history(spark, d).count()
     assert first[("landing", "quarantine")] == len(brute.response_quarantine(d))
+
+
+def test_sliced_discipline_faculty_kpis_match_direct_counts(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    sliced = kpis.kpi_sliced(spark, d).where(F.col("slice") == "discipline_faculty").collect()
+    got = {(r.slice_value, r.kpi): (r.total, r.matching) for r in sliced}
+    titles = dict(brute.dim_units(d))
+    by_unit = defaultdict(lambda: [0, 0, 0])
+    for c in brute.core_current_disciplines(d):
+        k = titles.get(c[5]) if c[5] is not None else None
+        by_unit[k][0] += 1
+        by_unit[k][1] += c[3] is not None
+        by_unit[k][2] += c[4] == "AC"
+    assert len(got) == 2 * len(by_unit)
+    for unit, (n, ann, appr) in by_unit.items():
+        assert got[(unit, "annotated_disciplines")] == (n, ann)
+        assert got[(unit, "approved_disciplines")] == (n, appr)

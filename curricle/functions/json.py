@@ -24,8 +24,13 @@ def parse(text: Column | str) -> Column:
 
 
 def is_object(text: Column | str, parsed: Column | str) -> Column:
-    """True when the whole text parsed and its top value is a JSON object."""
-    return _c(parsed).isNotNull() & F.regexp_like(_c(text), F.lit(r"^\s*\{"))
+    """True when the whole text parsed and its top value is a JSON object.
+
+    The parser stops after the first complete value, so the text must also end
+    with the object's closing brace (text after it makes the body unusable).
+    """
+    t = _c(text)
+    return _c(parsed).isNotNull() & F.regexp_like(t, F.lit(r"^\s*\{")) & F.regexp_like(t, F.lit(r"\}\s*$"))
 
 
 def get(parsed: Column | str, path: str, type_: str) -> Column:

@@ -148,7 +148,8 @@ def test_conform_splits_valid_and_rejected(spark):
 
 def test_json_helpers(spark):
     df = spark.createDataFrame([('{"c": "77", "l": "240", "m": 240.5, "e": [], "n": null}',),
-                                ('{"c": 77, "l": 120, "m": 1.0, "e": [1, 2]}',), ("<html>",), (None,)], "b string")
+                                ('{"c": 77, "l": 120, "m": 1.0, "e": [1, 2]}',), ("<html>",), (None,),
+                                ('{"c": "1"} trailing',)], "b string")
     v = J.parse("b")
     got = df.select(J.digits_to_long(J.scalar_text(v, "$.c")).alias("c"),
                     J.integral_int(J.scalar_text(v, "$.l")).alias("l"),
@@ -156,7 +157,8 @@ def test_json_helpers(spark):
                     J.array_size(v, "$.e").alias("e"), J.text_at(v, "$.n").alias("n"),
                     J.is_object("b", v).alias("o")).collect()
     assert [tuple(r) for r in got] == [(77, 240, None, 0, None, True), (77, 120, 1, 2, None, True),
-                                       (None, None, None, None, None, False), (None, None, None, None, None, False)]
+                                       (None, None, None, None, None, False), (None, None, None, None, None, False),
+                                       (1, None, None, None, None, False)]
 
 
 def test_status_decoding(spark):

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sequence import with_next
+
 
 def validity_intervals(history: DataFrame, keys: Sequence[str], ts: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       current: str = "is_current") -> DataFrame:
+                       current: str = "is_current", bucket: Column | None = None) -> DataFrame:
     """Each version gets [valid_from, valid_to) with valid_to = the next version's
     time (null for the last) and a current flag. Intervals of a key never overlap
     and leave no gap; each key has exactly one current row.
 
-    The window is partitioned by key over stored versions only, which change
-    capture has already reduced to one row per change.
+    With ``bucket`` (for example the day of ``ts``) a key with very many
+    versions is spread over many tasks (see ``operators.sequence``).
     """
-    w = Window.partitionBy(*keys).orderBy(ts)
-    return (history.withColumn(valid_to, F.lead(ts).over(w))
-                   .withColumnRenamed(ts, valid_from)
-                   .withColumn(current, F.col(valid_to).isNull()))
+    nxt = with_next(history, keys, [ts], [ts], bucket, prefix="_next_")
+    return (nxt.withColumn(valid_to, F.col("_next_" + ts))
+               .drop("_next_" + ts, "_next_exists")
+               .withColumnRenamed(ts, valid_from)
+               .withColumn(current, F.col(valid_to).isNull()))
 
 
 def as_of(intervals: DataFrame, at, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:

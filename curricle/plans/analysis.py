@@ -4,12 +4,13 @@ plan list diffs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import times as T
 from ..operators.latest import latest_per_key, rows_at_latest
+from ..operators.sequence import with_previous
 from ..session import checkpoint_root
 from . import core as K
 from . import responses as R
@@ -146,11 +147,9 @@ def build_plan_discipline_changes(pages: DataFrame) -> DataFrame:
         arr = F.transform(J.elements(J.parse(text), "$"), lambda e: F.try_variant_get(e, "$.id", "bigint"))
         return F.coalesce(F.array_distinct(F.filter(arr, lambda x: x.isNotNull())), F.array().cast("array<bigint>"))
 
-    w = Window.partitionBy("plan_id").orderBy("update_ts")
-    x = (h.withColumn("_new", id_set("disc_list"))
-          .withColumn("_old", F.lag("_new").over(w))
-          .withColumn("_n", F.row_number().over(w))
-          .where(F.col("_n") > 1))
+    x = with_previous(h.withColumn("_new", id_set("disc_list")), ["plan_id"], ["update_ts"], ["_new"],
+                      bucket=F.to_date("update_ts"), prefix="_prev")
+    x = x.where(F.col("_prevexists")).withColumnRenamed("_prev_new", "_old")
     added = x.select("plan_id", F.col("update_ts").alias("changed_at"),
                      F.explode(F.array_except("_new", "_old")).alias("discipline_id"), F.lit("added").alias("change"))
     removed = x.select("plan_id", F.col("update_ts").alias("changed_at"),
@@ -172,11 +171,10 @@ def _item_ids(text_col: str):
 
 def build_markup_item_changes(details: DataFrame) -> DataFrame:
     h = S.build_markup_history(details).select("discipline_id", "update_ts", "prerequisites", "outcomes")
-    w = Window.partitionBy("discipline_id").orderBy("update_ts")
-    x = (h.select("discipline_id", "update_ts", _item_ids("prerequisites").alias("_p"),
-                  _item_ids("outcomes").alias("_o"))
-          .withColumn("_pp", F.lag("_p").over(w)).withColumn("_po", F.lag("_o").over(w))
-          .where(F.col("_pp").isNotNull()))
+    x = with_previous(h.select("discipline_id", "update_ts", _item_ids("prerequisites").alias("_p"),
+                               _item_ids("outcomes").alias("_o")),
+                      ["discipline_id"], ["update_ts"], ["_p", "_o"], bucket=F.to_date("update_ts"), prefix="_prev")
+    x = (x.where(F.col("_prevexists")).withColumnRenamed("_prev_p", "_pp").withColumnRenamed("_prev_o", "_po"))
     parts = []
     for name, new, old in (("prerequisites", "_p", "_pp"), ("outcomes", "_o", "_po")):
         for change, a, b in (("added", new, old), ("removed", old, new)):

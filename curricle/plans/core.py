@@ -36,7 +36,7 @@ def core_plan_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def build_plan_intervals(details: DataFrame) -> DataFrame:
     h = build_plan_history(details).select("plan_id", "update_ts", "status", "labor")
-    return validity_intervals(h, ["plan_id"], "update_ts").select(
+    return validity_intervals(h, ["plan_id"], "update_ts", bucket=F.to_date("update_ts")).select(
         "plan_id", "valid_from", "valid_to", "is_current", "status", "labor")
 
 

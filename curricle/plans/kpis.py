@@ -3,13 +3,14 @@ plan change lists and the sliced KPI table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..functions import json as J
 from ..operators.intervals import daily_state_counts
 from ..operators.latest import latest_per_key
+from ..operators.sequence import with_previous
 from . import core as K
 from . import responses as R
 
@@ -80,11 +81,9 @@ def build_plan_changes(details: DataFrame) -> DataFrame:
 def plan_changes_from(history: DataFrame) -> DataFrame:
     """Consecutive version pairs of a stored plan history."""
     h = history.select("plan_id", "update_ts", "status", "labor")
-    w = Window.partitionBy("plan_id").orderBy("update_ts")
-    x = (h.withColumn("_n", F.row_number().over(w))
-          .withColumn("old_status", F.lag("status").over(w))
-          .withColumn("old_labor", F.lag("labor").over(w)))
-    return x.where(F.col("_n") > 1).select(
+    x = with_previous(h, ["plan_id"], ["update_ts"], ["status", "labor"], bucket=F.to_date("update_ts"),
+                      prefix="old_")
+    return x.where(F.col("old_exists")).select(
         "plan_id", F.col("update_ts").alias("changed_at"), "old_status", F.col("status").alias("new_status"),
         "old_labor", F.col("labor").alias("new_labor"))
 

@@ -197,3 +197,16 @@ def test_conformance_report_flags_long_text(spark):
                                     "email string, isu_number string")
     got = sorted(tuple(r) for r in conformance_report(units, editors).collect())
     assert got == [("editors", 7, "length:isu_number"), ("units", 1, "length:unit_title")]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 80), st.sampled_from(["A", "B", None])),
+                min_size=1, max_size=40, unique_by=lambda e: (e[0], e[1])))
+def test_salted_neighbours_equal_plain_windows(spark, events):
+    from curricle.operators.sequence import with_next, with_previous
+    rows = [(k, T0 + timedelta(hours=h * 7), v) for k, h, v in events]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz, v string")
+    for fn in (with_previous, with_next):
+        plain = sorted(tuple(r) for r in fn(df, ["k"], ["t"], ["v", "t"]).collect())
+        salted = sorted(tuple(r) for r in fn(df, ["k"], ["t"], ["v", "t"], bucket=F.to_date("t")).collect())
+        assert plain == salted

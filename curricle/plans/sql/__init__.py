@@ -13,7 +13,8 @@ FRAGMENTS = ("current_usable_plan_details", "current_plans", "current_plan_recor
              "core_plan_history", "kpi_plan_changes", "core_plan_discipline_links", "core_current_disciplines",
              "core_discipline_editor_links", "dim_units", "dim_editors", "stg_evaluation_tools",
              "current_direction_occurrences", "current_plan_description_elements", "stg_plan_descriptions",
-             "plan_version_intervals", "stg_plan_blocks")
+             "plan_version_intervals", "stg_plan_blocks", "current_listed_disciplines",
+             "core_discipline_history", "discipline_status_intervals")
 
 
 def _raw(name: str) -> str:

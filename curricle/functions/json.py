@@ -26,11 +26,16 @@ def parse(text: Column | str) -> Column:
 def is_object(text: Column | str, parsed: Column | str) -> Column:
     """True when the whole text parsed and its top value is a JSON object.
 
-    The parser stops after the first complete value, so the text must also end
-    with the object's closing brace (text after it makes the body unusable).
+    The object test reads the parsed value's own type (a cast of the top
+    value to a struct succeeds only for objects). The parser stops after the
+    first complete value, so the text, without surrounding JSON whitespace,
+    must also end with the object's closing brace. Both checks avoid regular
+    expressions over whole bodies.
     """
-    t = _c(text)
-    return _c(parsed).isNotNull() & F.regexp_like(t, F.lit(r"^\s*\{")) & F.regexp_like(t, F.lit(r"\}\s*$"))
+    v = _c(parsed)
+    top_is_object = F.try_variant_get(v, "$", "struct<_o: variant>").isNotNull()
+    closes = F.btrim(_c(text), F.lit(" \t\n\r")).endswith("}")
+    return v.isNotNull() & top_is_object & closes
 
 
 def get(parsed: Column | str, path: str, type_: str) -> Column:

@@ -2,7 +2,7 @@
 
 A byte goes when a string of ``WIDTH`` bytes that covers it also starts anywhere else.
 Sorting every suffix of a corpus would move each text ``WIDTH`` times, so the array is
-built in two steps, and both work alike: entries are range-partitioned by their leading
+built in three steps, and all work alike: entries are range-partitioned by their leading
 bytes with splitters that Spark samples, each bucket is sorted by multikey quicksort,
 and equal neighbours are repeats. Ties are dealt out too, so a string that stands in
 a third of all documents fills many buckets; each bucket's edges are therefore
@@ -13,7 +13,8 @@ compared with the other buckets' edges.
    equal windows have it at the same place, so their suffixes agree in at least
    ``WIDTH - SPAN + 1`` bytes. Suffixes whose whole stretch of windows stands
    elsewhere too are decided here, as are those that nothing else begins like.
-2. The rest, at the edges of repeats, enter the array with every window of theirs.
+2. The rest, at the edges of repeats, enter with a suffix for every ``FINER[0]`` windows.
+3. What is still open enters the array with every window.
 
 Beyond the first eight bytes suffixes are compared by 64-bit fingerprints of
 their remaining bytes.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from curricle.llm.byte_hashes import byte_blocks, eight_bytes, joined, mixed, signed
-from curricle.llm.tables import store
+from curricle.llm.tables import discard, store
 
 WIDTH, SPAN = 200, 128
+FINER = (8, 1)
 BLOCK = 400_000
 KEYS = ("lead", "rest", "whole")
 KEY = ["doc_id", "text_hash"]
@@ -63,7 +66,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The representative suffixes of all windows of some texts, laid end to end.
 
     ``doc`` is the text's number, ``start`` the first window's place in it, ``n`` the
-    number of windows, ``lead`` the suffix's first bytes, ``rest`` the hash of what all
+    number of windows, ``at`` the suffix's distance from the start, ``lead`` the suffix's first bytes, ``rest`` the hash of what all
     windows share from there on, and ``whole`` that of all bytes of the windows.
     """
     h = Hashes(data)
@@ -85,13 +88,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     text, at = text[inside], chosen[first]
     last = first + n - 1 + WIDTH - 128
     whole = joined(joined(joined(h.of128[first], h.of128[(first + last) // 2]), h.of128[last]), n.astype(np.uint64))
-    return {"doc": long[text], "start": first - begin[text], "n": n, "lead": signed(h.bytes8[at]),
+    return {"doc": long[text], "start": first - begin[text], "n": n, "at": at - first,
+            "lead": signed(h.bytes8[at]),
             "rest": signed(joined(h.of64[at], h.of8[at + 64])), "whole": signed(whole)}
 
 
 def suffix_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 1: a row for each representative suffix of (doc_id, text_hash, bytes)."""
-    names = [*KEY, "start", "n", *KEYS]
+    names = [*KEY, "start", "n", "at", *KEYS]
     for batch in batches:
         ids = batch.select(KEY)
         for first, data, offsets in byte_blocks(batch.column("bytes"), BLOCK):
@@ -104,7 +108,7 @@ def suffix_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 found = stretches(part, bounds)
                 own = ids.take(pa.array(found["doc"] + first))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(found["start"] + at), pa.array(found["n"], pa.int32()),
+                    [*own.columns, pa.array(found["start"] + at), pa.array(found["n"], pa.int32()), pa.array(found["at"], pa.int32()),
                      *[pa.array(found[k]) for k in KEYS]], names=names)
 
 
@@ -155,46 +159,51 @@ def judge_stretches(bucket: pa.Table, order: np.ndarray, keys: list[np.ndarray])
             .append_column("open", pa.array(open_[keep])).append_column("edge", pa.array(edge[keep])))
 
 
-def judge_windows(bucket: pa.Table, order: np.ndarray, keys: list[np.ndarray]) -> pa.Table:
-    repeated = neighbours(np.append(False, (keys[0][1:] == keys[0][:-1]) & (keys[1][1:] == keys[1][:-1])))
-    edge = np.zeros(len(order), bool)
-    edge[[0, -1]] = True
-    keep = repeated | edge
-    return (bucket.take(pa.array(order[keep])).append_column("repeated", pa.array(repeated[keep]))
-            .append_column("edge", pa.array(edge[keep])))
+def edges_compared(marks: DataFrame) -> DataFrame:
+    """Compare the edge rows of all buckets, two for each bucket, with each other."""
+    edges, others = marks.where("edge"), marks.where("not edge")
+    alike, equal = Window.partitionBy("lead", "rest"), Window.partitionBy(*KEYS)
+    edges = (edges.withColumn("open", F.col("open") | (F.min("whole").over(alike) != F.max("whole").over(alike)))
+             .withColumn("repeated", F.col("repeated") | (F.count("*").over(equal) > 1)))
+    return others.unionByName(edges).where("repeated or open")
 
 
-def edges_compared(marks: DataFrame, same: list[str], differ: str | None = None) -> DataFrame:
-    """Compare the few edge rows of all buckets with each other: two for each bucket."""
-    edges, others = marks.where("edge"), marks.where("not edge")
-    n = F.count("*").over(Window.partitionBy(*same, *[differ] * bool(differ)))
-    edges = edges.withColumn("repeated", F.col("repeated") | (n > 1))
-    if differ:
-        among = Window.partitionBy(*same)
-        edges = edges.withColumn("open", F.col("open") | (F.min(differ).over(among) != F.max(differ).over(among)))
-    return others.unionByName(edges)
+def finer_entries(step: int) -> Callable:
+    """Steps 2 and 3: a row for every ``step`` windows of the open stretches.
 
+    They are counted off from the stretch's suffix, so equal windows are counted alike.
+    """
+    names = [*KEY, "start", "n", "at", *KEYS]
 
-def window_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 2: a row for every window of the stretches left open in (doc_id, text_hash, text, open)."""
-    for batch in batches:
-        ids = batch.select(KEY)
-        for i, (text, spans) in enumerate(zip(batch.column("bytes"), batch.column("open"))):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            spans = spans.values
-            start, n = (spans.field(k).to_numpy(zero_copy_only=False) for k in ("start", "n"))
-            for a in range(0, len(start), 2_000):
-                first, count = start[a: a + 2_000], n[a: a + 2_000]
-                # The stretches' bytes end to end; hashes across their ends are never used.
-                sizes = count + WIDTH - 1
-                offset = np.cumsum(sizes) - sizes
-                within = lambda c: np.arange(c.sum()) - np.repeat(np.cumsum(c) - c, c)
-                h = Hashes(data[np.repeat(first, sizes) + within(sizes)])
-                at = np.repeat(offset, count) + within(count)
-                own = ids.take(pa.array(np.full(len(at), i)))
-                yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(np.repeat(first, count) + within(count)),
-                     pa.array(signed(h.bytes8[at])), pa.array(signed(h.window(at)))], names=[*KEY, "start", "lead", "rest"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.select(KEY)
+            for i, (text, spans) in enumerate(zip(batch.column("bytes"), batch.column("open"))):
+                data, runs = np.frombuffer(text.as_buffer(), np.uint8), spans.values
+                fields = [runs.field(k).to_numpy().astype(np.int64) for k in ("start", "n", "at")]
+                for k in range(0, len(runs), 2_000):
+                    found = finer(data, *(f[k: k + 2_000] for f in fields), step)
+                    own = ids.take(pa.array(np.full(len(found[0]), i)))
+                    types = (pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3)
+                    yield pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, found, types)], names=names)
+
+    return run
+
+
+def finer(data: np.ndarray, start: np.ndarray, n: np.ndarray, at: np.ndarray, step: int) -> list[np.ndarray]:
+    """Columns start, n, at, lead, rest and whole of the parts of some stretches."""
+    # The stretches' bytes are laid end to end; no hash that is used crosses their ends.
+    sizes = n + WIDTH - 1
+    count = at // step - (at - n + 1) // step + 1
+    within = lambda c: np.arange(c.sum()) - np.repeat(np.cumsum(c) - c, c)
+    h = Hashes(data[np.repeat(start, sizes) + within(sizes)])
+    offset, start, n, at = (np.repeat(x, count) for x in (np.cumsum(sizes) - sizes, start, n, at))
+    shared = at - step * ((at - n + 1) // step + within(count))
+    first, last = np.maximum(shared - step + 1, 0), np.minimum(shared, n - 1)
+    a, b, c = offset + first, offset + last, offset + shared
+    whole = joined(joined(h.window(a), h.window(b)), (last - first).astype(np.uint64))
+    return [start + first, last - first + 1, shared - first, signed(h.bytes8[c]),
+            signed(joined(h.of128[c], h.of64[c + 128])), signed(whole)]
 
 
 def merged_spans(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +214,7 @@ def merged_spans(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start[new], end[np.append(new[1:], True)] if len(start) else start
 
 
+RUNS = "array<struct<start:bigint,n:int,at:int>>"
 RESULT = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
 
 
@@ -245,15 +255,18 @@ def cut_texts(with_bytes: bool, put_off: bool) -> Callable:
     return run
 
 
-def with_runs(texts: DataFrame, runs: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    """Adds the runs of windows of each text, an array for each kind of them."""
-    run = F.struct(F.col("start"), F.col("n"))
-    grouped = (runs.groupBy(F.col("doc_id").alias("run_id"), F.col("text_hash").alias("run_hash"))
-               .agg(*[F.collect_list(F.when(F.col(flag), run)).alias(name) for name, flag in kinds.items()]))
+def with_runs(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Adds each text's repeated and open stretches; repeated ones found before stay."""
+    run = F.struct("start", "n", "at")
+    grouped = (marks.groupBy(F.col("doc_id").alias("run_id"), F.col("text_hash").alias("run_hash"))
+               .agg(F.collect_list(F.when(F.col("repeated"), run)).alias("more"),
+                    F.collect_list(F.when(F.col("open"), run)).alias("open")))
     same = F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("text_hash") == F.col("run_hash"))
-    none = F.array().cast("array<struct<start:bigint,n:int>>")
-    return (texts.join(grouped, same, "left")
-            .select(*texts.columns, *[F.coalesce(name, none).alias(name) for name in kinds]))
+    none = F.array().cast(RUNS)
+    before = [F.col("repeated")] * ("repeated" in texts.columns)
+    return (texts.drop("open").join(grouped, same, "left")
+            .select(*KEY, "bytes", F.concat(*before, F.coalesce("more", none)).alias("repeated"),
+                    F.coalesce("open", none).alias("open")))
 
 
 def remove_repeats(docs: DataFrame, with_bytes: bool = False) -> DataFrame:
@@ -262,31 +275,26 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = False) -> DataFrame:
     Columns: doc_id, text_hash, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 and, if asked for, kept (the remaining bytes).
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    key = f"doc_id {kind}, text_hash long, "
-    runs = "array<struct<start:bigint,n:int>>"
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
+    entry = key + "start long, n int, at int, lead long, rest long, whole long"
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("bytes"))
-
-    stretch = key + "start long, n int, lead long, rest long, whole long"
-    entries = store(texts.where(F.octet_length("bytes") >= WIDTH).mapInArrow(suffix_entries, stretch), "suffixes")
-    marks = store(sorted_buckets(entries, KEYS, judge_stretches,
-                                 stretch + ", repeated boolean, open boolean, edge boolean"), "stretches")
-    marks = edges_compared(marks, ["lead", "rest"], "whole").where("repeated or open")
-    # A stretch that repeats as a whole is decided; it entered as open only for others to meet it.
-    marked = store(with_runs(texts, marks, {"repeated": "repeated", "open": "open"})
-                   .mapInArrow(cut_texts(with_bytes, True), f"{key}bytes binary, repeated {runs}, open {runs}, {result}"),
-                   "marked")
-    left = marked.where("bytes is not null").select(*KEY, "bytes", "repeated", "open")
-
-    window = key + "start long, lead long, rest long"
-    windows = store(left.mapInArrow(window_entries, window), "windows")
-    found = store(sorted_buckets(windows, KEYS[:2], judge_windows, window + ", repeated boolean, edge boolean"),
-                  "repeated-windows")
-    found = edges_compared(found, ["lead", "rest"]).where("repeated").withColumn("n", F.lit(1))
-    last = (with_runs(left.withColumnRenamed("repeated", "before"), found, {"repeated": "repeated"})
-            .withColumn("repeated", F.concat("before", "repeated"))
-            .mapInArrow(cut_texts(with_bytes, False), key + result))
-    done = marked.where("bytes is null").select(last.columns).unionByName(last)
-    return done if with_bytes else done.drop("kept")
+    left = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("bytes"))
+    enter, source = suffix_entries, left.where(F.octet_length("bytes") >= WIDTH)
+    done = []
+    for step in (*FINER, None):
+        entries = store(source.mapInArrow(enter, entry), "suffixes")
+        marks = store(sorted_buckets(entries, KEYS, judge_stretches,
+                                     entry + ", repeated boolean, open boolean, edge boolean"), "stretches")
+        discard(entries)
+        marked = with_runs(left, edges_compared(marks))
+        if step:
+            marked = store(marked.mapInArrow(cut_texts(with_bytes, True),
+                                             f"{key}bytes binary, repeated {RUNS}, open {RUNS}, {result}"), "marked")
+            done.append(marked.where("bytes is null").drop("bytes", "repeated", "open"))
+            source = left = marked.where("bytes is not null").select(*KEY, "bytes", "repeated", "open")
+            enter = finer_entries(step)
+        else:
+            done.append(marked.mapInArrow(cut_texts(with_bytes, False), key + result))
+    whole = reduce(DataFrame.unionByName, done)
+    return whole if with_bytes else whole.drop("kept")

@@ -36,3 +36,11 @@ def spaced(text: Column) -> Column:
 def words(text: Column) -> Column:
     """Array of the words of a text; a null text has none."""
     return F.array_remove(F.split(spaced(F.coalesce(text, F.lit(""))), " "), "")
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the files of a table that ``store`` wrote and that nothing reads any more."""
+    spark = stored.sparkSession
+    for path in {f.rsplit("/", 1)[0] for f in stored.inputFiles()}:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

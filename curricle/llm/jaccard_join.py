@@ -223,3 +223,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return (placed.join(least, F.col("group") == F.col("of"), "left")
             .select("doc_id", "text_hash", "n_shingles", "set_id",
                     F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def first_of_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates: the one that has the smallest id.
+
+    Of a repeated row one stays. Texts without words are in no group and all stay.
+    """
+    groups = store(near_duplicates(docs.select("doc_id", "text"), words, percent), "groups")
+    keys = groups.groupBy("doc_id", "text_hash", "n_shingles", "component_id", "set_id").agg(F.count("*").alias("rows"))
+    first = (keys.where("n_shingles > 0")
+             .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("set_id")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "rows")).alias("first"))
+             .select("first.doc_id", "first.text_hash", "first.rows"))
+    kept = first.union(keys.where("n_shingles = 0").select("doc_id", "text_hash", F.lit(1))).toDF("own_id", "own_hash", "rows")
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (text_hash == F.col("own_hash"))
+    # Only repeated rows, rare ones, are compared as rows; both joins read the same shuffle.
+    once = docs.join(kept.where("rows = 1").drop("rows"), same).select(docs.columns)
+    more = docs.join(kept.where("rows > 1").drop("rows"), same).select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.unionByName(more)

@@ -32,7 +32,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -298,3 +298,27 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = False) -> DataFrame:
             done.append(marked.mapInArrow(cut_texts(with_bytes, False), key + result))
     whole = reduce(DataFrame.unionByName, done)
     return whole if with_bytes else whole.drop("kept")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents, less their repeated passages; those that nothing is left of go.
+
+    Characters that are cut in two at a passage's edge go as a whole. ``n_chars``, if there is
+    such a column, is counted anew.
+    """
+    left = (remove_repeats(docs.select("doc_id", "text"), with_bytes=True).where("n_removed > 0")
+            .select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"), "kept").distinct())
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (text_hash == F.col("own_hash"))
+    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole_characters(F.col("kept")))
+    cut = (docs.join(left, same, "left").withColumn("text", text)
+           .where(F.col("kept").isNull() | (F.trim("text") != "")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars"))
+                             .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
+    return cut.select(docs.columns)
+
+
+def whole_characters(data: Column) -> Column:
+    """Bytes as text, without the broken characters."""
+    return F.replace(F.make_valid_utf8(data.cast("string")), F.lit("\ufffd"), F.lit(""))

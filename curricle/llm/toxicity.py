@@ -7,8 +7,8 @@ covering the toxic ones with entries that clean ones lack. Matches inside except
 phrases don't count. The matches' weights are summed, divided by a slowly growing
 function of the text's length, and squeezed into 0 to 1.
 
-Defined cases: null and empty texts score 0; without toxic training rows the lexicon
-is empty and every text scores 0; repeated rows are scored each; labels of unknown
+Defined cases: null and empty texts score 0; without toxic or without clean training rows
+the lexicon is empty and every text scores 0; repeated rows are scored each; labels of unknown
 or null documents are ignored.
 """
 
@@ -72,8 +72,12 @@ def learn(rows: list[tuple[str, int]]) -> dict[str, float]:
             clean.update(patterns(text))
             n_clean += 1
     odds = lambda p: math.log((len(toxic[p]) + 0.5) / (n_toxic + 1)) - math.log((clean[p] + 0.5) / (n_clean + 1))
+    if not n_clean or not n_toxic:
+        return {}
+    # So many toxic texts that, of all patterns, not one is likely to be in only these by chance.
+    enough = max(MIN_GAIN, math.log(len(toxic) + 1) / math.log((n_clean + n_toxic) / n_toxic))
     open_ = {p: docs for p, docs in toxic.items()
-             if len(docs) >= MIN_GAIN and clean[p] <= MAX_CLEAN_RATIO * len(docs)}
+             if len(docs) >= enough and clean[p] <= MAX_CLEAN_RATIO * len(docs)}
     need, lexicon = [2] * n_toxic, {}
     least = max(MIN_GAIN, n_toxic // 200)
     while open_:

@@ -23,19 +23,25 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_c(text))
 
 
-def is_object(text: Column | str, parsed: Column | str) -> Column:
-    """True when the whole text parsed and its top value is a JSON object.
-
-    The object test reads the parsed value's own type (a cast of the top
-    value to a struct succeeds only for objects). The parser stops after the
-    first complete value, so the text, without surrounding JSON whitespace,
-    must also end with the object's closing brace. Both checks avoid regular
-    expressions over whole bodies.
+def in_list(text: Column | str) -> Column:
+    """The text parsed as the first element of a list that ends with 0.
+
+    The parser stops after the first complete value. Inside a list, anything that
+    follows the document makes the list malformed or longer.
     """
-    v = _c(parsed)
-    top_is_object = F.try_variant_get(v, "$", "struct<_o: variant>").isNotNull()
-    closes = F.btrim(_c(text), F.lit(" \t\n\r")).endswith("}")
-    return v.isNotNull() & top_is_object & closes
+    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
+
+
+def only_document(listed: Column | str) -> Column:
+    """The document of ``in_list`` if the text held it and nothing else; else null."""
+    v = _c(listed)
+    alone = F.try_variant_get(v, "$[1]", "variant").isNotNull() & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+
+def is_object(parsed: Column | str) -> Column:
+    """True when a parsed document is a JSON object (only objects can be cast to a struct)."""
+    return F.try_variant_get(_c(parsed), "$", "struct<_o: variant>").isNotNull()
 
 
 def get(parsed: Column | str, path: str, type_: str) -> Column:

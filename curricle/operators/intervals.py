@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,10 @@ def as_of(intervals: DataFrame, at, valid_from: str = "valid_from", valid_to: st
     A single point in time is a filter, not a join; it is pushed into the scan
     of a stored interval table.
     """
-    t = F.lit(at).cast("timestamp_ntz") if not hasattr(at, "_jc") else at
+    if isinstance(at, datetime):
+        # As text, for a literal datetime is read in the session's time zone.
+        at = (at.astimezone(timezone.utc).replace(tzinfo=None) if at.tzinfo else at).isoformat(" ")
+    t = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
     return intervals.where((F.col(valid_from) <= t) & (F.col(valid_to).isNull() | (t < F.col(valid_to))))
 
 
@@ -67,21 +71,3 @@ def daily_state_counts(states: DataFrame, keys: Sequence[str], day: str, flags:
           for f in flags],
     )
     return out
-
-
-def states_on_dates(intervals: DataFrame, keys: Sequence[str], report_dates: DataFrame,
-                    valid_from: str = "valid_from", valid_to: str = "valid_to",
-                    date_col: str = "report_date") -> DataFrame:
-    """Each key's version in force at the end of each report date.
-
-    A version counts on date D when it started on or before D and was not
-    replaced by the end of D, i.e. date(valid_from) <= D < date(valid_to).
-    Each version expands to the calendar days it covers (open versions up to
-    the last report date) and meets the report dates in an equi-join, so the
-    work is proportional to the output, with no range or cross join.
-    """
-    last = report_dates.agg(F.max(date_col)).scalar()
-    start = F.to_date(F.col(valid_from))
-    stop = F.coalesce(F.date_sub(F.to_date(F.col(valid_to)), 1), last)
-    days = intervals.where(start <= stop).withColumn(date_col, F.explode(F.sequence(start, stop)))
-    return days.join(report_dates.select(date_col).distinct(), date_col)

@@ -79,7 +79,7 @@ def prerequisite_edges(markup: DataFrame) -> DataFrame:
     return outs.join(pres, "item_id").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def build_chain_depth(spark: SparkSession, disc_details: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def build_chain_depth(spark: SparkSession, disc_details: DataFrame) -> DataFrame:
     """Longest prerequisite chain ending at each discipline, by topological layering.
 
     Each round removes the disciplines with no remaining incoming edge; a
@@ -98,7 +98,7 @@ def build_chain_depth(spark: SparkSession, disc_details: DataFrame, max_rounds:
     depth = nodes.select("discipline_id", F.lit(None).cast("int").alias("depth")).checkpoint()
     remaining = edges
     level = 0
-    while level < max_rounds:
+    while True:
         blocked = remaining.select(F.col("dst").alias("discipline_id")).distinct()
         newly = (depth.where(F.col("depth").isNull()).select("discipline_id")
                       .join(blocked, "discipline_id", "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ..functions import codes as C
 from ..functions import json as J
 from ..functions import times as T
 from ..operators.changes import keep_changes
-from ..operators.intervals import as_of, validity_intervals
+from ..operators.intervals import as_of as in_force_at
+from ..operators.intervals import validity_intervals
 from ..operators.latest import latest_per_key
 from . import responses as R
 from . import staging as S
@@ -45,10 +48,11 @@ def plan_version_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
     return build_plan_intervals(R.landing(spark, landing_dir, "plan_details"))
 
 
-def plans_as_of(spark: SparkSession, landing_dir: str, at: str = "2024-01-01 00:00:00") -> DataFrame:
-    """The version of every plan in force at time ``at``."""
+def plans_as_of(spark: SparkSession, landing_dir: str,
+                as_of: str | datetime = "2024-01-01 00:00:00") -> DataFrame:
+    """The version of every plan in force at time ``as_of`` (UTC)."""
     iv = build_plan_intervals(R.landing(spark, landing_dir, "plan_details"))
-    return as_of(iv, at).select("plan_id", "status", "labor", "valid_from")
+    return in_force_at(iv, as_of).select("plan_id", "status", "labor", "valid_from")
 
 
 # ------------------------------------------------------------------ disciplines per direction

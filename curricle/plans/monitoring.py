@@ -54,10 +54,10 @@ def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _paged_ids(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    df = R.landing(spark, landing_dir, table).withColumn("_v", J.parse("body"))
+    df = R.parsed(R.landing(spark, landing_dir, table))
     return df.select(F.lit(table).alias("source"), R.poll_date().alias("poll_date"), "page_no",
                      "reported_count",
-                     F.when(J.is_object("body", "_v"), J.get("_v", "$.id", "bigint")).alias("_id"))
+                     F.when(F.col("_obj"), J.get("_v", "$.id", "bigint")).alias("_id"))
 
 
 def page_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -90,19 +90,19 @@ def _repeated_key_rows(spark: SparkSession, landing_dir: str, table: str) -> Dat
         keyed = df.select(R.poll_date().alias("poll_date"), F.col(KEYED_TABLES[table]).alias("key_id"),
                           "http_status", "body")
     else:
-        keyed = (df.select(R.poll_date().alias("poll_date"), "body")
-                   .withColumn("_v", J.parse("body"))
-                   .where(J.is_object("body", "_v"))
+        keyed = (R.parsed(df.select(R.poll_date().alias("poll_date"), "body"))
+                   .where("_obj")
                    .select("poll_date", J.get("_v", "$.id", "bigint").alias("key_id"),
                            F.lit(None).cast("int").alias("http_status"), "body"))
     keyed = keyed.where(F.col("key_id").isNotNull())
     repeated = (keyed.groupBy("poll_date", "key_id").agg(F.count(F.lit(1)).alias("_n"))
                      .where(F.col("_n") > 1).select("poll_date", "key_id"))
-    rows = keyed.join(repeated, ["poll_date", "key_id"], "left_semi").withColumn("_v", J.parse("body"))
+    rows = keyed.join(repeated, ["poll_date", "key_id"], "left_semi")
+    rows = R.parsed(rows)
     if table in KEYED_TABLES:
         rows = rows.where(F.col("_v").isNotNull())
     content = F.to_json(F.struct(F.col("http_status").alias("s"), J.canonical("_v").alias("b")))
-    return rows.select(F.lit(table).alias("source"), "poll_date", "key_id", content.alias("_c"))
+    return rows.select(F.lit(table).alias("source"), "poll_date", "key_id", F.sha2(content, 256).alias("_c"))
 
 
 def duplicate_key_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -118,17 +118,18 @@ def duplicate_key_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _quarantine_rows(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    df = R.landing(spark, landing_dir, table).withColumn("_v", J.parse("body"))
+    df = R.parsed(R.landing(spark, landing_dir, table))
     keyed = table in KEYED_TABLES
     if table == "plan_descriptions":
         no_key = F.coalesce(F.size(J.elements("_v", "$.result")), F.lit(0)) <= 0
     else:
-        no_key = J.get("_v", "$.id", "bigint").isNull()
+        key = J.sub("_v", "$.id")
+        no_key = key.isNull() | F.is_variant_null(key)
     reason = F.when(F.col("body").isNull(), F.lit("null_body"))
     if keyed:
         reason = F.when(F.col("http_status") != 200, F.lit("http_error")).when(
             F.col("body").isNull(), F.lit("null_body"))
-    reason = (reason.when(~J.is_object("body", "_v"), F.lit("bad_json"))
+    reason = (reason.when(~F.col("_obj"), F.lit("bad_json"))
                     .when(no_key, F.lit("no_key")))
     return df.select(
         F.lit(table).alias("source"), "fetched_at", "landed_at",
@@ -156,9 +157,10 @@ def orphan_references(spark: SparkSession, landing_dir: str) -> DataFrame:
     years = R.landing(spark, landing_dir, "year_programs")
     from_years = years.where(F.col("program_id").isNotNull()).select(
         F.lit("year_programs").alias("source"), F.col("program_id").alias("discipline_id"))
-    tools = R.tool_records(R.landing(spark, landing_dir, "tool_pages"))
-    from_tools = tools.where(F.col("discipline_id").isNotNull()).select(
-        F.lit("tool_pages").alias("source"), "discipline_id")
+    # A tool without an id of its own still refers to its discipline.
+    tools = R.parsed(R.landing(spark, landing_dir, "tool_pages")).where("_obj")
+    from_tools = tools.select(F.lit("tool_pages").alias("source"),
+                              J.get("_v", "$.wp_id", "bigint").alias("discipline_id")).where("discipline_id is not null")
     # Counting per id before the anti-join collapses hot ids map-side.
     refs = (from_pages.unionByName(from_years).unionByName(from_tools)
             .groupBy("source", "discipline_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_refs")))

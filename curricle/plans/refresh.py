@@ -97,20 +97,20 @@ class Warehouse:
     def add_new(self, layer: str, name: str, df: DataFrame, keys: list[str]) -> None:
         self.log.append((layer, name, "append_new", append_new(self.spark, df, self.path(layer, name), keys)))
 
-    def add_all(self, layer: str, name: str, df: DataFrame) -> None:
-        df = df.persist()
-        try:
-            append(df, self.path(layer, name))
-            self.log.append((layer, name, "append", df.count()))
-        finally:
-            df.unpersist()
 
+def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
+                      academic_year: str | None = None) -> DataFrame:
+    """Run the chain and return (layer, table_name, mode, rows) for every table written.
 
-def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
-    """Run the chain and return (layer, table_name, mode, rows) for every table written."""
+    By-year listings are staged for every year; reports of one year cover
+    ``academic_year`` and its intake, by default the latest year landed.
+    """
     W = Warehouse(spark, warehouse)
     L = {t: R.landing(spark, landing_dir, t) for t in LANDING}
 
+    academic_year = academic_year or L["year_programs"].agg(F.max("academic_year")).first()[0] or "2023/2024"
+    intake = int(academic_year[:4])
+
     # 1. land: quarantine, then parse each landing table once into typed usable rows
     W.replace("landing", "quarantine", Q.response_quarantine(spark, landing_dir))
     details = W.replace("typed", "plan_details", R.plan_details_usable(L["plan_details"]))
@@ -124,9 +124,9 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) ->
     W.add_new("stg", "plan_disciplines", S.plan_list_history_from(records), ["plan_id", "update_ts"])
     W.add_new("stg", "plan_details", S.plan_detail_history_from(details), ["plan_id", "update_ts"])
     W.add_new("stg", "discipline_markup", S.markup_history_from(disc_usable), ["discipline_id", "update_ts"])
-    W.add_new("stg", "year_disciplines_history", S.build_year_listing_history(L["year_programs"], "2023/2024"),
+    W.add_new("stg", "year_disciplines_history", S.build_year_listing_history(L["year_programs"]),
               ["plan_id", "academic_year", "first_seen"])
-    W.add_all("stg", "year_disciplines", S.build_year_disciplines(L["year_programs"], "2022/2023"))
+    W.replace("stg", "year_disciplines", S.build_year_disciplines(L["year_programs"]))
     W.replace("stg", "unit_disciplines", S.build_unit_disciplines(L["unit_programs"]),
               ["faculty_id", "discipline_id"])
     latest_disc = W.replace("typed", "latest_disciplines", R.latest_disciplines_from(disc_usable))
@@ -165,17 +165,17 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str) ->
     # 4. marts and KPIs, from stored core tables
     W.replace("cdm", "plan_statuses", M.plan_statuses_from(plans, links, discs))
     W.replace("cdm", "discipline_statuses", M.discipline_statuses_from(discs, units, ed_links))
-    W.replace("cdm", "office_report", M.office_report_from(plans, links, discs, markup, units, ed_links, 2022,
+    W.replace("cdm", "office_report", M.office_report_from(plans, links, discs, markup, units, ed_links, intake - 1,
                                                            M.DEFAULT_LINK_PREFIX))
     W.replace("cdm", "evaluation_tools", M.evaluation_tools_mart_from(plans, links, tools, discs, units))
     W.replace("cdm", "disciplines_by_year", M.disciplines_by_year_from(L["year_programs"], disc_detail,
-                                                                       "2022/2023"))
+                                                                       academic_year))
     W.replace("cdm", "editor_workload", M.editor_workload_from(ed_links, discs, editors))
     W.replace("cdm", "faculty_status_counts", M.faculty_status_counts_from(discs, units))
     W.replace("cdm", "tool_coverage", M.tool_coverage_from(tools, discs))
-    W.replace("cdm", "kpi_approved_plans", P.approved_plans_from(plans, 2023))
-    W.replace("cdm", "kpi_wrong_workload", P.wrong_workload_from(plans, 2023))
-    W.replace("cdm", "kpi_missing_markup", P.missing_markup_from(plans, links, markup, 2023))
+    W.replace("cdm", "kpi_approved_plans", P.approved_plans_from(plans, intake))
+    W.replace("cdm", "kpi_wrong_workload", P.wrong_workload_from(plans, intake))
+    W.replace("cdm", "kpi_missing_markup", P.missing_markup_from(plans, links, markup, intake))
     W.replace("cdm", "kpi_annotation_trend", P.annotation_trend_from(pages, L["plan_pages"]))
     W.replace("cdm", "kpi_approval_trend", P.approval_trend_from(pages, L["plan_pages"]))
     W.replace("cdm", "kpi_sliced", P.sliced_from(plans, discs, units, links, L["year_programs"]))

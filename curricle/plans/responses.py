@@ -20,15 +20,17 @@ def landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return read_landing(spark, landing_dir, table)
 
 
-def _parsed(df: DataFrame, text: str = "body") -> DataFrame:
+def parsed(df: DataFrame, text: str = "body") -> DataFrame:
     """Adds the parsed document ``_v`` and the object flag ``_obj``.
 
-    The document is produced by a one-row generator: predicates on generator
-    output are not pushed below it, so each text is parsed exactly once even
-    when later filters and projections read the parsed value many times.
+    A text counts only if it parses completely. The document is produced by
+    one-row generators: predicates on generator output are not pushed below it,
+    so each text is parsed exactly once even when later filters and projections
+    read the parsed value many times.
     """
-    once = df.select("*", F.inline(F.array(F.struct(J.parse(text).alias("_v")))))
-    return once.withColumn("_obj", J.is_object(text, "_v"))
+    listed = df.select("*", F.inline(F.array(F.struct(J.in_list(text).alias("_listed")))))
+    once = listed.select(*df.columns, F.inline(F.array(F.struct(J.only_document("_listed").alias("_v")))))
+    return once.withColumn("_obj", J.is_object("_v"))
 
 
 def poll_date(col: str = "fetched_at") -> Column:
@@ -39,7 +41,7 @@ def poll_date(col: str = "fetched_at") -> Column:
 
 def plan_pages_parsed(pages: DataFrame) -> DataFrame:
     """plan_pages rows whose body parses as a JSON object (id may be null)."""
-    p = _parsed(pages).where("_obj")
+    p = parsed(pages).where("_obj")
     return p.select(
         "fetched_at", "landed_at", "page_no", "reported_count", "body",
         J.get("_v", "$.id", "bigint").alias("plan_id"),
@@ -50,7 +52,7 @@ def plan_pages_parsed(pages: DataFrame) -> DataFrame:
 
 def with_plan_lists(df: DataFrame) -> DataFrame:
     """Adds the direction and discipline lists of a plan list ``body`` as canonical JSON text."""
-    return (_parsed(df)
+    return (parsed(df)
             .withColumn("dir_list", J.text_at("_v", "$.academic_plan_in_field_of_study"))
             .withColumn("disc_list", J.text_at("_v", "$.wp_in_academic_plan"))
             .drop("_v", "_obj"))
@@ -96,7 +98,7 @@ def direction_elements(list_text: str = "dir_list") -> Column:
 
 def plan_details_usable(details: DataFrame) -> DataFrame:
     """plan_details responses with status 200 and an object body, typed."""
-    p = _parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+    p = parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
     first = "$.academic_plan_in_field_of_study[0]"
     return p.select(
         "plan_id", "fetched_at", "landed_at", "body",
@@ -128,7 +130,7 @@ def current_plans_from(usable: DataFrame) -> DataFrame:
 
 def discipline_details_usable(details: DataFrame, with_nested: bool = True) -> DataFrame:
     """discipline_details responses with status 200 and an object body, typed."""
-    p = _parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+    p = parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
     return _discipline_typed(p, with_nested)
 
 
@@ -161,10 +163,10 @@ def latest_disciplines(details: DataFrame, with_nested: bool = False) -> DataFra
     JSON texts are then extracted from the winners only.
     """
     from ..operators.latest import latest_per_key
-    ok = (_parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+    ok = (parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
           .select("discipline_id", "fetched_at", "body"))
     winners = latest_per_key(ok, ["discipline_id"], ["fetched_at", "body"], [])
-    return _discipline_typed(_parsed(winners), with_nested).drop("body")
+    return _discipline_typed(parsed(winners), with_nested).drop("body")
 
 
 def latest_disciplines_from(usable: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def editor_fields(e: str = "_ed") -> list[Column]:
 
 def unit_programs_parsed(units: DataFrame) -> DataFrame:
     """unit_programs rows whose program is an object with a non-null id."""
-    p = _parsed(units, "program").where("_obj")
+    p = parsed(units, "program").where("_obj")
     return (p.select(
         "fetched_at", "landed_at", "faculty_id", "faculty_title", "program",
         J.get("_v", "$.id", "bigint").alias("discipline_id"),
@@ -200,7 +202,7 @@ def unit_programs_parsed(units: DataFrame) -> DataFrame:
 
 def unit_program_editors(units: DataFrame) -> DataFrame:
     """Every editor element of every parsed faculty program document."""
-    p = _parsed(units, "program").where("_obj")
+    p = parsed(units, "program").where("_obj")
     return (p.select(F.explode(J.elements("_v", "$.editors")).alias("_ed"))
              .select(*editor_fields()))
 
@@ -208,7 +210,7 @@ def unit_program_editors(units: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- by-year listings
 
 def year_programs_typed(years: DataFrame) -> DataFrame:
-    p = _parsed(years, "program")
+    p = parsed(years, "program")
     return p.select(
         "fetched_at", "landed_at", "plan_id", "isu_plan_id", "plan_title", "academic_year",
         "program_id", "program",
@@ -221,7 +223,7 @@ def year_programs_typed(years: DataFrame) -> DataFrame:
 
 def tool_records(tools: DataFrame) -> DataFrame:
     """tool_pages rows whose body is an object with a non-null id, typed."""
-    p = _parsed(tools).where("_obj")
+    p = parsed(tools).where("_obj")
     return (p.select(
         "fetched_at", "landed_at", "page_no", "reported_count", "body",
         J.get("_v", "$.id", "bigint").alias("tool_id"),
@@ -239,7 +241,7 @@ def tool_records(tools: DataFrame) -> DataFrame:
 def plan_description_elements(descs: DataFrame) -> DataFrame:
     """Plan elements of usable plan_descriptions responses (status 200, object
     body with a non-empty result array), one row per element."""
-    p = _parsed(descs).where((F.col("http_status") == OK) & F.col("_obj"))
+    p = parsed(descs).where((F.col("http_status") == OK) & F.col("_obj"))
     p = p.withColumn("_res", J.elements("_v", "$.result")).where(F.size("_res") > 0)
     e = p.select("fetched_at", "body", F.explode("_res").alias("_p"))
     return e.select(

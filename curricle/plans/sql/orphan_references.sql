@@ -12,7 +12,6 @@ WITH page_ids AS (
     UNION ALL
     SELECT 'tool_pages', TRY_CAST(json_extract_string(body, '$.wp_id') AS BIGINT) FROM tool_pages
     WHERE json_valid(body) AND json_type(body) = 'OBJECT'
-      AND TRY_CAST(json_extract_string(body, '$.id') AS BIGINT) IS NOT NULL
       AND TRY_CAST(json_extract_string(body, '$.wp_id') AS BIGINT) IS NOT NULL
 ), known AS (
     SELECT DISTINCT discipline_id FROM discipline_details

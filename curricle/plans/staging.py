@@ -47,7 +47,7 @@ def stg_plan_disciplines(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ faculties
 
 def build_unit_disciplines(units: DataFrame) -> DataFrame:
-    snap = _latest_poll_rows(R.unit_programs_parsed(units))
+    snap = R.unit_programs_parsed(_latest_poll_rows(units))
     latest = latest_per_key(snap, ["faculty_id", "discipline_id"], ["fetched_at", "program"],
                             ["faculty_title", "discipline_code_text", "title", "editors"])
     return latest.select(
@@ -104,8 +104,13 @@ def stg_discipline_markup(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ by-year listings
 
-def build_year_disciplines(years: DataFrame, academic_year: str) -> DataFrame:
-    t = R.year_programs_typed(years.where(F.col("academic_year") == F.lit(academic_year)))
+def _of_year(years: DataFrame, academic_year: str | None) -> DataFrame:
+    """Rows of one academic year, or all."""
+    return years if academic_year is None else years.where(F.col("academic_year") == F.lit(academic_year))
+
+
+def build_year_disciplines(years: DataFrame, academic_year: str | None = None) -> DataFrame:
+    t = R.year_programs_typed(_of_year(years, academic_year))
     has = F.col("program_id").isNotNull()
     return t.select(
         "plan_id", "isu_plan_id", "plan_title", "academic_year",
@@ -121,9 +126,9 @@ def stg_year_disciplines(spark: SparkSession, landing_dir: str, academic_year: s
     return build_year_disciplines(R.landing(spark, landing_dir, "year_programs"), academic_year)
 
 
-def build_year_listing_history(years: DataFrame, academic_year: str,
+def build_year_listing_history(years: DataFrame, academic_year: str | None = None,
                                plan_ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
-    rows = years.where(F.col("academic_year") == F.lit(academic_year))
+    rows = _of_year(years, academic_year)
     if isinstance(plan_ids, DataFrame):
         rows = rows.join(plan_ids.select(F.col(plan_ids.columns[0]).alias("plan_id")).distinct(),
                          "plan_id", "left_semi")

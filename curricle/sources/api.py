@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -30,6 +31,10 @@ from pyspark.sql import functions as F
 from ..schemas import LANDING_SCHEMAS
 from .landing import landing_path
 
+BODIES_HELD = 100
+# Bytes of a Parquet row group; bodies are parsed by as many tasks as there are groups.
+ROW_GROUP_BYTES = 16 << 20
+
 Transport = Callable[[str, dict], "tuple[int, str | None]"]
 
 
@@ -54,6 +59,27 @@ class HttpTransport:
             return e.code, body
 
 
+def fetch_listing(transport: Transport, url: str, headers: dict, attempts: int = 3, wait: float = 1.0) -> dict:
+    """One page of a paged list, asked for again if it fails.
+
+    A page that still fails raises an error: its records would be missing unseen.
+    """
+    status, reason = None, ""
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(wait * attempt)
+        try:
+            status, text = transport(url, headers)
+            if status == 200 and text:
+                page = json.loads(text)
+                if isinstance(page, dict):
+                    return page
+                reason = "no JSON object"
+        except (OSError, ValueError) as e:
+            reason = str(e)
+    raise RuntimeError(f"listing {url} failed with status {status} {reason}".rstrip())
+
+
 def page_count(reported: int, page_size: int) -> int:
     """Data pages for a reported record count: 0 -> 0, 10 -> 1, 11 -> 2 (size 10)."""
     return max(0, math.ceil(reported / page_size))
@@ -72,10 +98,7 @@ def fetch_pages(spark: SparkSession, endpoint: str, transport: Transport | None
     reported_count, body)."""
     transport = transport or HttpTransport()
     headers = dict(headers or {})
-    status, body = transport(_page_url(endpoint, 1), headers)
-    if status != 200 or body is None:
-        raise RuntimeError(f"listing {endpoint} failed with status {status}")
-    reported = int(json.loads(body).get(count_field) or 0)
+    reported = int(fetch_listing(transport, _page_url(endpoint, 1), headers).get(count_field) or 0)
     n_pages = page_count(reported, page_size)
     schema = LANDING_SCHEMAS["plan_pages"]
     if n_pages == 0:
@@ -87,9 +110,8 @@ def fetch_pages(spark: SparkSession, endpoint: str, transport: Transport | None
             rows = []
             for page in pdf["id"].tolist():
                 fetched = utc_now()
-                st, text = transport(_page_url(endpoint, int(page)), headers)
+                doc = fetch_listing(transport, _page_url(endpoint, int(page)), headers)
                 landed = utc_now()
-                doc = json.loads(text) if st == 200 and text else {}
                 count = doc.get(count_field, reported)
                 for rec in doc.get(results_field) or []:
                     rows.append((fetched, landed, int(page), int(count), json.dumps(rec, ensure_ascii=False)))
@@ -119,12 +141,15 @@ def fetch_by_key(keys: DataFrame, key_col: str, url_template: str, table: str,
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for key in pdf[key_col].tolist():
-                fetched = utc_now()
-                st, text = transport(url_template.format(key=int(key)), headers)
-                rows.append((fetched, utc_now(), int(key), int(st), text))
-            yield pd.DataFrame(rows, columns=["fetched_at", "landed_at", key_col, "http_status", "body"])
+            keys_here = pdf[key_col].tolist()
+            # Bodies can be long, so only a hundred are held at a time.
+            for start in range(0, len(keys_here), BODIES_HELD):
+                rows = []
+                for key in keys_here[start:start + BODIES_HELD]:
+                    fetched = utc_now()
+                    st, text = transport(url_template.format(key=int(key)), headers)
+                    rows.append((fetched, utc_now(), int(key), int(st), text))
+                yield pd.DataFrame(rows, columns=["fetched_at", "landed_at", key_col, "http_status", "body"])
 
     return distinct.mapInPandas(fetch, schema).select(*schema.fieldNames())
 
@@ -143,18 +168,19 @@ def fetch_by_key_batched(keys: DataFrame, key_col: str, url_template: str, table
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             keys_here = pdf[key_col].tolist()
-            rows = []
             for start in range(0, len(keys_here), batch_size):
+                rows = []
                 headers = {"Authorization": f"Bearer {token_provider()}"}
                 for key in keys_here[start:start + batch_size]:
                     fetched = utc_now()
                     st, text = transport(url_template.format(key=int(key)), headers)
                     rows.append((fetched, utc_now(), int(key), int(st), text))
-            yield pd.DataFrame(rows, columns=["fetched_at", "landed_at", key_col, "http_status", "body"])
+                yield pd.DataFrame(rows, columns=["fetched_at", "landed_at", key_col, "http_status", "body"])
 
     return distinct.mapInPandas(fetch, schema).select(*schema.fieldNames())
 
 
 def land(df: DataFrame, landing_dir: str, table: str) -> None:
     """Append fetched rows to a landing table folder."""
-    df.select(*LANDING_SCHEMAS[table].fieldNames()).write.mode("append").parquet(landing_path(landing_dir, table))
+    (df.select(*LANDING_SCHEMAS[table].fieldNames()).write.mode("append")
+       .option("parquet.block.size", ROW_GROUP_BYTES).parquet(landing_path(landing_dir, table)))

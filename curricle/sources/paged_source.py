@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ..schemas import LANDING_SCHEMAS
-from .api import HttpTransport, _page_url, page_count, utc_now
+from .api import HttpTransport, _page_url, fetch_listing, page_count, utc_now
 
 
 def http_transport(options: dict) -> HttpTransport:
@@ -49,10 +49,8 @@ class PagedApiReader(DataSourceReader):
         self.per_partition = int(self.options.get("pages_per_partition", 10))
 
     def partitions(self) -> list[PageRange]:
-        status, body = _transport(self.options)(_page_url(self.endpoint, 1), {})
-        if status != 200 or body is None:
-            raise RuntimeError(f"listing {self.endpoint} failed with status {status}")
-        reported = int(json.loads(body).get("count") or 0)
+        first = fetch_listing(_transport(self.options), _page_url(self.endpoint, 1), {})
+        reported = int(first.get("count") or 0)
         n = page_count(reported, self.page_size)
         return [PageRange(p, min(n, p + self.per_partition - 1), reported)
                 for p in range(1, n + 1, self.per_partition)]
@@ -61,9 +59,8 @@ class PagedApiReader(DataSourceReader):
         transport = _transport(self.options)
         for page in range(partition.first, partition.last + 1):
             fetched = utc_now()
-            status, text = transport(_page_url(self.endpoint, page), {})
+            doc = fetch_listing(transport, _page_url(self.endpoint, page), {})
             landed = utc_now()
-            doc = json.loads(text) if status == 200 and text else {}
             count = int(doc.get("count", partition.reported))
             for rec in doc.get("results") or []:
                 yield (fetched, landed, page, count, json.dumps(rec, ensure_ascii=False))

@@ -9,7 +9,9 @@ State kept between micro-batches, all under the job's staging folder:
 
 A micro-batch stages its records, recomputes the winners of the plan buckets
 it touched from their staged records only, and marks the discipline buckets
-of the old and new winners of the (plan, poll date) pairs it touched. The
+of the old and new winners of the (plan, poll date) pairs it touched. The marks
+are stored under the batch id before the winners change, so a batch that is
+replayed after a stop still knows what the old winners held. The
 history of those discipline buckets is rebuilt from the compact winners table
 and replaces just those output partitions. Late rows are placed by fetch
 time, and no version is stored twice.
@@ -58,8 +60,15 @@ def discipline_changes_batch(spark: SparkSession, batch: DataFrame, batch_id: in
             old = (spark.read.parquet(winners_path).where(F.col("plan_bucket").isin(plan_buckets))
                    .join(touched, ["plan_id", "poll_date"], "left_semi"))
             marks = marks.unionByName(_discipline_buckets(old, n_buckets))
-        # Buckets are collected before the winners are rewritten.
+        marks_path = f"{staged_path}/marks"
+        if table_exists(spark, marks_path):
+            before = spark.read.schema("bucket int, batch_id long").parquet(marks_path)
+            marks = marks.unionByName(before.where(F.col("batch_id") == batch_id).select("bucket"))
         disc_buckets = touched_buckets(marks)
+        if disc_buckets:
+            stored = spark.range(1).select(F.explode(F.lit(disc_buckets).cast("array<int>")).alias("bucket"),
+                                           F.lit(batch_id).cast("long").alias("batch_id"))
+            overwrite_partitions(stored, marks_path, ["batch_id"])
         overwrite_partitions(new_winners, winners_path, ["plan_bucket"])
     finally:
         records.unpersist()
@@ -69,7 +78,9 @@ def discipline_changes_batch(spark: SparkSession, batch: DataFrame, batch_id: in
     history = (history_from_winners(winners)
                .withColumn("bucket", bucket_of("discipline_id", n_buckets))
                .where(F.col("bucket").isin(disc_buckets)))
-    overwrite_partitions(history, history_path, ["bucket"])
+    # A row without a discipline keeps each touched bucket's partition, also when nothing else is left in it.
+    kept = spark.range(1).select(F.explode(F.lit(disc_buckets).cast("array<int>")).alias("bucket"))
+    overwrite_partitions(history.unionByName(kept, allowMissingColumns=True), history_path, ["bucket"])
 
 
 def start_discipline_changes(spark: SparkSession, source_path: str, history_path: str, checkpoint_path: str,
@@ -86,7 +97,7 @@ def start_discipline_changes(spark: SparkSession, source_path: str, history_path
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(history_path).where("discipline_id is not null").select(*HISTORY_COLUMNS)
 
 
 def stream_discipline_changes(spark: SparkSession, landing_dir: str) -> DataFrame:

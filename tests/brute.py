@@ -940,7 +940,7 @@ def orphan_references(d):
             c[("year_programs", r["program_id"])] += 1
     for r in load(d, "tool_pages"):
         o = obj(r["body"])
-        if o is not None and as_int(o.get("id")) is not None and as_int(o.get("wp_id")) is not None:
+        if o is not None and as_int(o.get("wp_id")) is not None:
             c[("tool_pages", as_int(o.get("wp_id")))] += 1
     return [k + (n,) for k, n in c.items() if k[1] not in known]
 

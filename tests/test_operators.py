@@ -155,12 +155,20 @@ def test_json_helpers(spark):
                     J.integral_int(J.scalar_text(v, "$.l")).alias("l"),
                     J.integral_int(J.scalar_text(v, "$.m")).alias("m"),
                     J.array_size(v, "$.e").alias("e"), J.text_at(v, "$.n").alias("n"),
-                    J.is_object("b", v).alias("o")).collect()
+                    J.is_object(J.only_document(J.in_list("b"))).alias("o")).collect()
     assert [tuple(r) for r in got] == [(77, 240, None, 0, None, True), (77, 120, 1, 2, None, True),
                                        (None, None, None, None, None, False), (None, None, None, None, None, False),
                                        (1, None, None, None, None, False)]
 
 
+@pytest.mark.parametrize("text, whole", [
+    ('{"id":1}', True), (' {"id":1} \n', True), ('{"id":1}{"id":2}', False), ('{"id":1} junk}', False),
+    ('{"id":1},{"id":2}', False), ('{"id":1}],[{"id":2}', False), ("[1]", False), ("", False), (None, False)])
+def test_only_whole_objects_count_as_documents(spark, text, whole):
+    df = spark.createDataFrame([(text,)], "b string")
+    assert df.select(J.is_object(J.only_document(J.in_list("b")))).first()[0] is whole
+
+
 def test_status_decoding(spark):
     df = spark.createDataFrame([("AC",), ("WK",), ("ZZ",), ("",), (None,), ("ac",)], "s string")
     got = [tuple(r) for r in df.select(C.decode_status("s"), C.status_label("s")).collect()]
@@ -176,19 +184,6 @@ def test_level_ids_and_workload_rule(spark):
     assert got == [(False, 2), (True, 2), (False, 1), (False, 1), (False, 3), (False, None)]
 
 
-def test_states_on_dates_end_of_day_rule(spark):
-    from datetime import date
-    from curricle.operators.intervals import states_on_dates
-    h = spark.createDataFrame([(1, ts(0), "A"), (1, ts(5), "B"), (1, ts(48), "C"), (2, ts(30), "X")],
-                              "k bigint, update_ts timestamp_ntz, s string")
-    iv = validity_intervals(h, ["k"], "update_ts")
-    days = spark.createDataFrame([(date(2024, 1, 1),), (date(2024, 1, 2),), (date(2024, 1, 3),),
-                                  (date(2024, 1, 5),)], "report_date date")
-    got = sorted((r.k, str(r.report_date), r.s) for r in states_on_dates(iv, ["k"], days).collect())
-    assert got == [(1, "2024-01-01", "B"), (1, "2024-01-02", "B"), (1, "2024-01-03", "C"), (1, "2024-01-05", "C"),
-                   (2, "2024-01-02", "X"), (2, "2024-01-03", "X"), (2, "2024-01-05", "X")]
-
-
 def test_conformance_report_flags_long_text(spark):
     from curricle.plans.refresh import conformance_report
     units = spark.createDataFrame([(1, "x" * 101), (2, "ok")], "faculty_id bigint, unit_title string")

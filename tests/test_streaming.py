@@ -12,7 +12,7 @@ from tests.compare import assert_same, spark_rows
 
 def _land_in_arrival_order(spark, src_dir, table, dst, n_files):
     """Copy a landing table into ``n_files`` files, split in landing order."""
-    df = read_landing(spark, src_dir, table, spread=False)
+    df = read_landing(spark, src_dir, table)
     ranked = df.withColumn("_part", F.ntile(n_files).over(Window.orderBy("landed_at", "fetched_at")))
     parts = []
     for i in range(1, n_files + 1):
@@ -42,7 +42,7 @@ def test_incremental_plan_load_restart_equals_batch(spark, data_root, tmp_dir):
 
 def test_plan_load_replayed_batch_adds_nothing(spark, data_root, tmp_dir):
     src = f"{data_root}/odd"
-    rows = read_landing(spark, src, "plan_details", spread=False)
+    rows = read_landing(spark, src, "plan_details")
     hist, staged = f"{tmp_dir}/history", f"{tmp_dir}/staged"
     plan_load.plan_load_batch(spark, rows, 0, staged, hist, n_buckets=4)
     plan_load.plan_load_batch(spark, rows, 0, staged, hist, n_buckets=4)
@@ -81,7 +81,7 @@ def test_fetch_health_stream_equals_batch_counts(spark, data_root, tmp_dir):
     got = fetch_health.read_health(spark, updates)
     expected = []
     for t in fetch_health.KEYED_SOURCES:
-        df = read_landing(spark, src, t, spread=False)
+        df = read_landing(spark, src, t)
         agg = (df.groupBy(F.date_trunc("hour", "fetched_at").alias("w"))
                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("http_status") != 200).alias("f")))
         expected += [(t, r.w, r.n, r.f, r.f / r.n) for r in agg.collect()]

@@ -33,7 +33,7 @@ def test_hour_windows_are_utc_hours_in_another_zone(zoned, data_root, tmp_dir):
     d = f"{data_root}/odd"
     paths = {}
     for t in fetch_health.KEYED_SOURCES:
-        read_landing(zoned, d, t, spread=False).write.parquet(f"{tmp_dir}/{t}")
+        read_landing(zoned, d, t).write.parquet(f"{tmp_dir}/{t}")
         paths[t] = f"{tmp_dir}/{t}"
     fetch_health.start_fetch_health(zoned, paths, f"{tmp_dir}/u", f"{tmp_dir}/c").awaitTermination()
     got = fetch_health.read_health(zoned, f"{tmp_dir}/u").collect()

@@ -87,7 +87,8 @@ def learn(rows: list[tuple[str, int]]) -> dict[str, float]:
             break
         best = max(open_, key=lambda p: (gains[p], p))
         # A longer form that keeps nearly all of it is less likely to hit other words.
-        best = max((p for p in open_ if p.startswith(best.strip()) and gains[p] >= 0.95 * gains[best]), key=len)
+        best = max((p for p in open_ if p.startswith(best.strip()) and gains[p] >= 0.95 * gains[best]),
+                   key=lambda p: (len(p), p))
         for d in open_.pop(best):
             need[d] -= 1
         lexicon[best] = min(odds(best), MAX_WEIGHT)

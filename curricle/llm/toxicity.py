@@ -123,14 +123,20 @@ def scorer(lexicon: dict[str, float]) -> Callable[[str], float]:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
-    """At most about ``TRAIN_TOXIC`` and ``TRAIN_CLEAN`` labelled texts, drawn by hash of the id."""
-    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    """At most about ``TRAIN_TOXIC`` and ``TRAIN_CLEAN`` labelled texts, drawn by hash of the id.
+
+    So the drawn ids are few at every size of the input and are broadcast; the documents
+    stay where they are. Of several texts with one id the smallest is taken.
+    """
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     count = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     drawn = labels.where(F.when(F.col("toxic") == 1, share < TRAIN_TOXIC / max(count.get(1, 0), 1))
                          .otherwise(share < TRAIN_CLEAN / max(count.get(0, 0), 1)))
-    texts = docs.select("doc_id", F.array_join(F.array_distinct(F.split("text", r"\s+")), " ").alias("text"))
-    return [(r["text"], r["toxic"]) for r in texts.join(drawn, "doc_id").select("text", "toxic").collect()]
+    texts = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+    distinct_words = F.array_join(F.array_distinct(F.split("text", r"\s+")), " ")
+    return [(r["text"], r["toxic"]) for r in texts.select(distinct_words.alias("text"), "toxic").collect()]
 
 
 def score_texts(docs: DataFrame, lexicon: dict[str, float], keep: list[str]) -> DataFrame:

@@ -35,6 +35,24 @@ def academic_year_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return build_academic_year_load(R.landing(spark, landing_dir, "year_programs"))
 
 
+def build_credit_check(details: DataFrame, years: DataFrame) -> DataFrame:
+    plans = R.current_plans(details).select("plan_id", "labor")
+    listed = (build_academic_year_load(years).groupBy("plan_id")
+              .agg(F.count(F.lit(1)).alias("n_years"), F.sum("credits").alias("listed_credits")))
+    none = F.lit(0).cast("bigint")
+    return plans.join(listed, "plan_id", "left").select(
+        "plan_id", "labor", F.coalesce("n_years", none).alias("n_years"),
+        F.coalesce("listed_credits", none).alias("listed_credits"),
+        F.coalesce(F.col("labor") == F.col("listed_credits"), F.lit(False)).alias("adds_up"))
+
+
+def plan_discipline_credit_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per current plan: the credits of its latest listings of all academic years
+    against the plan's workload. A plan without workload or listing doesn't add up."""
+    return build_credit_check(R.landing(spark, landing_dir, "plan_details"),
+                              R.landing(spark, landing_dir, "year_programs"))
+
+
 def build_approx_distinct(years: DataFrame, units: DataFrame, rsd: float = 0.01) -> DataFrame:
     # Distinct (discipline, poll date) first: the hot university-wide
     # discipline collapses to one row per date before any join.

@@ -115,6 +115,18 @@ def core_discipline_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return build_discipline_history(R.landing(spark, landing_dir, "plan_pages"))
 
 
+def build_discipline_directions(pages: DataFrame) -> DataFrame:
+    latest = latest_per_key(build_discipline_history(pages), ["discipline_id", "direction_id"], ["update_ts"])
+    return latest.select("discipline_id", "direction_id", "discipline_code", "title", "status", "description",
+                         F.col("update_ts").alias("since"))
+
+
+def discipline_direction_current(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each discipline within each direction as of the last poll: the newest version
+    of its history, and since when it holds."""
+    return build_discipline_directions(R.landing(spark, landing_dir, "plan_pages"))
+
+
 def build_discipline_intervals(pages: DataFrame) -> DataFrame:
     h = build_discipline_history(pages).select("discipline_id", "direction_id", "update_ts", "status")
     return validity_intervals(h, ["discipline_id", "direction_id"], "update_ts").select(

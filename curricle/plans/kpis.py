@@ -205,7 +205,8 @@ def build_sliced(details: DataFrame, pages: DataFrame, disc_details: DataFrame,
     KPIs: approved_plans and wrong_workload (over current plans),
     annotated_disciplines and approved_disciplines (over current disciplines).
     Slices: programme_year, discipline_faculty, level, programme_faculty,
-    academic_year. Each entity counts once per slice value.
+    academic_year. Each entity counts once per slice value; a plan belongs to the
+    faculties of all disciplines that it lists.
     """
     return sliced_from(R.current_plans(details), K.build_current_disciplines(disc_details),
                        K.build_dim_units(units), K.build_plan_discipline_links(pages), years)
@@ -238,7 +239,13 @@ def sliced_from(current_plans: DataFrame, current_discs: DataFrame, units_dim: D
                   .join(plans, "plan_id")
                   .select("plan_id", "approved", "wrong", F.lit("academic_year").alias("slice"),
                           F.col("academic_year").alias("slice_value")))
-    plan_rows = plan_slices.unionByName(plan_years)
+    disc_faculty = (discs.join(units_dim, discs.unit_id == units_dim.faculty_id, "left")
+                         .select("discipline_id", "annotated", "approved_d", F.lit("discipline_faculty").alias("slice"),
+                                 F.col("unit_title").alias("slice_value")))
+    plan_faculties = (links.join(disc_faculty.select("discipline_id", "slice", "slice_value"), "discipline_id")
+                           .select("plan_id", "slice", "slice_value").distinct()
+                           .join(plans, "plan_id").select("plan_id", "approved", "wrong", "slice", "slice_value"))
+    plan_rows = plan_slices.unionByName(plan_years).unionByName(plan_faculties)
     plan_kpis = plan_rows.groupBy("slice", "slice_value").agg(
         F.count_distinct("plan_id").alias("total"),
         F.count_distinct(F.when(F.col("approved"), F.col("plan_id"))).alias("m_approved"),
@@ -248,9 +255,6 @@ def sliced_from(current_plans: DataFrame, current_discs: DataFrame, units_dim: D
         F.struct(F.lit("wrong_workload").alias("kpi"), F.col("total"), F.col("m_wrong").alias("matching")),
     )).alias("_k")).select("slice", "slice_value", "_k.*")
 
-    disc_faculty = (discs.join(units_dim, discs.unit_id == units_dim.faculty_id, "left")
-                         .select("discipline_id", "annotated", "approved_d", F.lit("discipline_faculty").alias("slice"),
-                                 F.col("unit_title").alias("slice_value")))
     via_plan = (links.join(plan_slices.select("plan_id", "slice", "slice_value"), "plan_id")
                      .join(discs, "discipline_id")
                      .select("discipline_id", "annotated", "approved_d", "slice", "slice_value"))

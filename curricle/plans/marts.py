@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codes as C
+from ..operators.joins import join_spread
 from ..operators.latest import rows_at_latest, top_k
 from . import core as K
 from . import responses as R
@@ -44,16 +45,16 @@ def build_plan_statuses(details: DataFrame, pages: DataFrame, disc_details: Data
 
 
 def plan_statuses_from(current_plans: DataFrame, links: DataFrame, current_discs: DataFrame) -> DataFrame:
-    plans = _plan_heads(current_plans)
-    links = links.withColumnRenamed("plan_id", "up_id")
-    discs = current_discs.withColumnRenamed("wp_id", "discipline_id")
-    rows = (links.join(discs, "discipline_id").join(plans, "up_id")
-                 .withColumn("state_name", C.status_label("wp_status")))
-    return (rows.groupBy("edu_program_name", "selection_year", F.col("structural_unit").alias("unit_title"),
-                         "level_name", "up_id", "state_name")
-                .agg(F.count_distinct("discipline_code").alias("state_count"),
-                     F.count_distinct(F.when(F.col("wp_description").isNotNull(), F.col("discipline_id")))
-                      .alias("annotated")))
+    discs = current_discs.select(F.col("wp_id").alias("discipline_id"), "discipline_code",
+                                 F.col("wp_description").isNotNull().alias("described"),
+                                 C.status_label("wp_status").alias("state_name"))
+    # A plan lists a discipline once, so described ones are counted without a distinct.
+    counts = (links.join(discs, "discipline_id").groupBy(F.col("plan_id").alias("up_id"), "state_name")
+                   .agg(F.count_distinct("discipline_code").alias("state_count"),
+                        F.count_if("described").alias("annotated")))
+    return counts.join(_plan_heads(current_plans), "up_id").select(
+        "edu_program_name", "selection_year", F.col("structural_unit").alias("unit_title"), "level_name", "up_id",
+        "state_name", "state_count", "annotated")
 
 
 def mart_plan_statuses(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -107,11 +108,11 @@ def office_report_from(current_plans: DataFrame, links: DataFrame, discs: DataFr
     markup = markup.select(F.col("discipline_id").alias("_m_id"), "prerequisites_cnt", "outcomes_cnt")
     titles = _titles(units_dim)
     eds = _editor_counts(editor_links).withColumnRenamed("discipline_id", "_e_id")
-    rows = (plans.join(links, "up_id", "left")
-                 .join(discs, F.col("discipline_id") == discs.wp_id, "left")
-                 .join(titles, discs.unit_id == titles._unit_id, "left")
-                 .join(markup, F.col("discipline_id") == markup._m_id, "left")
-                 .join(eds, F.col("discipline_id") == eds._e_id, "left"))
+    known = (discs.join(titles, discs.unit_id == titles._unit_id, "left")
+                  .join(markup, discs.wp_id == markup._m_id, "left")
+                  .join(eds, discs.wp_id == eds._e_id, "left")
+                  .withColumn("discipline_id", F.col("wp_id")))
+    rows = join_spread(plans.join(links, "up_id", "left"), known, "discipline_id", "up_id", "left")
     has_detail = F.col("wp_id").isNotNull()
     return rows.select(
         "up_id", "edu_program_name", "discipline_id", "discipline_code", "wp_title", "unit_title",
@@ -152,9 +153,9 @@ def evaluation_tools_mart_from(current_plans: DataFrame, links: DataFrame, tools
     links = links.withColumnRenamed("plan_id", "up_id")
     tl = tools.select("tool_id", "tool_type", "discipline_id")
     titles = _titles(units_dim)
-    rows = (plans.join(links, "up_id").join(tl, "discipline_id")
-                 .join(discs, F.col("discipline_id") == discs.wp_id, "left")
-                 .join(titles, discs.unit_id == titles._unit_id, "left"))
+    known = (tl.join(discs, F.col("discipline_id") == discs.wp_id, "left")
+               .join(titles, discs.unit_id == titles._unit_id, "left"))
+    rows = join_spread(plans.join(links, "up_id"), known, "discipline_id", "up_id")
     return rows.select(
         "up_id", "edu_program_name", "level_name", "selection_year", F.col("structural_unit").alias("up_unit"),
         "discipline_id", "discipline_code", "wp_title", F.col("unit_title").alias("disc_unit"),

@@ -247,6 +247,11 @@ def core_discipline_history(d):
              e["description"]) for e in kept]
 
 
+def discipline_direction_current(d):
+    newest = latest(core_discipline_history(d), lambda v: v[:2], lambda v: v[2])
+    return [k + (v[4], v[5], v[6], v[7], v[2]) for k, v in newest.items()]
+
+
 def scd0_discipline_first_seen(d):
     first = {}
     for e in discipline_entries(d):
@@ -605,6 +610,14 @@ def prerequisite_chain_depth(d):
     return out
 
 
+def plan_discipline_credit_check(d):
+    listed = defaultdict(list)
+    for plan, _, _, credits in academic_year_load(d):
+        listed[plan].append(credits)
+    return [(k, p["labor"], len(listed[k]), sum(listed[k]), p["labor"] is not None and p["labor"] == sum(listed[k]))
+            for k, p in current_plans(d).items()]
+
+
 # ------------------------------------------------------------------ more staging and dimensions
 
 def stg_unit_disciplines(d):

@@ -90,7 +90,15 @@ def test_sliced_discipline_faculty_kpis_match_direct_counts(spark, data_root):
         by_unit[k][0] += 1
         by_unit[k][1] += c[3] is not None
         by_unit[k][2] += c[4] == "AC"
-    assert len(got) == 2 * len(by_unit)
+    plans, unit_of = brute.current_plans(d), {c[0]: titles.get(c[5]) for c in brute.core_current_disciplines(d)}
+    listed = defaultdict(set)
+    for plan, discipline in brute.core_plan_discipline_links(d):
+        if plan in plans and discipline in unit_of:
+            listed[unit_of[discipline]].add(plan)
+    assert len(got) == 2 * len(by_unit) + 2 * len(listed)
+    for unit, ids in listed.items():
+        assert got[(unit, "approved_plans")] == (len(ids), sum(plans[i]["status"] == "verified" for i in ids))
+        assert got[(unit, "wrong_workload")] == (len(ids), sum(brute._wrong(plans[i]) for i in ids))
     for unit, (n, ann, appr) in by_unit.items():
         assert got[(unit, "annotated_disciplines")] == (n, ann)
         assert got[(unit, "approved_disciplines")] == (n, appr)

@@ -12,6 +12,7 @@ from curricle.functions import codes as C
 from curricle.functions import json as J
 from curricle.operators.changes import first_occurrences, keep_changes, new_rows, unseen_rows
 from curricle.operators.intervals import as_of, daily_state_counts, validity_intervals
+from curricle.operators.joins import join_spread
 from curricle.operators.latest import latest_per_key, top_k
 from curricle.operators.tables import conform, duplicate_keys, upsert, with_surrogate_ids
 
@@ -205,3 +206,12 @@ def test_salted_neighbours_equal_plain_windows(spark, events):
         plain = sorted(tuple(r) for r in fn(df, ["k"], ["t"], ["v", "t"]).collect())
         salted = sorted(tuple(r) for r in fn(df, ["k"], ["t"], ["v", "t"], bucket=F.to_date("t")).collect())
         assert plain == salted
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_equals_plain_join(spark, how):
+    left = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(60)] + [(None, 99)], "k long, a long")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "k long, b string")
+    got = join_spread(left, right, "k", "a", how)
+    assert got.columns == ["k", "a", "b"]
+    assert sorted(got.collect(), key=str) == sorted(left.join(right, "k", how).collect(), key=str)

@@ -86,6 +86,8 @@ MORE = [
     ("markup_item_changes", analysis.markup_item_changes, ()),
     ("faculty_title_variants", monitoring.faculty_title_variants, ()),
     ("discipline_cross_check", monitoring.discipline_cross_check, ()),
+    ("plan_discipline_credit_check", analysis.plan_discipline_credit_check, ()),
+    ("discipline_direction_current", core.discipline_direction_current, ()),
 ]
 
 

@@ -168,6 +168,12 @@ def test_toxicity_learns_and_folds(spark):
     assert score("") == score("blargo xblarg") == score("a clown fish") == 0
 
 
+def test_training_rows_with_repeated_and_missing_ids(spark):
+    docs = spark.createDataFrame([(1, "b b c"), (1, "a"), (1, "a"), (2, None), (None, "x"), (3, "y")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (None, 1), (3, None), (9, 1)], "doc_id long, toxic int")
+    assert in_order(toxicity.training_rows(docs, labels)) == [("a", 1), (None, 0)]
+
+
 @pytest.mark.parametrize("sizes, want", [([100, 100, 100], [200, 200 / 3, 400 / 3 + 50]), ([10, 1000], [20, 1495]), ([0, 5], [0, 7.5])])
 def test_targets_reshare_what_exceeds_the_limit(sizes, want):
     got = mixing.targets(sizes, [3, 1, 2][: len(sizes)], 1.5 * sum(sizes))

@@ -3,9 +3,10 @@
 A page becomes a tree of its elements. Each element's density is its characters
 outside links per tag, lowered by the share of characters inside links; the density
 sum of an element adds up those of its children. The element with the largest sum
-holds the article's core. The path from it up to the body gives the threshold: the
-lowest density on the path, and the highest element of the path whose other
-children all stay under it in sum is the article. Elements that are never part
+holds the article's core. An article or main element around it is taken whole. Else the
+article is the highest element around the core that adds text to it: text of its own, a
+headline before the core, or a block at least as dense as the least dense element on the
+path from the core up to the page. Elements that are never part
 of an article (menus, footers, forms, adverts, comments ...) are left out before, by
 tag name or by words in class, id and role.
 
@@ -35,6 +36,7 @@ SIDE_WORDS = re.compile(
     r"|comments?|disqus|replies|respond|sidebar|side|widget|related|recommend\w*|share|social|menu|nav\w*|breadcrumbs?"
     r"|footer|masthead|toolbar|pagination|pager|login|search)(?![a-z])", re.I)
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # What a new tag of the same family closes.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -46,12 +48,13 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)",
 class Node:
     """An element: ``items`` are its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "items", "side", "chars", "link_chars", "tags", "density", "total")
+    __slots__ = ("tag", "parent", "items", "side", "chars", "link_chars", "tags", "density", "total", "headline")
 
     def __init__(self, tag: str, parent: Node | None, side: bool):
         self.tag, self.parent, self.side, self.items = tag, parent, side, []
         self.chars = self.link_chars = self.tags = 0
         self.density = self.total = 0.0
+        self.headline = False
 
 
 def parse(page: str) -> list[Node]:
@@ -107,7 +110,9 @@ def main_node(nodes: list[Node]) -> Node:
                         * (1 - node.link_chars / max(node.chars, 1)))
         if node.tag in INLINE or not node.total:
             node.total = max(node.total, node.density)
+        node.headline = node.headline or node.tag in HEADINGS and node.chars > node.link_chars
         if up := node.parent:
+            up.headline = up.headline or node.headline
             up.chars += node.chars
             up.link_chars += node.link_chars
             up.tags += node.tags + 1
@@ -118,15 +123,34 @@ def main_node(nodes: list[Node]) -> Node:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    # Upwards as long as the element adds text that is as dense as the path.
-    for node in path[1:]:
-        others = [x for x in node.items if isinstance(x, Node) and x is not best and not x.side]
-        if node.tag in ("html", "") or best.tag in ARTICLE or not any(x.density >= threshold and x.chars for x in others):
-            break
-        best = node
+    if whole := [n for n in path if n.tag in ARTICLE]:
+        return whole[-1]
+    for branch, node in zip(path, path[1:]):
+        if adds_text(node, branch, threshold):
+            best = node
     return best
 
 
+def adds_text(node: Node, branch: Node, threshold: float) -> bool:
+    """Whether an element has article text beside ``branch``: text of its own, a headline before it or a dense block.
+
+    Blocks of links alone that stand before all such text are menus, and are marked so if there is any.
+    """
+    menus, found, before = [], False, True
+    for x in node.items:
+        if x is branch:
+            before = False
+        elif isinstance(x, str):
+            found = found or any(c.isalnum() for c in html.unescape(x))
+        elif not x.side and x.chars > x.link_chars:
+            found = found or x.tag in INLINE or x.density >= threshold or before and x.headline
+        elif before and not found and x.chars and not x.side:
+            menus.append(x)
+    for x in menus if found else ():
+        x.side = True
+    return found
+
+
 def blocks_of(node: Node) -> list[str]:
     """Texts of the blocks under an element, in page order, with single blanks."""
     blocks, run = [], []

@@ -222,6 +222,20 @@ def test_html_text():
     assert html_text.main_text("just &lt;text&gt;") == "just <text>"
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<article><h1>Title</h1><div><p>{0}<p>{1}</div></article>", "Title {0} {1}"),
+    ("<article><section><div><p>{0}<p>{0}<p>{0}</div></section><section><div><p>{1}</div></section></article>", "{0} {0} {0} {1}"),
+    ("<main><h1>Title</h1><article><div><p>{0}<p>{1}</div></article></main>", "Title {0} {1}"),
+    ("<div><section><div><p>{0}<p>{0}<p>{0}</div></section><section><div><p>{1}</div></section></div>", "{0} {0} {0} {1}"),
+    ("<ul><li><a href=/>Home</a></ul><div><div><h1>Title</h1></div><div><div><p>{0}<p>{1}</div></div></div>", "Title {0} {1}"),
+    ("<div>Direct text <div><p>{0}<p>{1}</div> and more</div>", "Direct text {0} {1} and more")])
+def test_html_text_takes_the_whole_article(page, want):
+    texts = "A long first paragraph, " * 9 + "end.", "Another one that is long, " * 9 + "end."
+    menu = "<body><nav><a href=/>Menu</a></nav>"
+    assert html_text.main_text(menu + page.format(*texts)).split() == want.format(*texts).split()
+    assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (suffix_dedup.remove_repeats(none), jaccard_join.near_duplicates(none), quality.quality_verdicts(none),

@@ -7,8 +7,8 @@ holds the article's core. An article or main element around it is taken whole. E
 article is the highest element around the core that adds text to it: text of its own, a
 headline before the core, or a block at least as dense as the least dense element on the
 path from the core up to the page. Elements that are never part
-of an article (menus, footers, forms, adverts, comments ...) are left out before, by
-tag name or by words in class, id and role.
+of an article (menus, footers, forms, adverts, comments ...) are left out before with
+all that they hold, by tag name or by words in class, id and role.
 
 Defined cases: null and empty pages have an empty text; text outside any element
 counts; unclosed and stray tags are mended like browsers do for paragraphs, lists
@@ -81,7 +81,7 @@ def parse(page: str) -> list[Node]:
             if now.tag in CLOSES.get(tag, ()):
                 now = now.parent
         named = " ".join(x[1] for x in NAMES.finditer(m[4])) if m[4] else ""
-        side = (tag in SIDE_TAGS or bool(named and tag not in ARTICLE and tag not in ("html", "body") and SIDE_WORDS.search(named))
+        side = (now.side or tag in SIDE_TAGS or bool(named and tag not in ARTICLE and tag not in ("html", "body") and SIDE_WORDS.search(named))
                 or tag == "header" and not inside_article(now))
         node = Node(tag, now, side)
         now.items.append(node)

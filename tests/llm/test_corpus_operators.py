@@ -236,6 +236,14 @@ def test_html_text_takes_the_whole_article(page, want):
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("side", ["div id=comments", "footer", "div class=advert"])
+def test_html_text_takes_nothing_from_inside_side_parts(side):
+    # Made-up comments, longer than the article.
+    inner = "<div><article>" + "<p>I liked this post a lot, thank you for writing it. " * 9 + "</article></div>"
+    for article in ("<article><p>A short article.</article>", "<div><p>A short article.</div>"):
+        assert html_text.main_text(f"<body>{article}<{side}>{inner}</{side.split()[0]}>") == "A short article."
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (suffix_dedup.remove_repeats(none), jaccard_join.near_duplicates(none), quality.quality_verdicts(none),

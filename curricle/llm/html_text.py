@@ -8,7 +8,8 @@ article is the highest element around the core that adds text to it: text of its
 headline before the core, or a block at least as dense as the least dense element on the
 path from the core up to the page. Elements that are never part
 of an article (menus, footers, forms, adverts, comments ...) are left out before with
-all that they hold, by tag name or by words in class, id and role.
+all that they hold, by tag name or where class, id or role names such a part. Headings
+and blocks that hold most of an article's text are not left out for their names.
 
 Defined cases: null and empty pages have an empty text; text outside any element
 counts; unclosed and stray tags are mended like browsers do for paragraphs, lists
@@ -20,21 +21,29 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text is never shown in these; their content runs to the closing tag.
-RAW = "script|style|noscript|template|textarea|title|iframe|svg|select|object|math"
+RAW = "script|style|noscript|template|textarea|title|iframe|svg|select|object|annotation-xml|annotation"
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
-SIDE_TAGS = frozenset("nav footer aside form button dialog menu figcaption".split())
+                   "small span strike strong sub sup time tt u var wbr math semantics menclose merror mfrac mi mmultiscripts mn mo mover "
+                   "mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
+SIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
+# Names of side parts: those that no article's text has, and those that a block with an article's text may have.
+NEVER_WORDS = re.compile(r"ads?|advert\w*|cookies?|consent|comments?|disqus|replies|respond|footer")
 SIDE_WORDS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|comments?|disqus|replies|respond|sidebar|side|widget|related|recommend\w*|share|social|menu|nav\w*|breadcrumbs?"
-    r"|footer|masthead|toolbar|pagination|pager|login|search)(?![a-z])", re.I)
+    NEVER_WORDS.pattern + r"|sponsor\w*|promo\w*|banner|notice|alert|popup|modal|newsletter|subscribe|sidebar|side|widget"
+    r"|related|recommend\w*|share|social|menu|nav|navbar|navigation|breadcrumbs?|masthead|toolbar|pagination|pager|login|search")
+# Words that say nothing of a part's content, and those that don't when joined with a side word, as in "related-posts".
+LAYOUT_WORDS = frozenset("area bar block box bottom center clearfix col column container fixed group hidden inner item items left "
+                         "lg list md outer panel right row section sm sticky top unit visible wrap wrapper x xs".split())
+JOINED_WORDS = LAYOUT_WORDS | frozenset("article articles button buttons content entry form global header icons links main media "
+                                        "page post posts primary secondary site slot stories text title".split())
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # What a new tag of the same family closes.
@@ -42,19 +51,22 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
           "th": ("td", "th"), "option": ("option",)}
 PARTS = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 
 class Node:
     """An element: ``items`` are its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "items", "side", "chars", "link_chars", "tags", "density", "total", "headline")
+    __slots__ = ("tag", "parent", "items", "side", "chars", "link_chars", "tags", "density", "total", "headline",
+                 "doubt", "scope", "size", "titled")
 
     def __init__(self, tag: str, parent: Node | None, side: bool):
         self.tag, self.parent, self.side, self.items = tag, parent, side, []
         self.chars = self.link_chars = self.tags = 0
         self.density = self.total = 0.0
-        self.headline = False
+        self.headline = self.titled = self.doubt = False
+        self.scope = self if tag in ARTICLE or not parent else parent.scope
+        self.size = 0
 
 
 def parse(page: str) -> list[Node]:
@@ -80,10 +92,13 @@ def parse(page: str) -> list[Node]:
                 now = now.parent
             if now.tag in CLOSES.get(tag, ()):
                 now = now.parent
-        named = " ".join(x[1] for x in NAMES.finditer(m[4])) if m[4] else ""
-        side = (now.side or tag in SIDE_TAGS or bool(named and tag not in ARTICLE and tag not in ("html", "body") and SIDE_WORDS.search(named))
-                or tag == "header" and not inside_article(now))
-        node = Node(tag, now, side)
+        node = Node(tag, now, now.side or tag in SIDE_TAGS or tag == "header" and now.scope is root)
+        if not node.side and m[4] and tag not in HEADINGS and tag not in ("html", "body") and (
+                tag not in ARTICLE or now.scope is not root):
+            strict = now.scope is not root or tag == "section"
+            marks = {side_name(x[1].strip("\"'").lower(), strict) for x in NAMES.finditer(m[4])}
+            node.side, node.doubt = "never" in marks, "side" in marks
+        node.doubt = node.doubt or tag == "form"
         now.items.append(node)
         nodes.append(node)
         if tag not in VOID and not (m[4] or "").endswith("/"):
@@ -93,13 +108,47 @@ def parse(page: str) -> list[Node]:
     return nodes
 
 
-def inside_article(node: Node | None) -> bool:
-    while node and node.tag not in ARTICLE:
-        node = node.parent
-    return node is not None
+@lru_cache(10_000)
+def side_name(name: str, strict: bool) -> str:
+    """What a class, id or role says of its element: "never" or "side" for side parts, else nothing.
+
+    The whole name has to be one of a side part. If not ``strict``, it is enough that one
+    of several classes ends in such a word, as in "theme-sidebar", but not "has-sidebar".
+    """
+    parts = [re.findall(r"[^\W\d_]+", x) for x in name.split()]
+    sides = [[w for w in part if SIDE_WORDS.fullmatch(w)] for part in parts]
+    if any(sides) and all(all(w in side or w in (JOINED_WORDS if side else LAYOUT_WORDS) for w in part)
+                          for part, side in zip(parts, sides)):
+        return "never" if any(NEVER_WORDS.fullmatch(w) for side in sides for w in side) else "side"
+    for part in () if strict else parts:
+        while part and part[-1] in JOINED_WORDS:
+            part.pop()
+        if part and SIDE_WORDS.fullmatch(part[-1]) and part[0] not in ("has", "with", "no", "without"):
+            return "side"
+    return ""
+
+
+def settle_doubts(nodes: list[Node]) -> None:
+    """Marks elements named like side parts, but not those that hold most of the text outside links.
+
+    Outside article and main elements, where sidebars can be longer than the article, such an
+    element is spared only if it also holds the page's title or main part, or all text.
+    """
+    for node in reversed(nodes):
+        if not node.side and node.tag != "a":
+            node.size += sum(len(x.strip()) for x in node.items if isinstance(x, str))
+            node.titled = node.titled or node.tag in ("h1", "main")
+            if up := node.parent:
+                up.size += node.size
+                up.titled = up.titled or node.titled
+    for node in nodes[1:]:
+        scope = node.parent.scope
+        most = 2 * node.size > scope.size and (scope.parent or node.titled or node.tag == "form" or node.size == scope.size)
+        node.side = node.side or node.parent.side or node.doubt and not most
 
 
 def main_node(nodes: list[Node]) -> Node:
+    settle_doubts(nodes)
     for node in reversed(nodes):
         if node.side:
             continue
@@ -169,6 +218,9 @@ def blocks_of(node: Node) -> list[str]:
             run.append(x)
         elif x.tag == "br":
             run.append(" ")
+        elif x.tag == "mtd" and not x.side:
+            run.append(" ")
+            todo.extend(reversed(x.items))
         elif not x.side or x is node:
             if x.tag not in INLINE:
                 end()

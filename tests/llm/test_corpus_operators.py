@@ -244,6 +244,21 @@ def test_html_text_takes_nothing_from_inside_side_parts(side):
         assert html_text.main_text(f"<body>{article}<{side}>{inner}</{side.split()[0]}>") == "A short article."
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<article><p>{0}<h2 id=related-work>Related</h2><p>{0}</article>", "{0} Related {0}"),
+    ("<article><p>{0}<section id=social-impact><p>{0}</section></article>", "{0} {0}"),
+    ("<div><p>{0}<section id=social-impact><h2 id=search>Search</h2><p>{0}</section></div>", "{0} Search {0}"),
+    ("<div class='content has-sidebar'><p>{0}<p>{0}</div><div class='theme-sidebar'><p>{0}</div>", "{0} {0}"),
+    ("<article><div class=widget><p>{0}</div><div class='share-buttons left'>Share</div></article>", "{0}"),
+    ("<form id=page><div class=nav-container><h1>Title</h1><p>{0}<p>{0}</div></form>", "Title {0} {0}"),
+    ("<article><p>{0}<div class=ad-box>Buy</div><div data-id=menu>{0}</div></article>", "{0} {0}"),
+    ("<article><p>{0}<figure><img><figcaption>A caption</figcaption></figure></article>", "{0} A caption"),
+    ("<article><p>{0} <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math></article>", "{0} x=1")])
+def test_html_text_drops_no_article_text_by_name(page, want):
+    text = "A paragraph of the article, " * 5 + "end."
+    assert html_text.main_text("<body>" + page.format(text)).split() == want.format(text).split()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (suffix_dedup.remove_repeats(none), jaccard_join.near_duplicates(none), quality.quality_verdicts(none),

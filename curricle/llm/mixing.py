@@ -1,10 +1,12 @@
 """Mixing sources to target weights, in blocks of words.
 
 The documents of a source are laid end to end in pseudorandom order and cut into
-blocks of ``BLOCK`` words. A source's target decides how many block slots it fills.
-The slots are dealt to output shards by multinomial draws, and slot j of a source
-takes the block that a pseudorandom permutation puts at place j, starting over with
-another permutation when all blocks are used. Slots and documents meet by block
+blocks of ``BLOCK`` words; the last may be shorter. A source's target decides how many
+block slots it fills, and its last slot takes only the words still missing, so that small
+sources meet their targets too. The slots are dealt to output shards by multinomial
+draws, and slot j of a source takes the block that a pseudorandom permutation puts at
+place j, the last block behind all others, starting over with another permutation when
+all blocks are used. Slots and documents meet by block
 number. All draws depend on the seed and the sizes only, so reruns agree.
 
 Defined cases: null and empty texts have no words and are never taken; null is a
@@ -45,6 +47,15 @@ def targets(sizes: list[int], weights: list[float], total: float, most: float =
     return result
 
 
+def slots_for(target: int, size: int) -> tuple[int, int]:
+    """How many slots hold ``target`` words of a source, and how many words the last of them takes."""
+    if not target:
+        return 0, 0
+    passes, rest = divmod(target - 1, size)
+    full, last = divmod(rest, BLOCK)
+    return passes * -(-size // BLOCK) + full + 1, last + 1
+
+
 def permuted(places: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Places under a pseudorandom permutation of 0..n-1: a Feistel network, walked until inside."""
     half = ((np.ceil(np.log2(np.maximum(n, 2))).astype(np.int64) + 1) // 2).astype(np.uint64)
@@ -97,32 +108,36 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 1) ->
     total = sum(sizes)
     goal = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], TOTAL_SHARE * total)
     blocks = [-(-n // BLOCK) for n in sizes]
-    slots = [min(round(t / BLOCK), int(MOST_REPEATS * b)) for t, b in zip(goal, blocks)]
+    slots = [slots_for(round(t), n) for t, n in zip(goal, sizes)]
     shards = max(1, -(-int(sum(goal)) // SHARD_WORDS))
     random = np.random.default_rng(seed)
     dealt = []
-    for i, n in enumerate(slots):
+    for i, (n, last) in enumerate(slots):
         counts = random.multinomial(n, np.full(shards, 1 / shards))
-        dealt += [(i, shard, int(end - c), int(end), blocks[i]) for shard, (c, end)
+        dealt += [(i, shard, int(end - c), int(end), blocks[i], n, last) for shard, (c, end)
                   in enumerate(zip(counts, np.cumsum(counts))) if c]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, shard, start, end, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            source, shard, start, end, n, slots, last = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             for i in range(batch.num_rows):
                 for at in range(start[i], end[i], 100_000):
                     slot = np.arange(at, min(at + 100_000, end[i]))
                     again = slot // n[i]
                     key = ((again + seed) * 1_000_003 + source[i]).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
-                    block = permuted(slot % n[i], np.full(len(slot), n[i]), key)
+                    place, whole = slot % n[i], max(n[i] - 1, 1)
+                    block = np.where(place == n[i] - 1, place,
+                                     permuted(np.minimum(place, whole - 1), np.full(len(slot), whole), key))
+                    take = np.where(slot == slots[i] - 1, last[i], BLOCK)
                     same = lambda x: np.full(len(slot), x)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(x.astype(np.int64)) for x in (same(source[i]), same(shard[i]), slot, again, block)],
-                        names=["source_no", "shard", "slot", "pass", "block"])
+                        [pa.array(x.astype(np.int64)) for x in (same(source[i]), same(shard[i]), slot, again, block, take)],
+                        names=["source_no", "shard", "slot", "pass", "block", "take"])
 
-    slot_rows = (spark.createDataFrame(dealt or [(0, 0, 0, 0, 1)], "source_no long, shard long, start long, stop long, n long")
+    slot_rows = (spark.createDataFrame(dealt or [(0, 0, 0, 0, 1, 0, 0)],
+                                       "source_no long, shard long, start long, stop long, n long, slots long, last long")
                  .repartition(max(1, min(len(dealt), shards * 4)))
-                 .mapInArrow(choose, "source_no long, shard long, slot long, pass long, block long"))
+                 .mapInArrow(choose, "source_no long, shard long, slot long, pass long, block long, take long"))
     sources = spark.createDataFrame([(s, i, n, t) for i, (s, n, t) in enumerate(zip(names, sizes, goal))],
                                     "own_source string, source_no long, source_size long, target double")
     sized = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("own_source"))).drop("own_source"))
@@ -132,7 +147,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 1) ->
     mixed = (slot_rows.join(pieces, ["source_no", "block"])
              .select("shard", "slot", "source", "pass", "doc_id", "text_hash",
                      F.greatest(F.col("block") * BLOCK - F.col("first"), F.lit(0)).alias("from_word"),
-                     F.least((F.col("block") + 1) * BLOCK - F.col("first"), F.col("size")).alias("to_word")))
+                     F.least(F.col("block") * BLOCK + F.col("take") - F.col("first"), F.col("size")).alias("to_word"))
+             .where(F.col("from_word") < F.col("to_word")))
     return sized, mixed
 
 

@@ -193,6 +193,27 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_small_sources_meet_their_targets(spark):
+    rng = random.Random(8)
+    # Made-up sources of one document each, beside a large one.
+    sizes = {"a": 20, "b": 50, "c": 140, "d": 300, "e": 20_000}
+    docs = spark.createDataFrame([(i, prose(rng, n), s) for i, (s, n) in enumerate(sizes.items())],
+                                 "doc_id long, text string, source string")
+    got = {r["size"]: r for r in mixing.taken_words(docs).collect()}
+    assert set(got) == set(sizes.values()) and got[20]["target"] == 40
+    assert all(r["taken"] == pytest.approx(r["target"], rel=0.02) for r in got.values())
+    assert {r["source"] for r in mixing.mixed_documents(docs).collect()} == set(sizes)
+
+
+@pytest.mark.parametrize("size", [1, 100, 128, 129, 256, 300])
+def test_slots_hold_the_target(size):
+    pass_of = [min(mixing.BLOCK, size - at) for at in range(0, size, mixing.BLOCK)]
+    for target in range(1, 2 * size + 1):
+        slots, last = mixing.slots_for(target, size)
+        held = (pass_of * 2)[:slots]
+        assert last <= held[-1] and sum(held[:-1]) + last == target
+
+
 def test_permutation_covers_every_place():
     n = 77
     got = mixing.permuted(np.arange(n), np.full(n, n), np.full(n, 9, np.uint64))

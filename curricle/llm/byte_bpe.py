@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Long texts are cut into chunks that overlap. Each chunk is split into pre-tokens and
+Texts are cut into chunks that overlap; a short text is one chunk and stays in its task. Each chunk is split into pre-tokens and
 encoded on its own, wherever Spark deals it. A chunk's first pre-tokens can be wrong, as
 it starts anywhere; but the split depends only on what follows, so from the first
 boundary that it shares with the chunk before it on, both agree. There they are
@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.split = regex.compile(pattern)
+        self.encode_piece = lru_cache(50_000)(self.encoding.encode_ordinary)
         self.written = [str(i) for i in range(max(ranks.values(), default=-1) + 1)]
 
     def encode(self, text: str) -> list[int]:
@@ -58,7 +60,7 @@ class Codec:
         for m in self.split.finditer(text):
             starts.append(m.start())
             firsts.append(len(ids))
-            ids += self.encoding.encode_ordinary(m[0])
+            ids += self.encode_piece(m[0])
         return starts, firsts, ids
 
     def stitch(self, chunks: list[dict], size: int) -> list[int]:
@@ -95,7 +97,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = Fals
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                ids = codec.encode(text.as_py())
+                starts, firsts, ids = codec.pieces(text.as_py())
+                ids = codec.stitch([{"starts": starts, "firsts": firsts, "ids": ids}], chunk)
                 rows.append((*codec.digests(ids), *[ids] * with_ids))
             columns = [pa.array(list(c)) for c in zip(*rows)] if rows else [[] for _ in names[1:]]
             if rows and with_ids:

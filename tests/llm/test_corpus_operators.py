@@ -113,6 +113,15 @@ def test_bpe_round_trip_whole_and_in_chunks(spark, docs):
         assert in_order(map(tuple, got)) == want
 
 
+def test_bpe_splits_and_stitches_short_texts_too(spark, monkeypatch):
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256}
+    # Without the encoder of whole texts, results can only come from chunks.
+    monkeypatch.setattr(byte_bpe.Codec, "encode", None)
+    docs = spark.createDataFrame([(1, "ab cab"), (2, None)], "doc_id long, text string")
+    got = {r["doc_id"]: r["ids"] for r in byte_bpe.encode_texts(docs, ranks, with_ids=True).collect()}
+    assert got == {1: [256, 32, 99, 256], 2: []}
+
+
 def test_quality_counts(docs, rows):
     got = {r["doc_id"]: r for r in quality.quality_verdicts(docs).collect()}
     for i, text, *_ in rows:

@@ -1,7 +1,8 @@
 """Toxicity: a weighted lexicon, found in texts with an Aho-Corasick automaton.
 
 Texts are folded first: small letters, no accents, look-alike letters of other
-alphabets written as Latin ones, and so are digits that touch a letter. The lexicon
+alphabets written as Latin ones, and so are digits between letters. Digits and signs at
+a word's start or end can be letters or not, so both readings are searched. The lexicon
 holds whole words and word beginnings; it is learnt from labelled documents by
 covering the toxic ones with entries that clean ones lack. Matches inside exception
 phrases don't count. The matches' weights are summed, divided by a slowly growing
@@ -31,6 +32,7 @@ SAME_LETTERS = {"a": "àáâãäåаα", "b": "ьв", "c": "çсϲ", "e": "èé
 LETTER_OF = str.maketrans({c: plain for plain, others in SAME_LETTERS.items() for c in others})
 DIGIT_OF = str.maketrans("0134578@$", "oieastbas")
 DIGITS = re.compile(r"(?<=[a-z])[0134578@$]+(?=[a-z])|(?<![\w@$])[0134578@$](?=[a-z]{2})")
+EDGES = re.compile(r"(?<=[a-z])[0134578@$]+|[0134578@$]+(?=[a-z])")
 # Harmless phrases that hold words of abuse.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 PREFIXES = (4, 5, 6, 7)
@@ -109,15 +111,17 @@ def scorer(lexicon: dict[str, float]) -> Callable[[str], float]:
 
     def score(text: str) -> float:
         text = fold(text)
-        hits = []
-        for end, (size, whole, weight) in found.iter(text):
-            start = end + 1 - size
-            if (start == 0 or not text[start - 1].isalpha()) and not (whole and text[end + 1: end + 2].isalpha()):
-                hits.append((start, weight))
+        readings = dict.fromkeys((text, EDGES.sub(lambda m: m[0].translate(DIGIT_OF), text)))
+        hits = {}  # by place, so that what both readings show counts once
+        for read in readings:
+            for end, (size, whole, weight) in found.iter(read):
+                start = end + 1 - size
+                if (start == 0 or not read[start - 1].isalpha()) and not (whole and read[end + 1: end + 2].isalpha()):
+                    hits[start, end] = weight
         if hits:
-            spans = [m.span() for m in exceptions.finditer(text)]
-            hits = [w for at, w in hits if not any(a <= at < b for a, b in spans)]
-        return 1 - math.exp(-sum(hits) / (1 + math.log1p(len(text) / 10_000)))
+            spans = [m.span() for read in readings for m in exceptions.finditer(read)]
+            hits = {at: w for at, w in hits.items() if not any(a <= at[0] < b for a, b in spans)}
+        return 1 - math.exp(-sum(hits.values()) / (1 + math.log1p(len(text) / 10_000)))
 
     return score
 

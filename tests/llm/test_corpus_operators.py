@@ -177,6 +177,15 @@ def test_toxicity_learns_and_folds(spark):
     assert score("") == score("blargo xblarg") == score("a clown fish") == 0
 
 
+@pytest.mark.parametrize("text", ["5tarbage", "57arbage", "starbag3", "st4rbage", "starb4g3", "starbage$$$", "starbage5 5"])
+def test_toxicity_reads_digits_anywhere_in_a_word(text):
+    # "starbage" stands for a word of abuse.
+    score = toxicity.scorer({"starbage ": 5.0})
+    assert score(f"so {text}, hm") == pytest.approx(score("so starbage, hm"), rel=1e-3)
+    assert score("so starbage, hm") > 0.7
+    assert score("57 arbage") == score("5 tarbage") == 0
+
+
 def test_training_rows_with_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "b b c"), (1, "a"), (1, "a"), (2, None), (None, "x"), (3, "y")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (None, 1), (3, None), (9, 1)], "doc_id long, toxic int")

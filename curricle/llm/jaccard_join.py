@@ -48,10 +48,13 @@ class Similarity:
     percent: int
 
     def bands(self) -> np.ndarray:
-        """Lower limits of the bands: the smaller set of a pair decides on the band."""
+        """Lower limits of the bands: the smaller set of a pair decides on the band.
+
+        Bands are so wide that linked sets are in the same band or in neighbouring ones.
+        """
         limits = [1]
         while limits[-1] < 1 << 40:
-            limits.append(max(limits[-1] + 1, int(limits[-1] * BAND_RATIO)))
+            limits.append(max(limits[-1] + 1, int(limits[-1] * BAND_RATIO), 100 * limits[-1] // self.percent))
         return np.array(limits)
 
     def differences(self, smaller: np.ndarray) -> np.ndarray:

@@ -94,6 +94,13 @@ def test_jaccard_groups_equal_brute_force(docs, rows, words, percent):
     assert in_order(map(tuple, got)) == in_order(want)
 
 
+@pytest.mark.parametrize("percent, small, large", [(60, 8, 13), (50, 2, 4), (20, 3, 15)])
+def test_sets_of_very_different_sizes_are_linked(spark, percent, small, large):
+    texts = [" ".join(f"w{k}" for k in range(n)) for n in (small, large)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["component_id"] for r in jaccard_join.near_duplicates(docs, 1, percent).collect()] == [0, 0]
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = jaccard_join.first_of_groups(docs)
     assert kept.columns == docs.columns

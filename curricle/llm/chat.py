@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 OPEN, OPENED, ALSO, CLOSE = "<|", ">", "<+>", "</>"
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
@@ -36,14 +37,20 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
 
     ``blocks`` are the merged turns, array<struct<role, texts>>, with escaped
     texts; ``formatted`` is their string. The loss mask covers the texts of
-    ``learn_role`` and nothing between them: ``loss_parts`` holds these texts as
-    they stand in ``formatted``.
+    ``learn_role`` and nothing between them: ``loss_spans`` holds where each of these
+    texts starts in ``formatted``, from 0, and its length in characters.
     """
-    turn = F.struct(F.col("turn").alias("turn"),
-                    escape(F.coalesce("role", F.lit(""))).alias("role"),
-                    escape(F.coalesce("text", F.lit(""))).alias("text"))
-    rows = (turns.groupBy("conv_id")
-            .agg(F.array_sort(F.collect_list(turn)).alias("turns")))
+    plain = turns.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
+                         escape(F.coalesce("text", F.lit(""))).alias("text"))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    # What stands between a text and the one before it.
+    last, opened = F.lag("role").over(order), F.concat(F.lit(OPEN), "role", F.lit(OPENED))
+    head = F.when(last.isNull(), opened).when(last == F.col("role"), ALSO).otherwise(F.concat(F.lit(CLOSE), opened))
+    length = F.length("text").cast("long")
+    end = F.sum(F.col("head") + length).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (plain.withColumn("head", F.length(head)).withColumn("start", end - length)
+            .groupBy("conv_id")
+            .agg(F.array_sort(F.collect_list(F.struct("start", length.alias("length"), "role", "text"))).alias("turns")))
     # Places (from 1) where a block starts, and one past the end.
     starts = F.expr("filter(sequence(1, size(turns)), i -> i = 1 "
                     "or turns[i - 1].role != turns[greatest(i - 2, 0)].role)")
@@ -51,11 +58,11 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
                     "coalesce(get(starts, k + 1), size(turns) + 1) - s) as texts))")
     written = F.transform("blocks", lambda b: F.concat(
         F.lit(OPEN), b["role"], F.lit(OPENED), F.array_join(b["texts"], ALSO), F.lit(CLOSE)))
-    learnt = F.flatten(F.transform(
-        F.filter("blocks", lambda b: b["role"] == escape(F.lit(learn_role))), lambda b: b["texts"]))
+    learnt = F.transform(F.filter("turns", lambda t: t["role"] == escape(F.lit(learn_role))),
+                         lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length")))
     return (rows.withColumn("starts", starts).withColumn("blocks", blocks)
             .select("conv_id", "blocks", F.array_join(written, "").alias("formatted"),
-                    learnt.alias("loss_parts")))
+                    learnt.alias("loss_spans")))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -75,7 +82,8 @@ def read_turns(formatted: Column) -> Column:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of what can be read back from each formatted conversation."""
     told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    loss = F.array_join(F.transform("loss_parts", unescape), "")
+    cut = lambda s: F.substr("formatted", (s["start"] + 1).cast("int"), s["length"].cast("int"))
+    loss = F.array_join(F.transform("loss_spans", lambda s: unescape(cut(s))), "")
     return (format_conversations(turns)
             .select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), loss.alias("loss"))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),

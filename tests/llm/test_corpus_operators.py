@@ -171,6 +171,17 @@ def test_chat_round_trip(spark):
     assert chat.conversation_digests(df.limit(0)).count() == 0
 
 
+def test_loss_spans_tell_equal_texts_apart(spark):
+    # Made-up turns that all say the same.
+    turns = [(1, k, role, "é <ok>") for k, role in enumerate(["user", "assistant", "assistant", "user", "assistant"])]
+    row = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).first()
+    text, told = row["formatted"], "é &lt;ok&gt;"
+    first = text.index("<|assistant>") + len("<|assistant>")
+    want = [first, first + len(told + "<+>"), text.rindex(told)]
+    assert [tuple(s) for s in row["loss_spans"]] == [(at, len(told)) for at in want]
+    assert all(text[at: at + len(told)] == told for at in want)
+
+
 def test_toxicity_learns_and_folds(spark):
     rng = random.Random(3)
     # "blarg" stands for a word of abuse; the texts are made up.

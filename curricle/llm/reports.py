@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curricle.llm import byte_bpe, html_text, jaccard_join, licenses, mixing, quality, suffix_dedup, top_k, toxicity
+from curricle.llm import (byte_bpe, html_text, jaccard_join, licenses, line_dedup, mixing, quality, suffix_dedup, top_k,
+                          toxicity, vector_codes)
 from curricle.llm.tables import table
 
 
@@ -59,3 +60,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(table(spark, folder, "pages"), ["page_id", "url"])
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when lines found in many documents are removed."""
+    return line_dedup.line_digests(table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, with their errors."""
+    return vector_codes.code_report(table(spark, folder, "embeddings"))

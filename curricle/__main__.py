@@ -13,9 +13,9 @@ import sys
 
 from .plans import analysis, core, kpis, marts, monitoring, refresh, staging
 from .session import build_session
-from .streaming import discipline_changes, fetch_health, plan_load
+from .streaming import change_capture, discipline_changes, fetch_health
 
-MODULES = (staging, core, kpis, marts, monitoring, analysis, plan_load, discipline_changes, fetch_health, refresh)
+MODULES = (staging, core, kpis, marts, monitoring, analysis, change_capture, discipline_changes, fetch_health, refresh)
 
 
 def jobs() -> dict:

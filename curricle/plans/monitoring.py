@@ -120,29 +120,20 @@ def duplicate_key_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _quarantine_rows(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     df = R.parsed(R.landing(spark, landing_dir, table))
     keyed = table in KEYED_TABLES
-    if table == "plan_descriptions":
-        no_key = F.coalesce(F.size(J.elements("_v", "$.result")), F.lit(0)) <= 0
-    else:
-        key = J.sub("_v", "$.id")
-        no_key = key.isNull() | F.is_variant_null(key)
-    reason = F.when(F.col("body").isNull(), F.lit("null_body"))
-    if keyed:
-        reason = F.when(F.col("http_status") != 200, F.lit("http_error")).when(
-            F.col("body").isNull(), F.lit("null_body"))
-    reason = (reason.when(~F.col("_obj"), F.lit("bad_json"))
-                    .when(no_key, F.lit("no_key")))
     return df.select(
         F.lit(table).alias("source"), "fetched_at", "landed_at",
         (F.col(KEYED_TABLES[table]) if keyed else F.lit(None).cast("bigint")).alias("key_id"),
         (F.col("http_status") if keyed else F.lit(None).cast("int")).alias("http_status"),
-        reason.alias("reason")).where(F.col("reason").isNotNull())
+        R.unusable_reason(table).alias("reason")).where(F.col("reason").isNotNull())
+
+
+DOCUMENT_TABLES = ("plan_pages", "plan_details", "discipline_details", "tool_pages", "plan_descriptions")
 
 
-def response_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+def response_quarantine(spark: SparkSession, landing_dir: str, tables: tuple[str, ...] = DOCUMENT_TABLES) -> DataFrame:
     """Unusable landed responses with the first reason that applies:
     http_error, null_body, bad_json or no_key. Usable rows are the others."""
-    return _union([_quarantine_rows(spark, landing_dir, t) for t in
-                   ("plan_pages", "plan_details", "discipline_details", "tool_pages", "plan_descriptions")])
+    return _union([_quarantine_rows(spark, landing_dir, t) for t in tables])
 
 
 def orphan_references(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """One day's chain, in dependency order, written to a warehouse folder.
 
-1. land: unusable responses go to the quarantine table. Each landing table's
-   JSON is parsed once into a typed table of usable responses (stored, so
-   lineage is cut and no later step parses JSON again).
-2. stage: histories append only new versions (a rerun appends nothing);
-   snapshot tables are replaced as a whole; second-system plans are upserted.
-3. core and dimensions: histories append new versions; current tables,
-   bridges and dimensions are replaced after a duplicate-key check.
+1. land: plan lists, plan details and discipline details are captured: only rows that landed since the
+   last run are read and parsed, and their change histories grow by them. Unusable responses go to the
+   quarantine table.
+2. stage: captured histories are published; snapshot tables are replaced as a
+   whole; second-system plans are upserted.
+3. core and dimensions: tables are replaced. Those with a key are written, checked for duplicate
+   keys, and only then take the old one's place.
 4. marts and KPIs are computed from the stored core tables and replaced.
 
 The result lists every table written with its row count.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import dim_levels, dim_states
 from ..operators.tables import append, append_new, duplicate_keys, refresh, table_exists, upsert
 from ..session import scratch_path
+from ..streaming import change_capture as C
 from . import analysis as A
 from . import core as K
 from . import kpis as P
@@ -37,7 +38,7 @@ class DuplicateKeyError(ValueError):
 
 
 def _checked(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Fail before writing when a table that must be unique on ``keys`` is not."""
+    """Fail when a table that must be unique on ``keys`` is not."""
     dups = duplicate_keys(df, keys)
     if not dups.isEmpty():
         raise DuplicateKeyError(f"{name}: duplicate keys {keys}, e.g. {dups.limit(5).collect()}")
@@ -88,7 +89,10 @@ class Warehouse:
     def replace(self, layer: str, name: str, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
         """Replace a table and return it read back from storage."""
         if keys:
-            df = _checked(df, keys, name)
+            # Computed once, into a new folder; the old table stays until the new one is checked.
+            written = scratch_path(self.spark, name)
+            refresh(df, written)
+            df = _checked(self.spark.read.parquet(written), keys, name)
         refresh(df, self.path(layer, name))
         stored = self.spark.read.parquet(self.path(layer, name))
         self.log.append((layer, name, "replace", stored.count()))
@@ -111,19 +115,21 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
     academic_year = academic_year or L["year_programs"].agg(F.max("academic_year")).first()[0] or "2023/2024"
     intake = int(academic_year[:4])
 
-    # 1. land: quarantine, then parse each landing table once into typed usable rows
-    W.replace("landing", "quarantine", Q.response_quarantine(spark, landing_dir))
-    details = W.replace("typed", "plan_details", R.plan_details_usable(L["plan_details"]))
-    disc_usable = W.replace("typed", "discipline_details",
-                            R.discipline_details_usable(L["discipline_details"], with_nested=True))
-    pages = W.replace("typed", "plan_pages", R.plan_pages_parsed(L["plan_pages"]))
-    records = pages.where(F.col("plan_id").isNotNull())
+    # 1. land: take in what is new
+    store = f"{W.root}/captured"
+    C.capture_landed(spark, landing_dir, store)
+    W.replace("landing", "quarantine", Q.response_quarantine(spark, landing_dir, ("tool_pages", "plan_descriptions"))
+              .unionByName(C.captured_quarantine(spark, store)))
+    details = C.read_records(spark, store, "plan_details")
+    disc_usable = C.read_records(spark, store, "discipline_details")
+    pages = C.read_objects(spark, store, "plan_pages")
+    records = C.read_records(spark, store, "plan_pages")
     elements = W.replace("typed", "plan_descriptions", R.plan_description_elements(L["plan_descriptions"]))
 
     # 2. stage
-    W.add_new("stg", "plan_disciplines", S.plan_list_history_from(records), ["plan_id", "update_ts"])
-    W.add_new("stg", "plan_details", S.plan_detail_history_from(details), ["plan_id", "update_ts"])
-    W.add_new("stg", "discipline_markup", S.markup_history_from(disc_usable), ["discipline_id", "update_ts"])
+    for table, name, key in (("plan_pages", "plan_disciplines", "plan_id"), ("plan_details", "plan_details", "plan_id"),
+                             ("discipline_details", "discipline_markup", "discipline_id")):
+        W.replace("stg", name, C.captured_history(spark, store, table, name), [key, "update_ts"])
     W.add_new("stg", "year_disciplines_history", S.build_year_listing_history(L["year_programs"]),
               ["plan_id", "academic_year", "first_seen"])
     W.replace("stg", "year_disciplines", S.build_year_disciplines(L["year_programs"]))
@@ -144,9 +150,9 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
     W.replace("stg", "plan_blocks", S.plan_blocks_from(S.latest_descriptions_from(elements)))
 
     # 3. core and dimensions
-    W.add_new("dds", "plan_history", K.plan_history_from(details), ["plan_id", "update_ts"])
-    W.add_new("dds", "discipline_history", K.discipline_history_from(records),
-              ["discipline_id", "direction_id", "update_ts"])
+    W.replace("dds", "plan_history", C.captured_history(spark, store, "plan_details", "plan_history"), ["plan_id", "update_ts"])
+    # A late row can take a version away, so the whole history takes the old one's place.
+    W.replace("dds", "discipline_history", K.discipline_history_from(records), ["discipline_id", "direction_id", "update_ts"])
     W.add_new("dds", "discipline_first_seen", K.scd0_from(records), ["discipline_id", "direction_id"])
     units = W.replace("dds", "units", K.build_dim_units(L["unit_programs"]), ["faculty_id"])
     editors = W.replace("dds", "editors", K.build_dim_editors(L["unit_programs"]), ["editor_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..schemas import KEYED_TABLES
 from ..sources.landing import read_landing
 
 OK = 200
@@ -37,17 +38,33 @@ def poll_date(col: str = "fetched_at") -> Column:
     return F.to_date(F.col(col))
 
 
+def unusable_reason(table: str) -> Column:
+    """Why a parsed landing row can't be used: http_error, null_body, bad_json or no_key; null if it can."""
+    if table == "plan_descriptions":
+        no_key = F.coalesce(F.size(J.elements("_v", "$.result")), F.lit(0)) <= 0
+    else:
+        key = J.sub("_v", "$.id")
+        no_key = key.isNull() | F.is_variant_null(key)
+    reason = F.when(F.col("body").isNull(), F.lit("null_body"))
+    if table in KEYED_TABLES:
+        reason = F.when(F.col("http_status") != OK, F.lit("http_error")).when(F.col("body").isNull(), F.lit("null_body"))
+    return reason.when(~F.col("_obj"), F.lit("bad_json")).when(no_key, F.lit("no_key"))
+
+
 # ---------------------------------------------------------------- plan list
 
-def plan_pages_parsed(pages: DataFrame) -> DataFrame:
-    """plan_pages rows whose body parses as a JSON object (id may be null)."""
-    p = parsed(pages).where("_obj")
-    return p.select(
-        "fetched_at", "landed_at", "page_no", "reported_count", "body",
+def plan_list_fields() -> list[Column]:
+    return [
         J.get("_v", "$.id", "bigint").alias("plan_id"),
         J.text_at("_v", "$.academic_plan_in_field_of_study").alias("dir_list"),
         J.text_at("_v", "$.wp_in_academic_plan").alias("disc_list"),
-    )
+    ]
+
+
+def plan_pages_parsed(pages: DataFrame) -> DataFrame:
+    """plan_pages rows whose body parses as a JSON object (id may be null)."""
+    p = parsed(pages).where("_obj")
+    return p.select("fetched_at", "landed_at", "page_no", "reported_count", "body", *plan_list_fields())
 
 
 def with_plan_lists(df: DataFrame) -> DataFrame:
@@ -96,12 +113,9 @@ def direction_elements(list_text: str = "dir_list") -> Column:
 
 # ---------------------------------------------------------------- plan detail
 
-def plan_details_usable(details: DataFrame) -> DataFrame:
-    """plan_details responses with status 200 and an object body, typed."""
-    p = parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+def plan_detail_fields() -> list[Column]:
     first = "$.academic_plan_in_field_of_study[0]"
-    return p.select(
-        "plan_id", "fetched_at", "landed_at", "body",
+    return [
         J.get("_v", "$.ap_isu_id", "bigint").alias("isu_id"),
         J.get("_v", "$.on_check", "string").alias("status"),
         J.integral_int(J.scalar_text("_v", "$.laboriousness")).alias("labor"),
@@ -111,7 +125,13 @@ def plan_details_usable(details: DataFrame) -> DataFrame:
         J.get("_v", first + ".title", "string").alias("title"),
         J.get("_v", first + ".training_period", "int").alias("training_period"),
         J.get("_v", first + ".structural_unit", "string").alias("structural_unit"),
-    )
+    ]
+
+
+def plan_details_usable(details: DataFrame) -> DataFrame:
+    """plan_details responses with status 200 and an object body, typed."""
+    p = parsed(details).where((F.col("http_status") == OK) & F.col("_obj"))
+    return p.select("plan_id", "fetched_at", "landed_at", "body", *plan_detail_fields())
 
 
 def current_plans(details: DataFrame) -> DataFrame:
@@ -134,9 +154,8 @@ def discipline_details_usable(details: DataFrame, with_nested: bool = True) -> D
     return _discipline_typed(p, with_nested)
 
 
-def _discipline_typed(p: DataFrame, with_nested: bool) -> DataFrame:
+def discipline_detail_fields(with_nested: bool = True) -> list[Column]:
     cols = [
-        "discipline_id", "fetched_at", "body",
         J.scalar_text("_v", "$.discipline_code").alias("discipline_code_text"),
         J.get("_v", "$.title", "string").alias("title"),
         J.get("_v", "$.description", "string").alias("description"),
@@ -153,7 +172,11 @@ def _discipline_typed(p: DataFrame, with_nested: bool) -> DataFrame:
             J.text_at("_v", "$.bibliographic_reference").alias("bibliographic_reference"),
             J.text_at("_v", "$.certification_evaluation_tools").alias("certification_evaluation_tools"),
         ]
-    return p.select(*cols)
+    return cols
+
+
+def _discipline_typed(p: DataFrame, with_nested: bool) -> DataFrame:
+    return p.select("discipline_id", "fetched_at", "body", *discipline_detail_fields(with_nested))
 
 
 def latest_disciplines(details: DataFrame, with_nested: bool = False) -> DataFrame:

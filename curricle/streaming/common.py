@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(col: Column | str, n_buckets: int) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
+from ..operators.histories import bucket_of, overwrite_partitions, touched_buckets
 
+__all__ = ["DEFAULT_BUCKETS", "bucket_of", "overwrite_partitions", "read_if_exists", "touched_buckets"]
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite);
-    rerunning the same write gives the same files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
-def touched_buckets(df: DataFrame, bucket_col: str = "bucket") -> list[int]:
-    """The distinct bucket numbers of a batch (at most the bucket count)."""
-    return [r[0] for r in df.select(bucket_col).distinct().collect()]
+DEFAULT_BUCKETS = 64
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

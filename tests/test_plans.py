@@ -8,7 +8,7 @@ import pytest
 
 from curricle.__main__ import jobs
 
-STREAMING_OR_CHAINED = {"incremental_plan_load", "stream_discipline_changes", "stream_fetch_health",
+STREAMING_OR_CHAINED = {"incremental_change_capture", "incremental_plan_load", "stream_discipline_changes", "stream_fetch_health",
                         "daily_refresh", "prerequisite_chain_depth"}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")

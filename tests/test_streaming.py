@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from curricle.plans import core, staging
 from curricle.sources.landing import read_landing
-from curricle.streaming import discipline_changes, fetch_health, plan_load
+from curricle.streaming import change_capture, discipline_changes, fetch_health
 from tests.compare import assert_same, spark_rows
 
 
@@ -24,31 +24,10 @@ def _write(part, folder):
     part.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_incremental_plan_load_restart_equals_batch(spark, data_root, tmp_dir):
+def test_incremental_plan_load_equals_batch(spark, data_root):
     src = f"{data_root}/odd"
-    folder = f"{tmp_dir}/landing/plan_details"
-    parts = _land_in_arrival_order(spark, src, "plan_details", folder, 6)
-    for p in parts[:3]:
-        _write(p, folder)
-    hist, ckpt = f"{tmp_dir}/history", f"{tmp_dir}/ckpt"
-    plan_load.start_plan_load(spark, folder, hist, ckpt, n_buckets=4, max_files_per_trigger=1).awaitTermination()
-    for p in parts[3:]:
-        _write(p, folder)
-    plan_load.start_plan_load(spark, folder, hist, ckpt, n_buckets=4, max_files_per_trigger=2).awaitTermination()
-    got = plan_load.read_history(spark, hist)
-    expected = staging.stg_plan_details(spark, src)
-    assert spark_rows(got, ["dir_list"]) == spark_rows(expected, ["dir_list"])
-
-
-def test_plan_load_replayed_batch_adds_nothing(spark, data_root, tmp_dir):
-    src = f"{data_root}/odd"
-    rows = read_landing(spark, src, "plan_details")
-    hist, staged = f"{tmp_dir}/history", f"{tmp_dir}/staged"
-    plan_load.plan_load_batch(spark, rows, 0, staged, hist, n_buckets=4)
-    plan_load.plan_load_batch(spark, rows, 0, staged, hist, n_buckets=4)
-    got = plan_load.read_history(spark, hist)
-    assert got.count() == staging.stg_plan_details(spark, src).count()
-    assert got.groupBy("plan_id", "update_ts").count().where("count > 1").count() == 0
+    got = change_capture.incremental_plan_load(spark, src)
+    assert spark_rows(got, ["dir_list"]) == spark_rows(staging.stg_plan_details(spark, src), ["dir_list"])
 
 
 def test_discipline_change_stream_restart_equals_batch(spark, data_root, tmp_dir):

@@ -1,23 +1,30 @@
-"""Equi-join for a side in which one key can hold a large share of the rows."""
+"""Equi-join for a side in which few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARTS = 8
+ROWS_PER_PART = 1_000_000
 
 
 def join_spread(left: DataFrame, right: DataFrame, key: str, spread_by: str, how: str = "inner",
-                parts: int = PARTS) -> DataFrame:
-    """Join on ``key`` where the left rows of one key are dealt to ``parts`` tasks by ``spread_by``.
+                rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Join on ``key`` where the left rows of a heavy key are dealt to several tasks by ``spread_by``.
 
-    Every right row goes to all parts, so the right side should be the smaller one.
-    Adaptive execution splits a hot key only where both sides are shuffled for that
-    very join; this holds in chains of joins too. ``how`` is inner or left.
+    Left rows are counted by key. A key with more than ``rows_per_part`` rows gets as many parts as it needs, and
+    only its right rows are copied to all of them. The table of heavy keys is broadcast: it has at most one
+    row for every ``rows_per_part`` left rows. Adaptive execution splits a hot key only where both sides are
+    shuffled for that very join; this holds in chains of joins too. ``how`` is inner or left.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a spread join is inner or left, not {how}")
-    dealt = left.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    copies = right.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    parts = F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("_parts")
+    heavy = F.broadcast(left.where(F.col(key).isNotNull()).groupBy(key).agg(parts).where("_parts > 1"))
+    # Rows without a key match nothing, so any part will do.
+    part = (F.when(F.col(key).isNull(), F.xxhash64(spread_by).cast("int"))
+            .otherwise(F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_parts")).cast("int"), F.lit(0))))
+    dealt = left.join(heavy, key, "left").withColumn("_part", part).drop("_parts")
+    all_parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    copies = right.join(heavy, key, "left").withColumn("_part", all_parts).drop("_parts")
     return dealt.join(copies, [key, "_part"], how).drop("_part")

@@ -1,6 +1,5 @@
 """Analyses: workload per academic year, approximate monitoring counts,
-description length quantiles, the prerequisite graph, status durations and
-plan list diffs."""
+description length quantiles, status durations and plan list diffs."""
 
 from __future__ import annotations
 
@@ -11,17 +10,26 @@ from ..functions import json as J
 from ..functions import times as T
 from ..operators.latest import latest_per_key, rows_at_latest
 from ..operators.sequence import with_previous
-from ..session import checkpoint_root
 from . import core as K
 from . import responses as R
 from . import staging as S
 
 
-def build_academic_year_load(years: DataFrame) -> DataFrame:
-    latest = rows_at_latest(years, ["plan_id", "academic_year"], "fetched_at")
+def latest_listings(years: DataFrame) -> DataFrame:
+    """The rows of each plan's and academic year's latest listing."""
+    return rows_at_latest(years, ["plan_id", "academic_year"], "fetched_at")
+
+
+def listed_disciplines(latest: DataFrame) -> DataFrame:
+    """The disciplines of latest listings, each once, with their document and credits."""
     progs = R.year_programs_typed(latest.where(F.col("program_id").isNotNull()))
-    one = latest_per_key(progs.select("plan_id", "academic_year", "program_id", "program", "credits"),
-                         ["plan_id", "academic_year", "program_id"], ["program"], ["credits"])
+    return latest_per_key(progs.select("plan_id", "academic_year", "program_id", "program", "credits"),
+                          ["plan_id", "academic_year", "program_id"], ["program"], ["credits"])
+
+
+def build_academic_year_load(years: DataFrame) -> DataFrame:
+    latest = latest_listings(years)
+    one = listed_disciplines(latest)
     per = one.groupBy("plan_id", "academic_year").agg(
         F.count(F.lit(1)).alias("n_disciplines"), F.sum("credits").alias("credits"))
     keys = latest.select("plan_id", "academic_year").distinct()
@@ -38,19 +46,19 @@ def academic_year_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 def build_credit_check(details: DataFrame, years: DataFrame) -> DataFrame:
     plans = R.current_plans(details).select("plan_id", "labor")
     listed = (build_academic_year_load(years).groupBy("plan_id")
-              .agg(F.count(F.lit(1)).alias("n_years"), F.sum("credits").alias("listed_credits")))
+              .agg(F.count_if(F.col("n_disciplines") > 0).alias("n_years"), F.sum("credits").alias("listed_credits")))
     none = F.lit(0).cast("bigint")
+    credits = F.coalesce("listed_credits", none)
     return plans.join(listed, "plan_id", "left").select(
-        "plan_id", "labor", F.coalesce("n_years", none).alias("n_years"),
-        F.coalesce("listed_credits", none).alias("listed_credits"),
-        F.coalesce(F.col("labor") == F.col("listed_credits"), F.lit(False)).alias("adds_up"))
+        "plan_id", "labor", F.coalesce("n_years", none).alias("n_years"), credits.alias("listed_credits"),
+        (F.col("labor") != credits).alias("mismatch"))
 
 
 def plan_discipline_credit_check(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per current plan: the credits of its latest listings of all academic years
-    against the plan's workload. A plan without workload or listing doesn't add up."""
+    """Per current plan: the credits of its latest listings over all years of study against the
+    plan's workload. ``mismatch`` is null where the workload is unknown."""
     return build_credit_check(R.landing(spark, landing_dir, "plan_details"),
-                              R.landing(spark, landing_dir, "year_programs"))
+                              R.landing(spark, landing_dir, "study_year_programs"))
 
 
 def build_approx_distinct(years: DataFrame, units: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -86,63 +94,6 @@ def description_length_quantiles(spark: SparkSession, landing_dir: str) -> DataF
     return build_description_quantiles(R.landing(spark, landing_dir, "discipline_details"))
 
 
-def prerequisite_edges(markup: DataFrame) -> DataFrame:
-    """Edge A -> B when an outcome item of A is a prerequisite item of B (A != B)."""
-    def items(col: str) -> DataFrame:
-        return (markup.select("discipline_id", F.explode(J.elements(J.parse(col), "$")).alias("_i"))
-                      .select("discipline_id", J.get("_i", "$.id", "bigint").alias("item_id"))
-                      .where(F.col("item_id").isNotNull()).distinct())
-    outs = items("outcomes").withColumnRenamed("discipline_id", "src")
-    pres = items("prerequisites").withColumnRenamed("discipline_id", "dst")
-    return outs.join(pres, "item_id").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-
-
-def build_chain_depth(spark: SparkSession, disc_details: DataFrame) -> DataFrame:
-    """Longest prerequisite chain ending at each discipline, by topological layering.
-
-    Each round removes the disciplines with no remaining incoming edge; a
-    discipline's depth is the round in which it is removed. Disciplines never
-    removed lie on or after a cycle and get a null depth. Every round is a
-    distributed join and aggregation; the layered frame is checkpointed to the
-    shared checkpoint folder each round so lineage stays short. Rounds equal
-    the longest chain length, not the number of disciplines.
-    """
-    checkpoint_root(spark)
-    markup = K.build_markup(disc_details).select("discipline_id", "prerequisites", "outcomes")
-    nodes = markup.select("discipline_id").distinct()
-    edges = prerequisite_edges(markup).checkpoint()
-    n_direct = edges.groupBy("dst").agg(F.count(F.lit(1)).cast("bigint").alias("n_direct"))
-
-    depth = nodes.select("discipline_id", F.lit(None).cast("int").alias("depth")).checkpoint()
-    remaining = edges
-    level = 0
-    while True:
-        blocked = remaining.select(F.col("dst").alias("discipline_id")).distinct()
-        newly = (depth.where(F.col("depth").isNull()).select("discipline_id")
-                      .join(blocked, "discipline_id", "left_anti")
-                      .withColumn("_new", F.lit(True)))
-        depth = (depth.join(newly, "discipline_id", "left")
-                      .select("discipline_id", F.when(F.col("_new"), F.lit(level)).otherwise(F.col("depth"))
-                              .cast("int").alias("depth"))
-                      .checkpoint())
-        added = depth.where(F.col("depth") == level).count()
-        if added == 0:
-            break
-        done = depth.where(F.col("depth").isNotNull()).select(F.col("discipline_id").alias("src"))
-        remaining = remaining.join(done, "src", "left_anti").checkpoint()
-        level += 1
-    return (depth.join(n_direct, depth.discipline_id == n_direct.dst, "left")
-                 .select("discipline_id", "depth",
-                         F.coalesce(F.col("n_direct"), F.lit(0)).cast("bigint").alias("n_direct")))
-
-
-def prerequisite_chain_depth(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per discipline: the longest chain of disciplines leading to it through
-    prerequisite items that are other disciplines' outcomes (null on or after
-    a cycle), and the number of direct predecessors."""
-    return build_chain_depth(spark, R.landing(spark, landing_dir, "discipline_details"))
-
-
 def build_status_durations(pages: DataFrame) -> DataFrame:
     iv = K.build_discipline_intervals(pages)
     last_poll = pages.agg(F.max("fetched_at")).scalar()

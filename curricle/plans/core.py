@@ -117,8 +117,7 @@ def core_discipline_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def build_discipline_directions(pages: DataFrame) -> DataFrame:
     latest = latest_per_key(build_discipline_history(pages), ["discipline_id", "direction_id"], ["update_ts"])
-    return latest.select("discipline_id", "direction_id", "discipline_code", "title", "status", "description",
-                         F.col("update_ts").alias("since"))
+    return latest.select("discipline_id", "direction_id", "status", "description", F.col("update_ts").alias("since"))
 
 
 def discipline_direction_current(spark: SparkSession, landing_dir: str) -> DataFrame:

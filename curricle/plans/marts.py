@@ -18,7 +18,7 @@ from . import core as K
 from . import responses as R
 from . import staging as S
 
-DEFAULT_LINK_PREFIX = "https://example.org/disciplines/"
+DEFAULT_LINK_PREFIX = "/work-program/"
 
 
 def _editor_counts(editor_links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ SELECT p.plan_id AS up_id, p.title AS edu_program_name, l.discipline_id, c.disci
        CAST(CASE WHEN json_type(m.body, '$.outcomes') = 'ARRAY' THEN json_array_length(m.body, '$.outcomes') END
             AS INTEGER) AS outcomes_cnt,
        CAST(coalesce(e.n, 0) AS BIGINT) AS number_of_editors,
-       'https://example.org/disciplines/' || CAST(l.discipline_id AS VARCHAR) AS link
+       '/work-program/' || CAST(l.discipline_id AS VARCHAR) AS link
 FROM plans p LEFT JOIN links l ON l.plan_id = p.plan_id LEFT JOIN cur c ON c.wp_id = l.discipline_id
      LEFT JOIN units u ON u.faculty_id = c.unit_id LEFT JOIN latest m ON m.discipline_id = l.discipline_id
      LEFT JOIN eds e ON e.discipline_id = l.discipline_id

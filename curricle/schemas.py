@@ -62,6 +62,9 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
 
 LANDING_TABLES = list(LANDING_SCHEMAS)
 
+# disciplines of a plan in every academic year of its study; landed apart from the regular polls
+LANDING_SCHEMAS["study_year_programs"] = LANDING_SCHEMAS["year_programs"]
+
 # Keyed feeds: the requested key column of each.
 KEYED_TABLES = {
     "plan_details": "plan_id",

@@ -16,12 +16,13 @@ first and transform the landed table, never the fetching DataFrame itself.
 
 from __future__ import annotations
 
+import codecs
 import json
 import math
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -32,6 +33,7 @@ from ..schemas import LANDING_SCHEMAS
 from .landing import landing_path
 
 BODIES_HELD = 100
+CHUNK_BYTES = 1 << 20
 # Bytes of a Parquet row group; bodies are parsed by as many tasks as there are groups.
 ROW_GROUP_BYTES = 16 << 20
 
@@ -59,10 +61,50 @@ class HttpTransport:
             return e.code, body
 
 
-def fetch_listing(transport: Transport, url: str, headers: dict, attempts: int = 3, wait: float = 1.0) -> dict:
+    def chunks(self, url: str, headers: dict) -> Iterator[str]:
+        """The body of a successful answer in pieces, for answers too large to hold."""
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers or {}), timeout=self.timeout) as resp:
+            while data := resp.read(CHUNK_BYTES):
+                yield decoder.decode(data)
+
+
+def array_elements(chunks: Iterable[str]) -> Iterator[dict]:
+    """The elements of a JSON array of objects that arrives in pieces; only an unfinished element is held."""
+    decoder, rest, tried, opened = json.JSONDecoder(), "", 0, False
+    for chunk in chunks:
+        rest += chunk
+        if not opened:
+            rest = rest.lstrip()
+            if not rest:
+                continue
+            if rest[0] != "[":
+                raise ValueError("the answer is no JSON array")
+            rest, opened = rest[1:], True
+        # An element that spans many pieces is only tried again when twice as much has come.
+        while len(rest) >= 2 * tried:
+            rest = rest.lstrip(" \t\r\n,")
+            try:
+                element, end = decoder.raw_decode(rest)
+            except ValueError:
+                tried = len(rest)
+                break
+            yield element
+            rest, tried = rest[end:], 0
+    while (rest := rest.lstrip(" \t\r\n,")) and rest[0] != "]":
+        element, end = decoder.raw_decode(rest)
+        yield element
+        rest = rest[end:]
+    if rest.rstrip() != "]":
+        raise ValueError("the JSON array is incomplete")
+
+
+def fetch_listing(transport: Transport, url: str, headers: dict, attempts: int = 3, wait: float = 1.0,
+                  missing_ok: bool = False) -> dict | None:
     """One page of a paged list, asked for again if it fails.
 
-    A page that still fails raises an error: its records would be missing unseen.
+    A page that still fails raises an error: its records would be missing unseen. With ``missing_ok``,
+    status 404 is an answer too: None.
     """
     status, reason = None, ""
     for attempt in range(attempts):
@@ -70,6 +112,8 @@ def fetch_listing(transport: Transport, url: str, headers: dict, attempts: int =
             time.sleep(wait * attempt)
         try:
             status, text = transport(url, headers)
+            if status == 404 and missing_ok:
+                return None
             if status == 200 and text:
                 page = json.loads(text)
                 if isinstance(page, dict):
@@ -180,6 +224,66 @@ def fetch_by_key_batched(keys: DataFrame, key_col: str, url_template: str, table
     return distinct.mapInPandas(fetch, schema).select(*schema.fieldNames())
 
 
+def fetch_snapshot(spark: SparkSession, url: str, transport: Transport | None = None,
+                   headers: dict | None = None) -> DataFrame:
+    """Read the faculty snapshot, one large array of faculties with their programs, element by element.
+
+    One landing row per faculty and program. The answer is one request, so one task reads it.
+    """
+    transport = transport or HttpTransport()
+    headers = dict(headers or {})
+    schema = LANDING_SCHEMAS["unit_programs"]
+
+    def body() -> Iterator[str]:
+        if hasattr(transport, "chunks"):
+            return transport.chunks(url, headers)
+        status, text = transport(url, headers)
+        if status != 200 or not text:
+            raise RuntimeError(f"snapshot {url} failed with status {status}")
+        return iter([text])
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            fetched = utc_now()
+            for faculty in array_elements(body()):
+                programs = faculty.get("work_programs") or []
+                for start in range(0, len(programs), BODIES_HELD):
+                    rows = [(fetched, utc_now(), faculty.get("id"), faculty.get("title"), json.dumps(p, ensure_ascii=False))
+                            for p in programs[start:start + BODIES_HELD]]
+                    yield pd.DataFrame(rows, columns=schema.fieldNames())
+
+    return spark.range(1, numPartitions=1).mapInPandas(fetch, schema)
+
+
+def fetch_by_year(keys: DataFrame, url_template: str, transport: Transport | None = None,
+                  n_partitions: int | None = None, headers: dict | None = None) -> DataFrame:
+    """Fetch the discipline listing of every distinct (plan_id, academic_year).
+
+    ``url_template`` has the fields ``{key}`` and ``{year}``. One landing row per listed discipline; an
+    empty listing is one row without a discipline, and an unknown plan or year (status 404) gives no row.
+    """
+    transport = transport or HttpTransport()
+    headers = dict(headers or {})
+    schema = LANDING_SCHEMAS["year_programs"]
+    distinct = keys.select(F.col("plan_id").cast("bigint"), "academic_year").dropna().distinct()
+    if n_partitions:
+        distinct = distinct.repartition(n_partitions)
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for plan, year in pdf.itertuples(index=False):
+                fetched = utc_now()
+                listing = fetch_listing(transport, url_template.format(key=int(plan), year=year), headers, missing_ok=True)
+                if listing is None:
+                    continue
+                common = (fetched, utc_now(), int(plan), listing.get("ap_isu_id"), listing.get("title"), year)
+                rows = [(*common, p.get("id"), json.dumps(p, ensure_ascii=False)) for p in listing.get("work_programs") or []]
+                yield pd.DataFrame(rows or [(*common, None, None)], columns=schema.fieldNames()).astype(
+                    {"isu_plan_id": "Int64", "program_id": "Int64"})
+
+    return distinct.mapInPandas(fetch, schema)
+
+
 def land(df: DataFrame, landing_dir: str, table: str) -> None:
     """Append fetched rows to a landing table folder."""
     (df.select(*LANDING_SCHEMAS[table].fieldNames()).write.mode("append")

@@ -249,7 +249,7 @@ def core_discipline_history(d):
 
 def discipline_direction_current(d):
     newest = latest(core_discipline_history(d), lambda v: v[:2], lambda v: v[2])
-    return [k + (v[4], v[5], v[6], v[7], v[2]) for k, v in newest.items()]
+    return [k + (v[6], v[7], v[2]) for k, v in newest.items()]
 
 
 def scd0_discipline_first_seen(d):
@@ -480,8 +480,9 @@ def late_arrivals(d):
     return out
 
 
-def academic_year_load(d):
-    rows = load(d, "year_programs")
+def latest_listings(d, table="year_programs"):
+    """The latest fetch time of each (plan, academic year), and its listed programs' documents."""
+    rows = load(d, table)
     newest = {}
     for r in rows:
         k = (r["plan_id"], r["academic_year"])
@@ -494,6 +495,11 @@ def academic_year_load(d):
         pk = k + (r["program_id"],)
         if pk not in progs or nkey(r["program"]) > nkey(progs[pk]):
             progs[pk] = r["program"]
+    return newest, progs
+
+
+def academic_year_load(d, table="year_programs"):
+    newest, progs = latest_listings(d, table)
     out = {k: [0, 0] for k in newest}
     for pk, prog in progs.items():
         o = obj(prog) or {}
@@ -611,13 +617,71 @@ def prerequisite_chain_depth(d):
 
 
 def plan_discipline_credit_check(d):
-    listed = defaultdict(list)
-    for plan, _, _, credits in academic_year_load(d):
-        listed[plan].append(credits)
-    return [(k, p["labor"], len(listed[k]), sum(listed[k]), p["labor"] is not None and p["labor"] == sum(listed[k]))
+    years, credits = Counter(), Counter()
+    for plan, _, n, c in academic_year_load(d, "study_year_programs"):
+        years[plan] += n > 0
+        credits[plan] += c
+    return [(k, p["labor"], years[k], credits[k], None if p["labor"] is None else credits[k] != p["labor"])
             for k, p in current_plans(d).items()]
 
 
+def plan_prerequisite_check(d):
+    semesters = defaultdict(list)
+    for (plan, _, disc), prog in latest_listings(d, "study_year_programs")[1].items():
+        semesters[plan, disc] += [as_int(s) for s in (obj(prog) or {}).get("semesters") or [] if as_int(s) is not None]
+    ids = lambda o, field: {as_int(e.get("id")) for e in _elements(o.get(field))} - {None}
+    needs = {k: ids(r["o"], "prerequisites") for k, r in latest_disciplines(d).items()}
+    gives = {k: ids(r["o"], "outcomes") for k, r in latest_disciplines(d).items()}
+    out = []
+    for (plan, disc), own in semesters.items():
+        for item in needs.get(disc, ()):
+            teaching = {x for x, items in gives.items() if item in items and x != disc}
+            providers = [x for x in teaching if (plan, x) in semesters]
+            ends = [max(semesters[plan, x]) for x in providers if semesters[plan, x]]
+            starts, provided = min(own, default=None), min(ends, default=None)
+            in_order = None
+            if teaching and not providers:
+                in_order = False
+            elif teaching and starts is not None and provided is not None:
+                in_order = provided < starts
+            out.append((plan, disc, item, starts, len(teaching), len(providers), provided, in_order))
+    return out
+
+
+def programme_intake_changes(d):
+    taught, of_plan = defaultdict(set), defaultdict(set)
+    for row in stg_plan_blocks(d):
+        of_plan[row[0]].add(row[5])
+    for plan, _, programme, _, _, _, year, _ in stg_plan_descriptions(d):
+        if programme is not None and year is not None:
+            taught[programme, year] |= of_plan[plan] - {None}
+    out = []
+    for programme, year in taught:
+        before = max((y for p, y in taught if p == programme and y < year), default=None)
+        if before is not None:
+            now, then = taught[programme, year], taught[programme, before]
+            out += [(programme, year, x, before, "kept" if x in now & then else "added" if x in now else "removed") for x in now | then]
+    return out
+
+
+def faculty_teaching_exchange(d):
+    newest, progs = latest_listings(d)
+    teaching = {r[0]: r[5] for r in core_current_disciplines(d)}
+    programme = {r[0]: r[5] for r in dim_plans(d)}
+    isu = defaultdict(int)
+    for r in load(d, "year_programs"):
+        k = r["plan_id"], r["academic_year"]
+        if r["fetched_at"] == newest[k]:
+            isu[k] = max(isu[k], r["isu_plan_id"])
+    groups = defaultdict(lambda: [set(), 0, 0])
+    for (plan, year, disc), prog in progs.items():
+        g = groups[year, teaching.get(disc), programme.get(isu[plan, year])]
+        g[0].add(plan)
+        g[1] += 1
+        g[2] += integral((obj(prog) or {}).get("credits")) or 0
+    return [k + (len(plans), n, credits) for k, (plans, n, credits) in groups.items()]
+
+
 # ------------------------------------------------------------------ more staging and dimensions
 
 def stg_unit_disciplines(d):
@@ -736,7 +800,7 @@ def mart_discipline_statuses(d):
              1 if c[3] is not None else 0, eds.get(c[0], 0)) for c in core_current_disciplines(d)]
 
 
-def mart_office_report(d, year=2022, prefix="https://example.org/disciplines/"):
+def mart_office_report(d, year=2022, prefix="/work-program/"):
     plans = {k: r for k, r in current_plans(d).items() if r["year"] == year}
     discs, units, eds = _cur_discs(d), _unit_title(d), _editor_counts(d)
     markup = {m[0]: m for m in core_markup(d)}

@@ -3,7 +3,7 @@ the small odd copy (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from curricle.plans import analysis, core, kpis, marts, monitoring, staging
+from curricle.plans import analysis, core, curriculum, kpis, marts, monitoring, staging
 from tests import brute
 from tests.compare import assert_same
 
@@ -36,7 +36,10 @@ CASES = [
     ("stg_year_disciplines_history", staging.stg_year_disciplines_history, ()),
     ("response_quarantine", monitoring.response_quarantine, ()),
     ("page_completeness", monitoring.page_completeness, ()),
-    ("prerequisite_chain_depth", analysis.prerequisite_chain_depth, ()),
+    ("prerequisite_chain_depth", curriculum.prerequisite_chain_depth, ()),
+    ("plan_prerequisite_check", curriculum.plan_prerequisite_check, ()),
+    ("programme_intake_changes", curriculum.programme_intake_changes, ()),
+    ("faculty_teaching_exchange", curriculum.faculty_teaching_exchange, ()),
 ]
 
 

@@ -22,8 +22,8 @@ def join_spread(left: DataFrame, right: DataFrame, key: str, spread_by: str, how
     parts = F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("_parts")
     heavy = F.broadcast(left.where(F.col(key).isNotNull()).groupBy(key).agg(parts).where("_parts > 1"))
     # Rows without a key match nothing, so any part will do.
-    part = (F.when(F.col(key).isNull(), F.xxhash64(spread_by).cast("int"))
-            .otherwise(F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_parts")).cast("int"), F.lit(0))))
+    part = (F.when(F.col(key).isNull(), F.hash(spread_by))
+            .otherwise(F.coalesce(F.pmod(F.hash(spread_by), F.col("_parts")), F.lit(0))))
     dealt = left.join(heavy, key, "left").withColumn("_part", part).drop("_parts")
     all_parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     copies = right.join(heavy, key, "left").withColumn("_part", all_parts).drop("_parts")

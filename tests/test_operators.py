@@ -209,9 +209,10 @@ def test_salted_neighbours_equal_plain_windows(spark, events):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_spread_join_equals_plain_join(spark, how):
+@pytest.mark.parametrize("rows_per_part", [7, 1000])
+def test_spread_join_equals_plain_join(spark, how, rows_per_part):
     left = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(60)] + [(None, 99)], "k long, a long")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "k long, b string")
-    got = join_spread(left, right, "k", "a", how)
+    got = join_spread(left, right, "k", "a", how, rows_per_part)
     assert got.columns == ["k", "a", "b"]
     assert sorted(got.collect(), key=str) == sorted(left.join(right, "k", how).collect(), key=str)

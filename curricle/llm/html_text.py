@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,9 +36,11 @@ INLINE = frozenset("a abbr b bdi bdo big br button cite code data del dfn em fon
                    "mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 SIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
 # Names of side parts: those that no article's text has, and those that a block with an article's text may have.
-NEVER_WORDS = re.compile(r"ads?|advert\w*|cookies?|consent|comments?|disqus|replies|respond|footer")
+# TOPIC_WORDS are of the first kind, but an article can have a section about them.
+TOPIC_WORDS = re.compile(r"ads?|advert\w*|cookies?|consent|footer")
+NEVER_WORDS = re.compile(TOPIC_WORDS.pattern + r"|comments?|disqus|replies|respond")
 SIDE_WORDS = re.compile(
-    NEVER_WORDS.pattern + r"|sponsor\w*|promo\w*|banner|notice|alert|popup|modal|newsletter|subscribe|sidebar|side|widget"
+    NEVER_WORDS.pattern + r"|signup|optin|paywall|sponsor\w*|promo\w*|banner|notice|alert|popup|modal|newsletter|subscribe|sidebar|side|widget"
     r"|related|recommend\w*|share|social|menu|nav|navbar|navigation|breadcrumbs?|masthead|toolbar|pagination|pager|login|search")
 # Words that say nothing of a part's content, and those that don't when joined with a side word, as in "related-posts".
 LAYOUT_WORDS = frozenset("area bar block box bottom center clearfix col column container fixed group hidden inner item items left "
@@ -49,9 +52,27 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # What a new tag of the same family closes.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
-PARTS = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+# Attributes as browsers read them: quotes only count right after "=", and what is not closed runs to the page's end.
+# Nothing is tried twice, so the time for a page is proportional to its length.
+VALUE = r"\s*+=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+)"
+ATTRIBUTES = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:{VALUE})?+)*+"
+PARTS = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(?:{RAW})(?=[\s/>]|\Z){ATTRIBUTES}(?:>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|</(?![a-zA-Z])[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)", re.S | re.I)
+RAW_NAME = re.compile(rf"<({RAW})(?=[\s/>]|\Z)", re.I)
+ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)({VALUE})?+")
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+
+
+def attributes(text: str) -> dict[str, str]:
+    """Attributes by name in small letters; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(text):
+        value = (m[2] or "").lstrip().removeprefix("=").strip()
+        if value[:1] in ("'", '"'):
+            value = value[1:].removesuffix(value[0])
+        found.setdefault(m[1].lower(), html.unescape(value))
+    return found
 
 
 class Node:
@@ -69,45 +90,74 @@ class Node:
         self.size = 0
 
 
+def page_parts(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """The page's texts and tags; contents of elements whose text is never shown are left out."""
+    at = 0
+    while m := PARTS.search(page, at):
+        yield page[at: m.start()], m if m[2] else None
+        at = m.end()
+        if raw := RAW_NAME.match(page, m.start()):
+            end = closing_tag(raw[1].lower()).search(page, at)
+            at = end.end() if end else len(page)
+    yield page[at:], None
+
+
+@lru_cache
+def closing_tag(name: str) -> re.Pattern:
+    return re.compile(rf"</{name}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I)
+
+
 def parse(page: str) -> list[Node]:
     """All elements, parents before children; the first is the page."""
     root = Node("", None, False)
-    nodes, now, at = [root], root, 0
-    for m in PARTS.finditer(page):
-        if m.start() > at:
-            now.items.append(page[at: m.start()])
-        at = m.end()
-        if not m[3]:
+    nodes, now, open_tags = [root], root, Counter()
+    for text, m in page_parts(page):
+        if text:
+            now.items.append(text)
+        if not m:
             continue
-        tag = m[3].lower()
-        if m[2]:
-            up = now
-            while up.parent and up.tag != tag:
-                up = up.parent
-            if up.parent:
-                now = up.parent
+        tag = m[2].lower()
+        if m[1]:
+            if open_tags[tag]:
+                while now.tag != tag:
+                    open_tags[now.tag] -= 1
+                    now = now.parent
+                open_tags[tag] -= 1
+                now = now.parent
             continue
         if tag not in INLINE:
-            while now.parent and (now.tag in INLINE or now.tag == "p"):
-                now = now.parent
-            if now.tag in CLOSES.get(tag, ()):
+            while now.parent and (now.tag in INLINE or now.tag == "p" or now.tag in CLOSES.get(tag, ())):
+                last = now.tag in CLOSES.get(tag, ())
+                open_tags[now.tag] -= 1
                 now = now.parent
+                if last:
+                    break
         node = Node(tag, now, now.side or tag in SIDE_TAGS or tag == "header" and now.scope is root)
-        if not node.side and m[4] and tag not in HEADINGS and tag not in ("html", "body") and (
-                tag not in ARTICLE or now.scope is not root):
-            strict = now.scope is not root or tag == "section"
-            marks = {side_name(x[1].strip("\"'").lower(), strict) for x in NAMES.finditer(m[4])}
-            node.side, node.doubt = "never" in marks, "side" in marks
+        if not node.side and m[3]:
+            judge_names(node, attributes(m[3]), root)
         node.doubt = node.doubt or tag == "form"
         now.items.append(node)
         nodes.append(node)
-        if tag not in VOID and not (m[4] or "").endswith("/"):
+        if tag not in VOID and not m[3].endswith("/"):
             now = node
-    if at < len(page):
-        now.items.append(page[at:])
+            open_tags[tag] += 1
     return nodes
 
 
+def judge_names(node: Node, attrs: dict[str, str], root: Node) -> None:
+    """Marks hidden elements, and those whose class, id or role names a side part."""
+    tag, scope = node.tag, node.parent.scope
+    if attrs.get("hidden", "until-found").lower() != "until-found" or HIDDEN_STYLE.search(attrs.get("style", "")):
+        node.side = True
+    elif tag not in HEADINGS and tag not in ("html", "body") and (tag not in ARTICLE or scope is not root):
+        strict = scope is not root or tag == "section"
+        # In an article, a section's id tells what it is about.
+        topic = tag == "section" and scope is not root and TOPIC_WORDS.fullmatch(attrs.get("id", "").lower())
+        names = [attrs.get(k, "").lower() for k in ("class", "role", *["id"] * (not topic))]
+        marks = {side_name(name, strict) for name in names if name}
+        node.side, node.doubt = "never" in marks, "side" in marks
+
+
 @lru_cache(10_000)
 def side_name(name: str, strict: bool) -> str:
     """What a class, id or role says of its element: "never" or "side" for side parts, else nothing.

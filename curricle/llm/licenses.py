@@ -1,13 +1,13 @@
 """License scan: every stretch of text that holds most of a known license notice.
 
-A document's words are cut into blocks of ``2 * STEP`` words, one starting every
-``STEP`` words, so that any notice of up to ``STEP`` words lies whole in a block.
-Blocks are joined with notices as sets: words are ordered from rare to frequent by
-the number of documents that hold them; a block can hold the share ``MIN_SHARE`` of
-a notice only if it has one of the notice's rarest words (prefix filter), enough
-words at all (length filter), and enough words left after the first one found
-(positional filter). What passes is compared in full. Only the notices, a
-parameter, are broadcast.
+Texts and notices are compared as sets of word pairs (two words in a row), so scattered words make no notice. A
+document's pairs are cut into blocks of twice the longest notice's length, each starting one such length
+after the last, so that any notice lies whole in a block. Blocks are joined with notices as sets: pairs are ordered
+from rare to frequent by the number of documents that hold them; a block can hold the share ``MIN_SHARE`` of
+a notice only if it has one of the notice's rarest pairs (prefix filter), enough
+pairs at all (length filter), and enough pairs left after the first one found
+(positional filter). What passes is compared in full, and must hold all of the notice's core: the words that
+tell it from similar ones. Only the notices, a parameter, are broadcast.
 
 Some exact phrases are looked up besides, with their places.
 
@@ -25,23 +25,34 @@ from pyspark.sql import functions as F
 
 # Exact phrases and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Well-known sentences of license notices, in small letters without punctuation.
+WARRANTY = ("the software is provided as is without warranty of any kind express or implied including but not limited to the "
+            "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or "
+            "copyright holders be liable for any claim damages or other liability whether in an action of contract tort or "
+            "otherwise arising from out of or in connection with the software or the use or other dealings in the software")
+# License notices in small letters without punctuation: label, text, and the core that must stand word for word.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "and associated documentation files to deal in the software without restriction"),
+            "and associated documentation files to deal in the software without restriction", ""),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation the rights "
+            "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom "
+            "the software is furnished to do so subject to the following conditions the above copyright notice and this permission "
+            "notice shall be included in all copies or substantial portions of the software " + WARRANTY, ""),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies", ""),
     ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in "
-                 "compliance with the license"),
+                 "compliance with the license", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met"),
+            "provided that the following conditions are met", ""),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the "
-            "gnu general public license as published by the free software foundation"),
-    ("gpl", "licensed under the gnu general public license version"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+            "gnu general public license as published by the free software foundation", "gnu general"),
+    ("gpl", "licensed under the gnu general public license version", "gnu general public license"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "commons attribution 4"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+     "attribution noncommercial 4"),
 ]
 MIN_SHARE = 0.8
-STEP = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,49 +62,61 @@ def license_words(text: Column) -> Column:
     return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def words_by_rarity(texts: DataFrame, notices: list[tuple[str, str]]) -> list[str]:
-    """The notices' words from rare to frequent, by the documents that hold them.
+def word_pairs(words: list[str]) -> list[str]:
+    """Distinct pairs of neighbouring words."""
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
-    Counts cover all documents; the driver gets one number for each word of a notice.
+
+def pairs_by_rarity(texts: DataFrame, notices: list[tuple[str, str, str]]) -> list[str]:
+    """The notices' word pairs from rare to frequent, by the documents that hold them.
+
+    Counts cover all documents; the driver gets one number for each pair of a notice.
     """
-    vocabulary = sorted({w for _, n in notices for w in n.split()})
-    held = texts.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), "words")).alias("word"))
-    count = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
-    return sorted(vocabulary, key=lambda w: (count.get(w, 0), w))
+    vocabulary = sorted({p for _, n, _ in notices for p in word_pairs(n.split())})
+    held = texts.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), "pairs")).alias("pair"))
+    count = {r["pair"]: r["count"] for r in held.groupBy("pair").count().collect()}
+    return sorted(vocabulary, key=lambda p: (count.get(p, 0), p))
 
 
-def find_notices(texts: DataFrame, notices: list[tuple[str, str]], min_share: float) -> DataFrame:
+def find_notices(texts: DataFrame, notices: list[tuple[str, str, str]], min_share: float) -> DataFrame:
     """(doc_id, text_hash, labels, score) of the documents that hold a notice."""
     spark = texts.sparkSession
-    order = words_by_rarity(texts, notices)
-    ranked = F.array(*map(F.lit, order))
-    # One row per rare word of a notice: its place, the notice's words, how many are needed.
-    rows = []
-    for label, notice in notices:
-        ws = [w for w in order if w in notice.split()]
-        need = math.ceil(min_share * len(ws) - 1e-9)
-        rows += [f"('{w}', {i}, '{label}', {need}, array({', '.join(repr(x) for x in ws)}))"
-                 for i, w in enumerate(ws[: len(ws) - need + 1])]
-    index = spark.sql(f"select * from values {', '.join(rows)} as t(word, place, label, need, notice)")
-    prefixes = F.array(*map(F.lit, sorted({r.split("'")[1] for r in rows})))
-    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(STEP)),
-                      lambda i: F.slice("words", i, 2 * STEP))
-    blocks = (texts.where(F.arrays_overlap("words", prefixes))
-              .select("doc_id", "text_hash", F.posexplode(cut).alias("block", "words"))
-              .where(F.arrays_overlap("words", prefixes))
-              .select("doc_id", "text_hash", "block", F.array_intersect(ranked, "words").alias("held")))
+    # Pairs of neighbouring words; the last word has no partner.
+    pairs = F.filter(F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
+                                lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
+    texts = texts.where(F.size("words") > 1).select("doc_id", "text_hash", pairs.alias("pairs"))
+    order = pairs_by_rarity(texts, notices)
+    ranked, place = F.array(*map(F.lit, order)), {p: i for i, p in enumerate(order)}
+    step = max(len(notice.split()) for _, notice, _ in notices)
+    # One row per rare pair of a notice: its place, the notice's pairs, how many are needed, and the core's.
+    array = lambda items: f"cast(array({', '.join(repr(x) for x in items)}) as array<string>)"
+    rows, prefixes = [], set()
+    for label, notice, core in notices:
+        own = sorted(word_pairs(notice.split()), key=place.get)
+        need = math.ceil(min_share * len(own) - 1e-9)
+        prefixes.update(own[: len(own) - need + 1])
+        rows += [f"('{p}', {i}, '{label}', {need}, {array(own)}, {array(word_pairs(core.split()))})"
+                 for i, p in enumerate(own[: len(own) - need + 1])]
+    index = spark.sql(f"select * from values {', '.join(rows)} as t(pair, place, label, need, notice, core)")
+    rare = F.array(*map(F.lit, sorted(prefixes)))
+    cut = F.transform(F.sequence(F.lit(1), F.size("pairs"), F.lit(step)), lambda i: F.slice("pairs", i, 2 * step))
+    blocks = (texts.where(F.arrays_overlap("pairs", rare))
+              .select("doc_id", "text_hash", F.posexplode(cut).alias("block", "pairs"))
+              .where(F.arrays_overlap("pairs", rare))
+              .select("doc_id", "text_hash", "block", F.array_intersect(ranked, "pairs").alias("held")))
     left = lambda size, place: F.size(size) - F.col(place)
     share = F.size(F.array_intersect("notice", "held")) / F.size("notice")
-    return (blocks.select("*", F.posexplode("held").alias("at", "word"))
-            .join(F.broadcast(index), "word")
+    return (blocks.select("*", F.posexplode("held").alias("at", "pair"))
+            .join(F.broadcast(index), "pair")
             .where((F.size("held") >= F.col("need"))
                    & (F.least(left("notice", "place"), left("held", "at")) >= F.col("need"))
-                   & (F.size(F.array_intersect("notice", "held")) >= F.col("need")))
+                   & (F.size(F.array_intersect("notice", "held")) >= F.col("need"))
+                   & (F.size(F.array_except("core", "held")) == 0))
             .groupBy("doc_id", "text_hash")
             .agg(F.collect_set("label").alias("labels"), F.max(share).alias("score")))
 
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES,
                   min_share: float = MIN_SHARE) -> DataFrame:
     """Phrases, notices and labels of every document."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -144,7 +145,7 @@ def test_quality_counts(docs, rows):
 
 
 def test_license_phrases_and_notices(spark):
-    gpl = licenses.NOTICES[3][1].replace("gnu", "GNU").replace(" it ", " it,\n")
+    gpl = next(text for label, text, _ in licenses.NOTICES if label == "gpl").replace("gnu", "GNU").replace(" it ", " it,\n")
     # Made-up documents around real license phrases.
     texts = ["x Released under the MIT License. under the mit-license", "A " * 500 + gpl, "CC BY-NC 4.0", None, "",
              "the license version of this software", "K " * 70 + "apache license, version 2.0"]
@@ -157,6 +158,45 @@ def test_license_phrases_and_notices(spark):
     assert got[5][5] == "" and got[6] == (75, 1, 70, 70, "apache-2", "apache-2")
 
 
+def test_notices_equal_brute_force(spark):
+    """Whole, edited, cut and mixed notices at all places of long texts."""
+    rng = random.Random(9)
+    step = max(len(n.split()) for _, n, _ in licenses.NOTICES)
+    pairs = lambda w: [" ".join(p) for p in zip(w, w[1:])]
+    texts = []
+    for _ in range(40):
+        parts = []
+        for _ in range(rng.randint(1, 3)):
+            notice = rng.choice(licenses.NOTICES)[1].split()
+            for _ in range(rng.choice([0, 0, 1, 3, 12])):
+                notice[rng.randrange(len(notice))] = "word"
+            parts += prose(rng, rng.randint(0, 300)).split() + notice[: rng.choice([len(notice), len(notice), 9])]
+        texts.append(" ".join(parts))
+    want = {}
+    for i, text in enumerate(texts):
+        own = pairs(re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", text))
+        blocks = [set(own[k: k + 2 * step]) for k in range(0, len(own), step)]
+        want[i] = {label for label, notice, core in licenses.NOTICES for b in blocks
+                   if len(b & set(pairs(notice.split()))) >= 0.8 * len(set(pairs(notice.split()))) and b >= set(pairs(core.split()))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: set(filter(None, r["labels"].split(","))) - set(filter(None, r["base_labels"].split(",")))
+           for r in licenses.scan_licenses(docs).collect()}
+    base = {r["doc_id"]: set(r["base_labels"].split(",")) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {i: labels - base[i] for i, labels in want.items()}
+    assert sum(map(len, want.values())) > 30
+
+
+def test_similar_and_long_notices(spark):
+    long_notice = " ".join(f"term{k}" for k in range(400))
+    texts = ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+             "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+             "Licensed taxis under the new version of the rules serve the general public; a license costs 5 euro",
+             "word " * 333 + long_notice, "Licensed under the GNU Lesser General Public License version 3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(docs, [*licenses.NOTICES, ("long", long_notice, "")]).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["cc-by-nc", "cc-by", "", "long", ""]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, in shuffled order, with neighbours of one role.
     texts = ["a <+> b", "</>", None, "&lt;|user>", "\\### </turn>", "<|assistant>&amp;&"]
@@ -316,6 +356,31 @@ def test_html_text_drops_no_article_text_by_name(page, want):
     assert html_text.main_text("<body>" + page.format(text)).split() == want.format(text).split()
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<article><p title=don't>{0}<p class=\"a\"\">{0}</article>", "{0} {0}"),
+    ("<article><p>{0}<section id=cookies><h2>Cookies</h2><p>{0}</section></article>", "{0} Cookies {0}"),
+    ("<article><p>{0}<div class=newsletter-signup>Get our letter</div><div hidden>Later</div></article>", "{0}"),
+    ("<article><p>{0}<p style='color:red; display: none'>Hidden</p><p hidden=until-found>{0}</article>", "{0} {0}"),
+    ("<article><p>1 < 2 and {0}</ ><a href='x>y'>link</a><script data-a='>'>var x='</p>'</script > end</article>", "1 < 2 and {0}link end"),
+    ("<article><p>{0}</b></div></i> goes on</article><a href='", "{0} goes on")])
+def test_html_text_reads_tags_like_browsers(page, want):
+    text = "A paragraph of the article, " * 5 + "end."
+    assert html_text.main_text("<body>" + page.format(text)).split() == want.format(text).split()
+
+
+@pytest.mark.parametrize("tag", ["<script", "<div ", "<a href='", "<!--", '<p x="', "</script", "< "])
+def test_html_text_takes_linear_time_for_unclosed_tags(tag):
+    start = time.process_time()
+    html_text.main_text(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 3
+
+
+def test_page_texts_equal_those_of_single_pages(spark):
+    pages = [(1, "u", "<article><p>One</article>", "x"), (2, None, None, "y"), (3, "u", "", None), (1, "u", "<article><p>One</article>", "x")]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, text string"), ["page_id", "url"])
+    assert in_order(map(tuple, found.collect())) == in_order([(1, "u", "One", 3), (2, None, "", 0), (3, "u", "", 0), (1, "u", "One", 3)])
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (suffix_dedup.remove_repeats(none), jaccard_join.near_duplicates(none), quality.quality_verdicts(none),

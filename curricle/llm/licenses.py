@@ -3,7 +3,7 @@
 Texts and notices are compared as sets of word pairs (two words in a row), so scattered words make no notice. A
 document's pairs are cut into blocks of twice the longest notice's length, each starting one such length
 after the last, so that any notice lies whole in a block. Blocks are joined with notices as sets: pairs are ordered
-from rare to frequent by the number of documents that hold them; a block can hold the share ``MIN_SHARE`` of
+from rare to frequent by the number of documents that hold their rarer word; a block can hold the share ``MIN_SHARE`` of
 a notice only if it has one of the notice's rarest pairs (prefix filter), enough
 pairs at all (length filter), and enough pairs left after the first one found
 (positional filter). What passes is compared in full, and must hold all of the notice's core: the words that
@@ -67,37 +67,43 @@ def word_pairs(words: list[str]) -> list[str]:
     return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
 
-def pairs_by_rarity(texts: DataFrame, notices: list[tuple[str, str, str]]) -> list[str]:
-    """The notices' word pairs from rare to frequent, by the documents that hold them.
+def holders(texts: DataFrame, notices: list[tuple[str, str, str]]) -> dict[str, int]:
+    """How many documents hold each word of the notices.
 
-    Counts cover all documents; the driver gets one number for each pair of a notice.
+    Counts cover all documents; the driver gets one number for each word of a notice.
     """
-    vocabulary = sorted({p for _, n, _ in notices for p in word_pairs(n.split())})
-    held = texts.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), "pairs")).alias("pair"))
-    count = {r["pair"]: r["count"] for r in held.groupBy("pair").count().collect()}
-    return sorted(vocabulary, key=lambda p: (count.get(p, 0), p))
+    vocabulary = sorted({w for _, n, _ in notices for w in n.split()})
+    held = texts.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), "words")).alias("word"))
+    return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
 
 
 def find_notices(texts: DataFrame, notices: list[tuple[str, str, str]], min_share: float) -> DataFrame:
     """(doc_id, text_hash, labels, score) of the documents that hold a notice."""
     spark = texts.sparkSession
-    # Pairs of neighbouring words; the last word has no partner.
-    pairs = F.filter(F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
-                                lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
-    texts = texts.where(F.size("words") > 1).select("doc_id", "text_hash", pairs.alias("pairs"))
-    order = pairs_by_rarity(texts, notices)
+    count = holders(texts, notices)
+    rarest = lambda words: sorted(set(words), key=lambda w: (count[w], w))
+    vocabulary = {p for _, n, _ in notices for p in word_pairs(n.split())}
+    order = sorted(vocabulary, key=lambda p: (min(count[w] for w in p.split()), p))
     ranked, place = F.array(*map(F.lit, order)), {p: i for i, p in enumerate(order)}
     step = max(len(notice.split()) for _, notice, _ in notices)
     # One row per rare pair of a notice: its place, the notice's pairs, how many are needed, and the core's.
     array = lambda items: f"cast(array({', '.join(repr(x) for x in items)}) as array<string>)"
-    rows, prefixes = [], set()
+    rows, prefixes, words = [], set(), set()
     for label, notice, core in notices:
         own = sorted(word_pairs(notice.split()), key=place.get)
         need = math.ceil(min_share * len(own) - 1e-9)
         prefixes.update(own[: len(own) - need + 1])
+        # A word that is missing takes at least one pair with it.
+        words.update(rarest(notice.split())[: len(own) - need + 1])
         rows += [f"('{p}', {i}, '{label}', {need}, {array(own)}, {array(word_pairs(core.split()))})"
                  for i, p in enumerate(own[: len(own) - need + 1])]
     index = spark.sql(f"select * from values {', '.join(rows)} as t(pair, place, label, need, notice, core)")
+    # Pairs of neighbouring words; the last word has no partner. They are made by a generator, so that Spark
+    # makes them once and not again wherever they are used.
+    pairs = F.filter(F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
+                                lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
+    texts = (texts.where((F.size("words") > 1) & F.arrays_overlap("words", F.array(*map(F.lit, sorted(words)))))
+             .select("doc_id", "text_hash", F.inline(F.array(F.struct(pairs.alias("pairs"))))))
     rare = F.array(*map(F.lit, sorted(prefixes)))
     cut = F.transform(F.sequence(F.lit(1), F.size("pairs"), F.lit(step)), lambda i: F.slice("pairs", i, 2 * step))
     blocks = (texts.where(F.arrays_overlap("pairs", rare))

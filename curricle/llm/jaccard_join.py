@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from curricle.llm.byte_hashes import U, byte_blocks, mixed, signed
 from curricle.llm.components import connected_components
 from curricle.llm.shingles import shingle_sets
-from curricle.llm.tables import store
+from curricle.llm.tables import apart, store, together
 
 BLOCK_BYTES = 400_000
 # Documents of a group that are compared in one piece.
@@ -97,7 +97,7 @@ def slices(hashes: np.ndarray, starts: np.ndarray, like: Similarity) -> tuple[np
         if not len(own):
             continue
         number, b = sets[own], band[own]
-        count = most[b] + most[b] // 10 + 1
+        count = most[b] + most[b] // 3 + 1
         each = size[number]
         within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
         h = hashes[np.repeat(starts[number], each) + within]
@@ -107,10 +107,14 @@ def slices(hashes: np.ndarray, starts: np.ndarray, like: Similarity) -> tuple[np
         run = np.flatnonzero(np.append(True, (who[1:] != who[:-1]) | (piece[1:] != piece[:-1])))
         key = mixed(np.bitwise_xor.reduceat(h, run) + mixed((b[who[run]] << 40 | piece[run]).astype(np.uint64)))
         found.append((number[who[run]], key))
-        # Sets with so many empty slices that two could agree in these only meet there.
+        # Two sets with many empty slices could agree in these only. Of such sets the smallest elements are keys too:
+        # two linked ones share one, for they have so many in common.
         empty = count - np.bincount(who[run], minlength=len(own))
         bare = np.flatnonzero(empty >= count - most[b])
-        found.append((number[bare], mixed(b[bare].astype(np.uint64) + U(1 << 63))))
+        leading = size[number[bare]] - -(-like.percent * size[number[bare]] // 100) + 1
+        within = np.arange(leading.sum()) - np.repeat(np.cumsum(leading) - leading, leading)
+        first = hashes[np.repeat(starts[number[bare]], leading) + within]
+        found.append((np.repeat(number[bare], leading), mixed(first + mixed(np.repeat(b[bare], leading).astype(np.uint64)))))
     return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
 
 
@@ -120,8 +124,12 @@ def sketch(members: np.ndarray, hashes: np.ndarray, n: int, bits: int) -> np.nda
     return np.packbits((np.bincount(place, minlength=n * bits) & 1).astype(np.uint8).reshape(n, bits), axis=1).view(np.uint64)
 
 
-def group_links(names: np.ndarray, starts: np.ndarray, hashes: np.ndarray, like: Similarity) -> list[tuple[int, int]]:
-    """Edges that connect exactly what the links between some sets connect."""
+def group_links(names: np.ndarray, starts: np.ndarray, hashes: np.ndarray, block: np.ndarray,
+                like: Similarity) -> list[tuple[int, int]]:
+    """Edges that connect exactly what the links between some sets connect.
+
+    Sets of two blocks are only compared across: each block is compared with itself apart.
+    """
     n, size = len(names), np.diff(np.append(starts, len(hashes)))
     member = np.repeat(np.arange(n), size)
     _, element = np.unique(hashes, return_inverse=True)
@@ -129,8 +137,9 @@ def group_links(names: np.ndarray, starts: np.ndarray, hashes: np.ndarray, like:
     rows = sketch(member, hashes, n, bits)
     component, edges = np.arange(n), []
     present = np.zeros(element.max() + 1, bool)
+    one_block = bool((block == block[0]).all())
     for i in range(n - 1):
-        others = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
+        others = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & (one_block | (block[i + 1:] != block[i])))
         small, large = np.minimum(size[i], size[others]), np.maximum(size[i], size[others])
         others = others[100 * small >= like.percent * large]
         differ = np.bitwise_count(rows[others] ^ rows[i]).sum(1)
@@ -181,21 +190,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         edges: list[tuple[int, int]] = []
-        names, starts, hashes, at = [], [], [], 0
+        names, blocks, starts, hashes, at = [], [], [], [], 0
         for chunk in table.to_batches():
             ids = chunk.column("set_id").to_numpy()
             for number, start, h in sets_of(chunk.column("bytes"), words):
                 names.append(ids[number])
+                blocks.append(chunk.column("block").to_numpy()[number])
                 starts.append(start + at)
                 hashes.append(h)
                 at += len(h)
-        names, starts, hashes = (np.concatenate(x) for x in (names, starts, hashes))
+        names, blocks, starts, hashes = (np.concatenate(x) for x in (names, blocks, starts, hashes))
         names, first = np.unique(names, return_index=True)
         if len(names) > 1:
             size = np.diff(np.append(starts, len(hashes)))[first]
             within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             hashes = hashes[np.repeat(starts[first], size) + within]
-            edges = group_links(names, np.cumsum(size) - size, hashes, like)
+            edges = group_links(names, np.cumsum(size) - size, hashes, blocks[first], like)
         a, b = zip(*edges) if edges else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -211,7 +221,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     near = (near.join(blocks, "center").withColumn("block", block)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("set_id", "center", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
+            .select("set_id", "center", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
     # Texts are fetched once for each set, from its first document.
     wanted = (measured.join(near.select("set_id").distinct(), "set_id")
               .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
@@ -240,9 +250,9 @@ def first_of_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "rows")).alias("first"))
              .select("first.doc_id", "first.text_hash", "first.rows"))
     kept = first.union(keys.where("n_shingles = 0").select("doc_id", "text_hash", F.lit(1))).toDF("own_id", "own_hash", "rows")
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (text_hash == F.col("own_hash"))
+    same = F.col("row_id").eqNullSafe(F.col("own_id")) & (F.col("row_hash") == F.col("own_hash"))
+    rows = apart(docs)
     # Only repeated rows, rare ones, are compared as rows; both joins read the same shuffle.
-    once = docs.join(kept.where("rows = 1").drop("rows"), same).select(docs.columns)
-    more = docs.join(kept.where("rows > 1").drop("rows"), same).select(docs.columns).dropDuplicates(["doc_id", "text"])
+    once = together(rows.join(kept.where("rows = 1"), same), docs.columns)
+    more = together(rows.join(kept.where("rows > 1"), same), docs.columns).dropDuplicates(["doc_id", "text"])
     return once.unionByName(more)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from curricle.llm.tables import store, words
+from curricle.llm.tables import apart, store, together, words
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE, MOST_REPEATS = 1.5, 2.0
@@ -179,8 +179,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     spans = (mixed.groupBy("doc_id", "text_hash", "pass")
              .agg(F.array_sort(F.collect_set(F.struct("from_word", "to_word"))).alias("spans"))
              .select(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"), "spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64("text") == F.col("taken_hash"))
-    columns = docs.columns
+    # Texts in the mix are never null, so both kinds of hashes agree.
+    same = F.col("row_id").eqNullSafe(F.col("taken_id")) & (F.col("row_hash") == F.col("taken_hash"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,8 +195,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                         runs.append([s["from_word"], s["to_word"]])
                 texts.append(text if runs == [[0, len(places)]] else
                              "\n".join(text[places[a][0]: places[b - 1][1]] for a, b in runs))
-            own = {"text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_arrays([own.get(c, batch.column(c)) for c in columns], names=columns)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("rest")], names=["text", "rest"])
 
-    cut_docs = docs.join(spans, same).select(*columns, "spans").mapInArrow(cut, docs.schema)
-    return cut_docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else cut_docs
+    whole = apart(docs).join(spans, same).select("text", "rest", "spans")
+    cut_docs = whole.mapInArrow(cut, whole.select("text", "rest").schema)
+    n_chars = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return together(cut_docs, docs.columns, **n_chars)

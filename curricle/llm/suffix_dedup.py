@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from curricle.llm.byte_hashes import byte_blocks, eight_bytes, joined, mixed, signed
-from curricle.llm.tables import discard, store
+from curricle.llm.tables import apart, discard, store, together
 
 WIDTH, SPAN = 200, 128
 FINER = (8, 1)
@@ -308,15 +308,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     left = (remove_repeats(docs.select("doc_id", "text"), with_bytes=True).where("n_removed > 0")
             .select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"), "kept").distinct())
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (text_hash == F.col("own_hash"))
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole_characters(F.col("kept")))
-    cut = (docs.join(left, same, "left").withColumn("text", text)
-           .where(F.col("kept").isNull() | (F.trim("text") != "")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return cut.select(docs.columns)
+    same = F.col("row_id").eqNullSafe(F.col("own_id")) & (F.col("row_hash") == F.col("own_hash"))
+    uncut = F.col("kept").isNull()
+    joined = (apart(docs).join(left, same, "left")
+              .withColumn("text", F.when(uncut, F.col("text")).otherwise(whole_characters(F.col("kept"))))
+              .where(uncut | (F.trim("text") != "")))
+    if "n_chars" not in docs.columns:
+        return together(joined, docs.columns)
+    n_chars = F.when(uncut, F.col("rest.n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
+    return together(joined, docs.columns, n_chars=n_chars)
 
 
 def whole_characters(data: Column) -> Column:

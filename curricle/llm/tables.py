@@ -44,3 +44,18 @@ def discard(stored: DataFrame) -> None:
     for path in {f.rsplit("/", 1)[0] for f in stored.inputFiles()}:
         place = spark._jvm.org.apache.hadoop.fs.Path(path)
         place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """The documents as ``text``, ``row_id``, ``row_hash`` (of the text) and ``rest``, a struct of all other columns.
+
+    So no column that documents bring along clashes with one that an operator adds.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    return docs.select("text", F.col("doc_id").alias("row_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("row_hash"), rest)
+
+
+def together(df: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns of documents taken apart before, with some of them changed."""
+    found = {"text": F.col("text")} | changed
+    return df.select([found.get(c, F.col("rest").getField(c)).alias(c) for c in columns])

@@ -143,18 +143,24 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
     return [(r["text"], r["toxic"]) for r in texts.select(distinct_words.alias("text"), "toxic").collect()]
 
 
-def score_texts(docs: DataFrame, lexicon: dict[str, float], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and ``toxicity`` of every document."""
-    fields = docs.select(*keep).schema
-    schema = fields.add("toxicity", "double")
+def score_texts(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+    """``document``, a struct of all columns of ``docs``, and its ``toxicity``."""
+    whole = docs.select("text", F.struct("*").alias("document"))
+    schema = whole.select("document").schema.add("toxicity", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = scorer(lexicon)
         for batch in batches:
             scores = pa.array([score(t.as_py() or "") for t in batch.column(0)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[*keep, "toxicity"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), scores], names=["document", "toxicity"])
 
-    return docs.select(F.col("text").alias("scored_text"), *keep).mapInArrow(run, schema)
+    return whole.mapInArrow(run, schema)
+
+
+def harmless(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose toxicity stays under the threshold, learnt from the labels that are not held out."""
+    lexicon = learn(training_rows(docs, labels.where(~held_out())))
+    return score_texts(docs, lexicon).where(F.col("toxicity") < THRESHOLD).select("document.*")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -164,6 +170,6 @@ def held_out(doc_id: str = "doc_id"):
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     lexicon = learn(training_rows(docs, labels.where(~held_out())))
-    return (score_texts(docs, lexicon, ["doc_id"])
+    return (score_texts(docs.select("doc_id", "text"), lexicon).select("document.doc_id", "toxicity")
             .select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")))

@@ -95,6 +95,27 @@ def test_jaccard_groups_equal_brute_force(docs, rows, words, percent):
     assert in_order(map(tuple, got)) == in_order(want)
 
 
+def test_unrelated_sets_rarely_meet():
+    """Sets of all sizes share no key but by chance, also the many with empty slices."""
+    rng = np.random.default_rng(3)
+    for percent in (80, 90):
+        like = jaccard_join.Similarity(5, percent)
+        for size in (1, 3, 5, 8, 20, 60, 150, 400):
+            hashes = np.sort(rng.integers(0, 1 << 64, (500, size), dtype=np.uint64), axis=1)
+            number, key = jaccard_join.slices(hashes.reshape(-1), np.arange(500) * size, like)
+            assert len(np.unique(key)) == len(key) and len(np.unique(number)) == 500
+            assert len(key) <= 500 * (0.8 * size + 2)
+
+
+def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
+    """A chain of near copies, each with one more word changed, dealt to several blocks."""
+    monkeypatch.setattr(jaccard_join, "GROUP_BLOCK", 4)
+    base = [f"w{k}" for k in range(60)]
+    texts = [" ".join([f"x{j}" for j in range(i)] + base[i:]) for i in range(20)] + ["other words " + " ".join(base[::-1])]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(21)}
+
+
 @pytest.mark.parametrize("percent, small, large", [(60, 8, 13), (50, 2, 4), (20, 3, 15)])
 def test_sets_of_very_different_sizes_are_linked(spark, percent, small, large):
     texts = [" ".join(f"w{k}" for k in range(n)) for n in (small, large)]
@@ -381,6 +402,21 @@ def test_page_texts_equal_those_of_single_pages(spark):
     assert in_order(map(tuple, found.collect())) == in_order([(1, "u", "One", 3), (2, None, "", 0), (3, "u", "", 0), (1, "u", "One", 3)])
 
 
+def test_any_extra_column_passes_through(spark):
+    """The extra columns have the names of columns that the operators add themselves."""
+    names = ("kept own_id own_hash toxicity scored_text document spans taken_id taken_hash row_id row_hash rest rows size bytes "
+             "component_id set_id").split()
+    rng = random.Random(2)
+    rows = [(i, prose(rng, 40), "a", *range(len(names))) for i in range(6)]
+    rows.append((6, rows[0][1], "a", *range(len(names))))
+    own = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    labels = own.selectExpr("doc_id", "0 as toxic")
+    for stage in (lambda d: toxicity.harmless(d, labels), jaccard_join.first_of_groups, suffix_dedup.without_repeats, mixing.mixed_documents):
+        found = stage(own)
+        assert found.columns == own.columns
+        assert all(tuple(r)[3:] == rows[0][3:] for r in found.collect())
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (suffix_dedup.remove_repeats(none), jaccard_join.near_duplicates(none), quality.quality_verdicts(none),

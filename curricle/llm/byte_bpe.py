@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK, OVERLAP = 200_000, 2_000
+# Characters; long articles have several chunks.
+CHUNK, OVERLAP = 20_000, 1_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -37,7 +38,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary; made once for each task."""
+    """Encodes and decodes with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
@@ -83,17 +84,25 @@ class Codec:
         return ids
 
 
+class Vocabulary(dict):
+    """Ranks by token, with the codec that each Python process makes of them once."""
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = False, chunk: int = CHUNK,
                  overlap: int = OVERLAP) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256), and the tokens themselves if asked for."""
-    known = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, a few MB
+    known = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))  # one vocabulary, a few MB
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(known.value)
+        codec = known.value.codec
         for batch in batches:
             rows = []
             for text in batch.column("text"):
@@ -117,13 +126,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = Fals
                                                      names=["doc_id", "text_hash", "k", "text"])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(known.value)
+        codec = known.value.codec
         for batch in batches:
             found = pd.DataFrame([codec.pieces(t) for t in batch["text"]], columns=["starts", "firsts", "ids"])
             yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
     def stitch(rows: pd.DataFrame) -> pd.DataFrame:
-        codec = Codec(known.value)
+        codec = known.value.codec
         copies = int((rows["k"] == 0).sum())
         chunks = rows.sort_values("k").drop_duplicates("k").to_dict("records")
         ids = codec.stitch(chunks, chunk)

@@ -3,12 +3,15 @@
 Each stage takes the documents that the one before kept and returns those it keeps,
 with the same columns; the last returns token counts. ``run`` stores every stage's
 result before the next reads it.
+
+Defined cases: null and empty texts are not toxic, no copies of each other and hold no passages, but the mix takes
+no words of them, so they end there. Of a repeated row one stays, of near copies that with the smallest id. Other
+columns than those of ``documents`` pass through, whatever their names. Empty tables give empty results.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curricle.llm import byte_bpe, jaccard_join, mixing, suffix_dedup, toxicity
 from curricle.llm.reports import rank_file
@@ -17,9 +20,7 @@ from curricle.llm.tables import store, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
-    labels = table(spark, folder, "labels").where(~toxicity.held_out())
-    lexicon = toxicity.learn(toxicity.training_rows(docs, labels))
-    return toxicity.score_texts(docs, lexicon, docs.columns).where(F.col("toxicity") < toxicity.THRESHOLD).drop("toxicity")
+    return toxicity.harmless(docs, table(spark, folder, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -25,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Letters that look like or are accented forms of the Latin letter before the colon.
-SAME_LETTERS = {"a": "àáâãäåаα", "b": "ьв", "c": "çсϲ", "e": "èéêëеε", "h": "һн", "i": "ìíîïіι", "j": "ј",
-                "k": "кκ", "l": "ӏ", "m": "м", "n": "ñη", "o": "òóôõöоο", "p": "рρ", "s": "ѕ", "t": "тτ",
-                "u": "ùúûüυ", "x": "хχ", "y": "ýÿуγ"}
-LETTER_OF = str.maketrans({c: plain for plain, others in SAME_LETTERS.items() for c in others})
+# Letters of other alphabets, and Latin ones without a plain form, that look like the Latin letter before the colon.
+SAME_LETTERS = {"a": "аαɑ", "b": "ьвƀ", "c": "сϲ", "d": "ԁđ", "e": "еεɛ", "g": "ɡ", "h": "һн", "i": "іιıɩ", "j": "јϳ",
+                "k": "кκ", "l": "ӏłǀ", "m": "м", "n": "ηп", "o": "оοσøօ", "p": "рρ", "q": "ԛ", "s": "ѕꜱ", "t": "тτŧ",
+                "u": "υսʋ", "v": "νѵ", "w": "ԝω", "x": "хχ", "y": "уγү", "z": "ᴢ"}
+# Accents on their own, and characters without width.
+UNSEEN = [c for c in range(0x10000) if unicodedata.category(chr(c)) in ("Mn", "Me", "Cf")]
+LETTER_OF = str.maketrans({c: plain for plain, others in SAME_LETTERS.items() for c in others}) | dict.fromkeys(UNSEEN)
 DIGIT_OF = str.maketrans("0134578@$", "oieastbas")
 DIGITS = re.compile(r"(?<=[a-z])[0134578@$]+(?=[a-z])|(?<![\w@$])[0134578@$](?=[a-z]{2})")
 EDGES = re.compile(r"(?<=[a-z])[0134578@$]+|[0134578@$]+(?=[a-z])")
@@ -43,9 +46,11 @@ THRESHOLD = 0.7
 
 
 def fold(text: str) -> str:
-    text = text.lower()
+    """Small letters without accents, all in one alphabet, with digits between them read as letters."""
     if not text.isascii():
-        text = text.translate(LETTER_OF)
+        # Takes accents off their letters, and turns wide, round or joined letters into plain ones.
+        text = unicodedata.normalize("NFKD", text).lower().translate(LETTER_OF)
+    text = text.lower()
     return DIGITS.sub(lambda m: m[0].translate(DIGIT_OF), text)
 
 

@@ -243,6 +243,12 @@ def test_loss_spans_tell_equal_texts_apart(spark):
     assert all(text[at: at + len(told)] == told for at in want)
 
 
+@pytest.mark.parametrize("spelling", ["GÁRBÄGE", "ga\u0301rba\u0304ge", "ｇａｒｂａｇｅ", "gar\u200bbage", "gar\u00adbage", "gаrbаge", "g4rb4ge"])
+def test_toxicity_sees_through_spellings(spelling):
+    """Accents, combining marks, wide letters, characters without width, Cyrillic letters and digits."""
+    assert toxicity.fold(f"x {spelling}!") == "x garbage!"
+
+
 def test_toxicity_learns_and_folds(spark):
     rng = random.Random(3)
     # "blarg" stands for a word of abuse; the texts are made up.

@@ -11,12 +11,13 @@ import argparse
 import inspect
 import sys
 
-from .plans import analysis, core, curriculum, kpis, marts, monitoring, refresh, staging
+from .plans import analysis, core, curriculum, handbook, kpis, marts, monitoring, refresh, sharing, staging
 from .session import build_session
 from .sources import polling
 from .streaming import change_capture, discipline_changes, fetch_health
 
-MODULES = (staging, core, kpis, marts, monitoring, analysis, curriculum, polling, change_capture, discipline_changes, fetch_health, refresh)
+MODULES = (staging, core, kpis, marts, monitoring, analysis, curriculum, handbook, sharing, polling, change_capture,
+           discipline_changes, fetch_health, refresh)
 
 
 def jobs() -> dict:

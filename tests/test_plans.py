@@ -9,7 +9,8 @@ import pytest
 from curricle.__main__ import jobs
 
 STREAMING_OR_CHAINED = {"incremental_change_capture", "incremental_plan_load", "stream_discipline_changes", "stream_fetch_health",
-                        "daily_refresh", "prerequisite_chain_depth", "land_poll"}
+                        "daily_refresh", "prerequisite_chain_depth", "land_poll",
+                        "pseudonymise_staff", "feed_schema_drift"}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 # Jobs whose plans hold a window without partitioning: running sums over the

@@ -1,6 +1,6 @@
 """One day's chain, in dependency order, written to a warehouse folder.
 
-1. land: plan lists, plan details and discipline details are captured: only rows that landed since the
+1. land: a poll, if asked for. Then plan lists, plan details and discipline details are captured: only rows that landed since the
    last run are read and parsed, and their change histories grow by them. Unusable responses go to the
    quarantine table.
 2. stage: captured histories are published; snapshot tables are replaced as a
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import dim_levels, dim_states
 from ..operators.tables import append, append_new, duplicate_keys, refresh, table_exists, upsert
 from ..session import scratch_path
+from ..sources import polling
 from ..streaming import change_capture as C
 from . import analysis as A
 from . import core as K
@@ -103,12 +104,16 @@ class Warehouse:
 
 
 def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
-                      academic_year: str | None = None) -> DataFrame:
+                      academic_year: str | None = None, api: polling.Api | None = None) -> DataFrame:
     """Run the chain and return (layer, table_name, mode, rows) for every table written.
 
+    With an ``api``, a poll is landed first; else the chain takes what has landed by other means.
+
     By-year listings are staged for every year; reports of one year cover
     ``academic_year`` and its intake, by default the latest year landed.
     """
+    if api:
+        polling.poll(spark, api, landing_dir)
     W = Warehouse(spark, warehouse)
     L = {t: R.landing(spark, landing_dir, t) for t in LANDING}
 

@@ -74,7 +74,7 @@ def structure_changes(counts: DataFrame) -> DataFrame:
                                                    F.lit("disappeared").alias("change"))
     return (now.unionByName(before).groupBy("source", "poll_date", "path", "json_type")
             .agg(F.count(F.lit(1)).alias("_dates"), F.max("change").alias("change"), F.max("n_values").alias("n_values"))
-            .where("_dates = 1").drop("_dates"))
+            .where("_dates = 1").select("source", "poll_date", "path", "json_type", "change", "n_values"))
 
 
 def feed_schema_drift(spark: SparkSession, landing_dir: str) -> DataFrame:

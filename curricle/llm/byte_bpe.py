@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters; long articles have several chunks.
-CHUNK, OVERLAP = 20_000, 1_000
+# Characters.
+CHUNK, OVERLAP = 200_000, 2_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

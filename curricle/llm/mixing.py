@@ -144,7 +144,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 1) ->
     pieces = (in_line(sized.where(F.col("size") > 0), total)
               .select("doc_id", "text_hash", "source", "source_no", "size", "first", F.explode(F.sequence(
                   F.floor(F.col("first") / BLOCK), F.floor((F.col("first") + F.col("size") - 1) / BLOCK))).alias("block")))
-    mixed = (slot_rows.join(pieces, ["source_no", "block"])
+    # Slots grow with the corpus, but Spark takes what a few generating rows give for small and would broadcast it.
+    mixed = (slot_rows.hint("merge").join(pieces, ["source_no", "block"])
              .select("shard", "slot", "source", "pass", "doc_id", "text_hash",
                      F.greatest(F.col("block") * BLOCK - F.col("first"), F.lit(0)).alias("from_word"),
                      F.least(F.col("block") * BLOCK + F.col("take") - F.col("first"), F.col("size")).alias("to_word"))

@@ -296,6 +296,13 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_slots_of_a_mix_are_not_broadcast(docs):
+    # There are as many slots as the corpus has blocks.
+    _, mixed = mixing.mix(docs)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[source_no", plan) and not re.search(r"BroadcastHashJoin \[source_no#\d+L?, block", plan)
+
+
 def test_small_sources_meet_their_targets(spark):
     rng = random.Random(8)
     # Made-up sources of one document each, beside a large one.

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def content_hash(columns: Sequence[str]) -> Column:
+    """A hash that tells nulls from values in every column (plain hashes skip nulls)."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
 def keep_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  tracked: Sequence[str], bucket: Column | None = None) -> DataFrame:
     """Rows that are the first of their key or whose tracked values differ,
@@ -18,38 +23,31 @@ def keep_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     A, B, A keeps three rows; exact repeats keep one; a change in an untracked
     column keeps none. Rerunning over the same input gives the same rows, and
     loading the input in several batches in order gives the same rows as one.
+    Tracked values are compared by 64-bit hashes, so that long texts are moved
+    only if the caller reads them from the result.
 
     ``bucket`` (for example the poll date) splits a key's sequence so that a
-    key holding a large share of all rows is compared in many tasks. One
-    window over (key, bucket) gives every row its in-bucket predecessor and
-    its bucket's last value. Rows with a predecessor are decided at once; the
-    first row of each bucket -- one row per key and bucket -- is compared with
-    the previous bucket's last value in a second window over the key, whose
-    groups are bounded by the number of buckets, not by the key's row count.
-    Both branches read the same shuffle of the input.
+    key holding a large share of all rows is compared in many tasks. Every row
+    is compared with its predecessor in (key, bucket), and the first one with
+    the last hash of the key's previous bucket. Only these hashes, one per key
+    and bucket, are put in line per key; the rows themselves are dealt once.
+    A caller that reads no more than keys and ``order`` has them sent once.
     """
-    keys, order, tracked = list(keys), list(order), list(tracked)
-    t = F.struct(*[F.col(c) for c in tracked])
-
-    def changed(prev: str):
-        return F.col(prev).isNull() | ~F.col("_t").eqNullSafe(F.col(prev))
-
+    keys, order, columns = list(keys), list(order), df.columns
+    x = df.withColumn("_digest", content_hash(tracked))
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order)
-        marked = df.withColumn("_t", t).withColumn("_prev", F.lag("_t").over(w))
-        return marked.where(changed("_prev")).drop("_t", "_prev")
-
-    w_in = Window.partitionBy(*keys, "_b").orderBy(*order)
-    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    x = (df.withColumn("_b", bucket).withColumn("_t", t)
-           .withColumn("_prev", F.lag("_t").over(w_in))
-           .withColumn("_last_t", F.last("_t").over(w_all)))
-    inside = x.where(F.col("_prev").isNotNull() & changed("_prev"))
-    heads = (x.where(F.col("_prev").isNull())
-              .withColumn("_carry", F.lag("_last_t").over(Window.partitionBy(*keys).orderBy("_b")))
-              .where(changed("_carry")))
-    helper = ["_b", "_t", "_prev", "_last_t"]
-    return inside.drop(*helper).unionByName(heads.drop(*helper, "_carry"))
+        return x.withColumn("_prev", F.lag("_digest").over(w)).where(~F.col("_digest").eqNullSafe(F.col("_prev"))).select(columns)
+
+    # As fields of a struct, null keys equal each other in the join too.
+    x = x.withColumn("_part", F.struct(F.struct(*keys).alias("key"), bucket.alias("bucket")))
+    w = Window.partitionBy("_part").orderBy(*order)
+    lasts = x.withColumn("_next", F.lead("_digest").over(w)).where(F.col("_next").isNull()).select("_part", "_digest")
+    carried = lasts.select("_part", F.lag("_digest").over(Window.partitionBy("_part.key").orderBy("_part.bucket")).alias("_carry"))
+    before = F.coalesce("_prev", "_carry")
+    return (x.withColumn("_prev", F.lag("_digest").over(w)).join(carried, "_part", "left")
+             .where(~F.col("_digest").eqNullSafe(before))
+             .select([F.col("_part.key")[c].alias(c) if c in keys else F.col(c) for c in columns]))
 
 
 def first_occurrences(df: DataFrame, keys: Sequence[str], content: Sequence[str], ts: str,

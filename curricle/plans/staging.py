@@ -35,7 +35,9 @@ def plan_list_history_from(records: DataFrame) -> DataFrame:
     """Plan list history from parsed plan list records (``responses.plan_records``)."""
     kept = keep_changes(records, ["plan_id"], ["fetched_at", "body"], ["dir_list", "disc_list"],
                         bucket=R.poll_date())
-    return kept.select("plan_id", F.col("fetched_at").alias("update_ts"), "dir_list", "disc_list")
+    # The lists are read again from the kept bodies, so that each record travels once and not three times.
+    return (R.with_plan_lists(kept.select("plan_id", "fetched_at", "body"))
+            .select("plan_id", F.col("fetched_at").alias("update_ts"), "dir_list", "disc_list"))
 
 
 def stg_plan_disciplines(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -70,10 +70,9 @@ def entries_from(records: DataFrame) -> DataFrame:
 
 def daily_winners(records: DataFrame) -> DataFrame:
     """Each plan's winning record per poll date (greatest fetched_at, then body):
-    plan_id, poll_date, fetched_at and the two list texts."""
-    records = records.withColumn("poll_date", R.poll_date())
-    return latest_per_key(records, ["plan_id", "poll_date"], ["fetched_at", "body"],
-                          ["dir_list", "disc_list"]).drop("body")
+    plan_id, poll_date, fetched_at and the two list texts, which are taken from the winners only."""
+    ids = records.select("plan_id", R.poll_date().alias("poll_date"), "fetched_at", "body")
+    return R.with_plan_lists(latest_per_key(ids, ["plan_id", "poll_date"], ["fetched_at", "body"], [])).drop("body")
 
 
 def pairs_from_winners(daily: DataFrame) -> DataFrame:
@@ -162,13 +161,12 @@ def current_plan_records(pages: DataFrame) -> DataFrame:
     The winner is chosen on (plan, fetch time, body); list texts are then
     taken from the winners only.
     """
-    ids = R.plan_records(pages).select("plan_id", "fetched_at", "body")
-    winners = latest_per_key(ids, ["plan_id"], ["fetched_at", "body"], [])
-    return R.with_plan_lists(winners)
+    return current_records_from(R.plan_records(pages))
 
 
 def current_records_from(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, ["plan_id"], ["fetched_at", "body"], ["dir_list", "disc_list"])
+    ids = records.select("plan_id", "fetched_at", "body")
+    return R.with_plan_lists(latest_per_key(ids, ["plan_id"], ["fetched_at", "body"], []))
 
 
 def build_plan_discipline_links(pages: DataFrame) -> DataFrame:

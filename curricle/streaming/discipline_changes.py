@@ -2,14 +2,14 @@
 
 State kept between micro-batches, all under the job's staging folder:
 
-- ``records``: every parsed plan list record, partitioned by plan bucket and
+- ``records``: time and body of every plan list record, partitioned by plan bucket and
   micro-batch id (a replayed batch rewrites its own partitions);
 - ``winners``: each plan's winning record per poll date, without bodies,
   partitioned by plan bucket.
 
 A micro-batch stages its records, recomputes the winners of the plan buckets
 it touched from their staged records only, and marks the discipline buckets
-of the old and new winners of the (plan, poll date) pairs it touched. The marks
+of its own records and of the old winners of the (plan, poll date) pairs it touched. The marks
 are stored under the batch id before the winners change, so a batch that is
 replayed after a stop still knows what the old winners held. The
 history of those discipline buckets is rebuilt from the compact winners table
@@ -33,45 +33,46 @@ HISTORY_COLUMNS = ["discipline_id", "direction_id", "update_ts", "direction_isu_
                    "status", "description"]
 
 
-def _discipline_buckets(winners: DataFrame, n_buckets: int) -> DataFrame:
-    return (winners.select(R.discipline_elements())
+def _discipline_buckets(records: DataFrame, n_buckets: int) -> DataFrame:
+    return (records.select(R.discipline_elements())
                    .select(bucket_of(F.try_variant_get("_e", "$.id", "bigint"), n_buckets).alias("bucket"))
-                   .where(F.col("bucket").isNotNull()))
+                   .where(F.col("bucket").isNotNull()).distinct())
 
 
 def discipline_changes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staged_path: str,
                              history_path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Process one micro-batch of landed plan list rows."""
     records_path, winners_path = f"{staged_path}/records", f"{staged_path}/winners"
-    records = (R.plan_records(batch)
-               .withColumn("plan_bucket", bucket_of("plan_id", n_buckets))
-               .withColumn("batch_id", F.lit(batch_id))).persist()
-    try:
-        plan_buckets = touched_buckets(records, "plan_bucket")
-        if not plan_buckets:
-            return
-        overwrite_partitions(records, records_path, ["plan_bucket", "batch_id"])
-        touched = records.select("plan_id", R.poll_date().alias("poll_date")).distinct()
-        staged = (spark.read.parquet(records_path).where(F.col("plan_bucket").isin(plan_buckets))
-                  .drop("plan_bucket", "batch_id"))
-        new_winners = daily_winners(staged).withColumn("plan_bucket", bucket_of("plan_id", n_buckets))
-        marks = _discipline_buckets(new_winners.join(touched, ["plan_id", "poll_date"], "left_semi"), n_buckets)
-        if table_exists(spark, winners_path):
-            old = (spark.read.parquet(winners_path).where(F.col("plan_bucket").isin(plan_buckets))
-                   .join(touched, ["plan_id", "poll_date"], "left_semi"))
-            marks = marks.unionByName(_discipline_buckets(old, n_buckets))
-        marks_path = f"{staged_path}/marks"
-        if table_exists(spark, marks_path):
-            before = spark.read.schema("bucket int, batch_id long").parquet(marks_path)
-            marks = marks.unionByName(before.where(F.col("batch_id") == batch_id).select("bucket"))
-        disc_buckets = touched_buckets(marks)
-        if disc_buckets:
-            stored = spark.range(1).select(F.explode(F.lit(disc_buckets).cast("array<int>")).alias("bucket"),
-                                           F.lit(batch_id).cast("long").alias("batch_id"))
-            overwrite_partitions(stored, marks_path, ["batch_id"])
-        overwrite_partitions(new_winners, winners_path, ["plan_bucket"])
-    finally:
-        records.unpersist()
+    overwrite_partitions(R.plan_records(batch).select("plan_id", "fetched_at", "body")
+                         .withColumn("plan_bucket", bucket_of("plan_id", n_buckets))
+                         .withColumn("batch_id", F.lit(batch_id)), records_path, ["plan_bucket", "batch_id"])
+    if not table_exists(spark, records_path):
+        return
+    records = (spark.read.schema("plan_id long, fetched_at timestamp_ntz, body string, plan_bucket int, batch_id long")
+               .parquet(records_path))
+    own = records.where(F.col("batch_id") == batch_id)
+    plan_buckets = touched_buckets(own, "plan_bucket")
+    if not plan_buckets:
+        return
+    touched = own.select("plan_id", R.poll_date().alias("poll_date")).distinct()
+    # What wins from now on is in this batch or has won before.
+    marks = _discipline_buckets(R.with_plan_lists(own), n_buckets)
+    if table_exists(spark, winners_path):
+        old = (spark.read.parquet(winners_path).where(F.col("plan_bucket").isin(plan_buckets))
+               .join(touched, ["plan_id", "poll_date"], "left_semi"))
+        marks = marks.unionByName(_discipline_buckets(old, n_buckets))
+    marks_path = f"{staged_path}/marks"
+    if table_exists(spark, marks_path):
+        before = spark.read.schema("bucket int, batch_id long").parquet(marks_path)
+        marks = marks.unionByName(before.where(F.col("batch_id") == batch_id).select("bucket"))
+    disc_buckets = touched_buckets(marks)
+    if disc_buckets:
+        stored = spark.range(1).select(F.explode(F.lit(disc_buckets).cast("array<int>")).alias("bucket"),
+                                       F.lit(batch_id).cast("long").alias("batch_id"))
+        overwrite_partitions(stored, marks_path, ["batch_id"])
+    staged = records.where(F.col("plan_bucket").isin(plan_buckets))
+    overwrite_partitions(daily_winners(staged).withColumn("plan_bucket", bucket_of("plan_id", n_buckets)),
+                         winners_path, ["plan_bucket"])
     if not disc_buckets:
         return
     winners = spark.read.parquet(winners_path).drop("plan_bucket")

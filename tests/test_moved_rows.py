@@ -39,3 +39,9 @@ def test_plan_list_history_moves_each_record_once(pages):
     history = staging.build_plan_list_history(pages)
     assert not any({"dir_list", "disc_list", "_t"} & columns for columns in moved(history))
     assert [r["update_ts"].day for r in history.orderBy("update_ts").collect()] == [1, 2]
+
+
+def test_daily_winners_move_no_lists(pages):
+    winners = core.daily_winners(R.plan_records(pages))
+    assert not any({"dir_list", "disc_list"} & columns for columns in moved(winners))
+    assert winners.where("disc_list is not null").count() == 3

@@ -20,13 +20,13 @@ Tracked values are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .changes import keep_changes
+from .changes import content_hash, keep_changes
 from .tables import table_exists
 
 ORDER = ["fetched_at", "body"]
@@ -38,7 +38,7 @@ def bucket_of(key: Column | str, n_buckets: int) -> Column:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; the same write again gives the same files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -47,18 +47,18 @@ def touched_buckets(df: DataFrame, bucket_col: str = "bucket") -> list[int]:
     return [r[0] for r in df.select(bucket_col).distinct().collect()]
 
 
-def content_hash(columns: Sequence[str]) -> Column:
-    """A hash that tells nulls from values in every column (plain hashes skip nulls)."""
-    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
-
-
 @dataclass(frozen=True)
 class ChangeHistory:
-    """``schema`` names and types the columns of a version: the key first, then ``fetched_at`` and others."""
+    """``schema`` names and types the columns of a version: the key first, then ``fetched_at`` and others.
+
+    ``fields`` gives these columns for rows with key, ``fetched_at`` and ``body``. With it, only those three are moved to
+    find the changes, and the others are read from the bodies that stay; records then never lack a body.
+    """
 
     path: str
     schema: str
     tracked: tuple[str, ...]
+    fields: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -89,16 +89,22 @@ class ChangeHistory:
             late_buckets = touched_buckets(late)
             again = (records.where(F.col("bucket").isin(late_buckets) & (F.col("batch_id") <= batch_id))
                      .join(late, key, "left_semi"))
-            changed = lambda df: keep_changes(df, [key], ORDER, ["digest"], bucket=F.to_date("fetched_at"))
             version = [*self.columns, F.lit(batch_id).cast("long").alias("batch_id")]
-            added = changed(timely).where(F.col("batch_id").isNotNull()).select(*version, F.lit(False).alias("anew"))
+            added = self._changed(timely).select(*version, F.lit(False).alias("anew"))
             if late_buckets:
-                added = added.unionByName(changed(again).select(*version, F.lit(True).alias("anew")))
+                added = added.unionByName(self._changed(again).select(*version, F.lit(True).alias("anew")))
             overwrite_partitions(added, f"{self.path}/versions", ["batch_id"])
         finally:
             late.unpersist()
         self._move_tips(marks, tips, slots, batch_id)
 
+    def _changed(self, records: DataFrame) -> DataFrame:
+        """The records that differ from their predecessors, without tips."""
+        kept = keep_changes(records, [self.columns[0]], ORDER, ["digest"], bucket=F.to_date("fetched_at"))
+        if self.fields is None:
+            return kept.where(F.col("batch_id").isNotNull())
+        return self.fields(kept.select(self.columns[0], *ORDER).where(F.col("body").isNotNull()))
+
     def _tips(self, spark: SparkSession, marks: DataFrame, batch_id: int,
               buckets: list[int]) -> tuple[DataFrame, dict[int, int]]:
         """The tips of some buckets before a batch, and the slot that each bucket's tips lie in."""

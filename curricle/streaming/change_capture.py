@@ -13,7 +13,7 @@ grows must be a folder that new files are added to.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +56,14 @@ FEEDS = {
 
 
 def history(store: str, table: str, name: str) -> ChangeHistory:
-    return ChangeHistory(f"{store}/{table}/{name}", *FEEDS[table].histories[name])
+    schema, tracked = FEEDS[table].histories[name]
+    kept = ChangeHistory(f"{store}/{table}/{name}", schema, tracked)
+
+    def fields(rows: DataFrame) -> DataFrame:
+        found = R.parsed(rows).select(*rows.columns, F.struct(*FEEDS[table].fields()).alias("_record"))
+        return found.select(*kept.columns[:2], *[F.col("_record")[c].alias(c) for c in kept.columns[2:]])
+
+    return replace(kept, fields=fields)
 
 
 def typed_rows(batch: DataFrame, table: str, n_buckets: int) -> DataFrame:

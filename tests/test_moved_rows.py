@@ -45,3 +45,11 @@ def test_daily_winners_move_no_lists(pages):
     winners = core.daily_winners(R.plan_records(pages))
     assert not any({"dir_list", "disc_list"} & columns for columns in moved(winners))
     assert winners.where("disc_list is not null").count() == 3
+
+
+def test_captured_changes_move_no_lists(spark, pages, tmp_dir):
+    change_capture.capture_batch(pages, 0, tmp_dir, "plan_pages", ["plan_disciplines"], 2)
+    kept = change_capture.history(tmp_dir, "plan_pages", "plan_disciplines")
+    records = change_capture.read_records(spark, tmp_dir, "plan_pages").selectExpr("*", "xxhash64(disc_list) as digest")
+    assert not any({"dir_list", "disc_list"} & columns for columns in moved(kept._changed(records)))
+    assert [r["update_ts"].day for r in kept.read(spark).orderBy("update_ts").collect()] == [1, 2]

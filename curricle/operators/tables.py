@@ -2,6 +2,7 @@
 
 Stored tables are Parquet folders. A refresh writes a complete new version;
 an append adds only rows whose key is not stored yet, so reruns add nothing.
+They hold much repeated text, which zstd packs far tighter than the default codec.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Append rows by column name."""
-    w = df.write.mode("append")
+    w = df.write.mode("append").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -37,7 +38,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None)
 
 def refresh(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace a table as a whole with ``df``."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import dim_levels, dim_states
 from ..operators.tables import append, append_new, duplicate_keys, refresh, table_exists, upsert
-from ..session import scratch_path
+from ..session import scratch_path, stored_meanwhile
 from ..sources import polling
 from ..streaming import change_capture as C
 from . import analysis as A
@@ -91,10 +91,10 @@ class Warehouse:
         """Replace a table and return it read back from storage."""
         if keys:
             # Computed once, into a new folder; the old table stays until the new one is checked.
-            written = scratch_path(self.spark, name)
-            refresh(df, written)
-            df = _checked(self.spark.read.parquet(written), keys, name)
-        refresh(df, self.path(layer, name))
+            with stored_meanwhile(df, name) as written:
+                refresh(_checked(written, keys, name), self.path(layer, name))
+        else:
+            refresh(df, self.path(layer, name))
         stored = self.spark.read.parquet(self.path(layer, name))
         self.log.append((layer, name, "replace", stored.count()))
         return stored
@@ -146,11 +146,8 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
     descs = S.plan_descriptions_from(S.latest_descriptions_from(elements))
     desc_path = W.path("stg", "plan_descriptions")
     if table_exists(spark, desc_path):
-        # Parquet cannot be rewritten while it is read: merge into a new folder first.
-        merged = upsert(spark.read.parquet(desc_path), descs, ["isu_plan_id"], ["update_ts"])
-        tmp = scratch_path(spark, "plan_descriptions_merge")
-        refresh(merged, tmp)
-        descs = spark.read.parquet(tmp)
+        # Parquet can't be rewritten while it is read; tables with keys are computed into a new folder first.
+        descs = upsert(spark.read.parquet(desc_path), descs, ["isu_plan_id"], ["update_ts"])
     W.replace("stg", "plan_descriptions", descs, ["isu_plan_id"])
     W.replace("stg", "plan_blocks", S.plan_blocks_from(S.latest_descriptions_from(elements)))
 

@@ -53,3 +53,9 @@ def test_captured_changes_move_no_lists(spark, pages, tmp_dir):
     records = change_capture.read_records(spark, tmp_dir, "plan_pages").selectExpr("*", "xxhash64(disc_list) as digest")
     assert not any({"dir_list", "disc_list"} & columns for columns in moved(kept._changed(records)))
     assert [r["update_ts"].day for r in kept.read(spark).orderBy("update_ts").collect()] == [1, 2]
+
+
+def test_checked_tables_leave_no_second_copy(spark, tmp_dir):
+    stored = Warehouse(spark, tmp_dir).replace("dds", "checked-once", spark.range(5), ["id"])
+    assert stored.count() == 5
+    assert not [f for f in os.listdir(checkpoint_root(spark).removeprefix("file:")) if f.startswith("checked-once")]

@@ -11,7 +11,7 @@ import json
 import secrets
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -92,6 +92,8 @@ def feed_schema_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 PEOPLE = "editors"
 STAFF_TABLES = {"plan_details": "plan_id", "discipline_details": "discipline_id", "unit_programs": "faculty_id"}
+# Documents can be long, so few of them are held as Python text at a time.
+ROWS_AT_ONCE = 100
 
 
 class Number(str):
@@ -119,17 +121,15 @@ class Pseudonyms:
 
     def __init__(self, secret: str):
         self.secret = secret.encode()
-        self.known: dict[int, int] = {}
-
-    def of(self, number: int) -> int:
-        if number not in self.known:
-            left, right = number >> 32 & 0xFFFFFFFF, number & 0xFFFFFFFF
-            for turn in range(4):
-                digest = hmac.digest(self.secret, bytes([turn]) + right.to_bytes(4, "big"), hashlib.sha256)
-                left, right = right, left ^ int.from_bytes(digest[:4], "big")
-            both = left << 32 | right
-            self.known[number] = both - (1 << 64) if both >> 63 else both
-        return self.known[number]
+        self.of = lru_cache(50_000)(self.permuted)
+
+    def permuted(self, number: int) -> int:
+        left, right = number >> 32 & 0xFFFFFFFF, number & 0xFFFFFFFF
+        for turn in range(4):
+            digest = hmac.digest(self.secret, bytes([turn]) + right.to_bytes(4, "big"), hashlib.sha256)
+            left, right = right, left ^ int.from_bytes(digest[:4], "big")
+        both = left << 32 | right
+        return both - (1 << 64) if both >> 63 else both
 
     def person(self, fields: object) -> dict | None:
         """The pseudonym of a person and their other fields, emptied."""
@@ -152,18 +152,20 @@ class Pseudonyms:
         return [self.replace(v) for v in value] if isinstance(value, list) else value
 
 
+def replace_people(batches: Iterator[pa.RecordBatch], column: str, secret: str) -> Iterator[pa.RecordBatch]:
+    """The rows with people in the JSON ``column`` replaced, a few at a time."""
+    names = Pseudonyms(secret)
+    for part in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+        texts = [None if t is None else encodable(written(names.replace(json.loads(t, parse_int=Number, parse_float=Number))))
+                 for t in part.column(column).to_pylist()]
+        columns = [pa.array(texts, pa.string()) if c == column else part.column(c) for c in part.schema.names]
+        yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
+
+
 def without_people(landed: DataFrame, column: str, secret: str) -> DataFrame:
     """The table with people in the JSON ``column`` replaced; text that is no complete JSON becomes null."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = Pseudonyms(secret)
-        for batch in batches:
-            texts = [None if t is None else encodable(written(names.replace(json.loads(t, parse_int=Number, parse_float=Number))))
-                     for t in batch.column(column).to_pylist()]
-            columns = [pa.array(texts, pa.string()) if c == column else batch.column(c) for c in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
-
     complete = F.when(J.only_document(J.in_list(column)).isNotNull(), F.col(column))
-    return landed.withColumn(column, complete).mapInArrow(run, landed.schema)
+    return landed.withColumn(column, complete).mapInArrow(lambda rows: replace_people(rows, column, secret), landed.schema)
 
 
 def pseudonymise_staff(spark: SparkSession, landing_dir: str, target: str | None = None, secret: str | None = None) -> DataFrame:

@@ -55,6 +55,14 @@ def test_captured_changes_move_no_lists(spark, pages, tmp_dir):
     assert [r["update_ts"].day for r in kept.read(spark).orderBy("update_ts").collect()] == [1, 2]
 
 
+def test_people_are_replaced_in_few_rows_at_a_time():
+    # Made-up people.
+    texts = [json.dumps({"editors": [{"id": i, "email": "a@b.c"}]}) for i in range(250)]
+    batches = list(sharing.replace_people(iter([pa.RecordBatch.from_pydict({"body": texts})]), "body", "s"))
+    assert [b.num_rows for b in batches] == [100, 100, 50]
+    assert "a@b.c" not in str([b.to_pylist() for b in batches])
+
+
 def test_checked_tables_leave_no_second_copy(spark, tmp_dir):
     stored = Warehouse(spark, tmp_dir).replace("dds", "checked-once", spark.range(5), ["id"])
     assert stored.count() == 5

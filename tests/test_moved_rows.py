@@ -41,6 +41,12 @@ def test_plan_list_history_moves_each_record_once(pages):
     assert [r["update_ts"].day for r in history.orderBy("update_ts").collect()] == [1, 2]
 
 
+def test_discipline_changes_of_plans_move_no_lists(pages):
+    changes = analysis.build_plan_discipline_changes(pages)
+    assert not any({"dir_list", "disc_list", "_t"} & columns for columns in moved(changes))
+    assert [(r["discipline_id"], r["change"]) for r in changes.collect()] == [(8, "added")]
+
+
 def test_daily_winners_move_no_lists(pages):
     winners = core.daily_winners(R.plan_records(pages))
     assert not any({"dir_list", "disc_list"} & columns for columns in moved(winners))

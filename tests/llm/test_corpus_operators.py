@@ -296,10 +296,10 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
-def test_slots_of_a_mix_are_not_broadcast(docs):
+@pytest.mark.parametrize("job", [mixing.mixed_documents, mixing.taken_words])
+def test_slots_of_a_mix_are_not_broadcast(docs, job):
     # There are as many slots as the corpus has blocks.
-    _, mixed = mixing.mix(docs)
-    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    plan = job(docs)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin \[source_no", plan) and not re.search(r"BroadcastHashJoin \[source_no#\d+L?, block", plan)
 
 
